@@ -27,10 +27,11 @@ def scan_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.table(table)
 
 
-def ensure_namespace(spark: SparkSession, name: str) -> None:
-    """Create the tables' namespace if absent and make it current."""
+def ensure_namespace(spark: SparkSession, name: str, select: bool = True) -> None:
+    """Create the tables' namespace if absent and (by default) make it current."""
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{name}`")
-    spark.catalog.setCurrentDatabase(name)
+    if select:
+        spark.catalog.setCurrentDatabase(name)
 
 
 def shared_dir(spark: SparkSession, *parts: str) -> str:
