@@ -180,8 +180,6 @@ def strip_escaped_newlines(text: Column) -> Column:
     return F.replace(text, F.lit("\\n"), F.lit(""))
 
 
-# IPv4 in dotted-decimal form, each part 0 to 255 without sign.
-_IPV4 = r"^((25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])\.){3}(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])$"
 _H16 = "[0-9A-Fa-f]{1,4}"
 _IPV4_PART = r"((25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])\.){3}(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 
@@ -205,8 +203,10 @@ def _ipv6_pattern() -> str:
 
 
 IPV6_PATTERN = _ipv6_pattern()
+# IPv4 in dotted-decimal form, each part 0 to 255 without sign.
+IPV4_PATTERN = f"^{_IPV4_PART}$"
 
 
 def is_ip_address(user: Column) -> Column:
     """True when a user name is an IPv4 or IPv6 address (an unregistered editor)."""
-    return user.rlike(_IPV4) | user.rlike(IPV6_PATTERN)
+    return user.rlike(IPV4_PATTERN) | user.rlike(IPV6_PATTERN)

@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changefeed.functions.events import is_ip_address
+from changefeed.functions.events import IPV4_PATTERN, IPV6_PATTERN, is_ip_address
 from changefeed.operators.ranking import top_k_per_group
-from changefeed.plans.common import timed_events, topic_events
+from changefeed.plans.common import PARSED_EVENTS_SQL, timed_events, topic_events
 
-DAY = F.to_date("event_timestamp")
+def _day():
+    return F.to_date("event_timestamp").alias("day")
 
 
 def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,7 +84,7 @@ def new_pages_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily page creations per wiki and distinct titles created."""
     return (
         _events(spark, tables_dir).where(F.col("type") == "new")
-        .groupBy(DAY.alias("day"), "wiki").agg(
+        .groupBy(_day(), "wiki").agg(
             F.count(F.lit(1)).alias("events"), F.count_distinct("title").alias("titles")
         )
     )
@@ -189,7 +190,7 @@ def activity_rollup_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_activity_by_wiki(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily events, distinct users and bot events per wiki and type."""
-    return _events(spark, tables_dir).groupBy(DAY.alias("day"), "wiki", "type").agg(
+    return _events(spark, tables_dir).groupBy(_day(), "wiki", "type").agg(
         F.count(F.lit(1)).alias("events"),
         F.count_distinct("user").alias("users"),
         F.count(F.when(F.col("bot"), 1)).alias("bot_events"),
@@ -198,7 +199,7 @@ def daily_activity_by_wiki(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_wikis_per_day(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` busiest wikis of each day by true event count."""
-    counts = _events(spark, tables_dir).groupBy(DAY.alias("day"), "wiki").agg(F.count(F.lit(1)).alias("events"))
+    counts = _events(spark, tables_dir).groupBy(_day(), "wiki").agg(F.count(F.lit(1)).alias("events"))
     ranked = top_k_per_group(counts, ["day"], [F.col("events").desc(), F.col("wiki").asc_nulls_last()], k)
     return ranked.select("day", "rank", "wiki", "events")
 
@@ -212,3 +213,107 @@ def bot_share_by_wiki(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.when(F.col("bot").isNull(), 1)).alias("unknown_events"),
     )
     return counted.withColumn("bot_share", F.col("bot_events") / F.col("events"))
+
+
+# DuckDB references for the jobs above.
+_W = "WITH " + PARSED_EVENTS_SQL
+
+TOP_PAGES_PER_WIKI_SQL = _W + """,
+c AS (SELECT wiki, title, count(*)::BIGINT AS events FROM timed WHERE title IS NOT NULL GROUP BY ALL),
+r AS (SELECT wiki, row_number() OVER (PARTITION BY wiki ORDER BY events DESC, title ASC) AS rank, title, events FROM c)
+SELECT wiki, rank::INT AS rank, title, events FROM r WHERE rank <= 5"""
+
+USER_ACTIVITY_SUMMARY_SQL = _W + """
+SELECT "user", count(*)::BIGINT AS events, count(DISTINCT wiki)::BIGINT AS wikis,
+       min(event_ts) AS first_event, max(event_ts) AS last_event,
+       count(*) FILTER (WHERE bot)::BIGINT AS bot_events
+FROM timed WHERE "user" IS NOT NULL GROUP BY 1"""
+
+CROSS_WIKI_USERS_SQL = _W + """,
+u AS (SELECT "user", list_sort(list_distinct(list(wiki) FILTER (WHERE wiki IS NOT NULL))) AS wiki_list,
+             count(*)::BIGINT AS events
+      FROM timed WHERE "user" IS NOT NULL GROUP BY "user")
+SELECT "user", len(wiki_list)::BIGINT AS wikis, wiki_list, events FROM u WHERE len(wiki_list) >= 2"""
+
+NAMESPACE_BREAKDOWN_SQL = _W + """
+SELECT wiki, namespace, count(*)::BIGINT AS events,
+       count(*) FILTER (WHERE "type" = 'edit')::BIGINT AS edits,
+       count(*) FILTER (WHERE "type" = 'new')::BIGINT AS new_pages
+FROM timed GROUP BY ALL"""
+
+LOG_ACTION_COUNTS_SQL = _W + """
+SELECT log_type, log_action, count(*)::BIGINT AS events, count(DISTINCT "user")::BIGINT AS users
+FROM timed WHERE "type" = 'log' GROUP BY ALL"""
+
+NEW_PAGES_PER_DAY_SQL = _W + """
+SELECT CAST(event_ts AS DATE) AS day, wiki, count(*)::BIGINT AS events, count(DISTINCT title)::BIGINT AS titles
+FROM timed WHERE "type" = 'new' GROUP BY ALL"""
+
+EDIT_STATS_BY_WIKI_SQL = _W + """,
+e AS (SELECT wiki, minor, patrolled,
+             CASE WHEN struct_extract("length", 'new') IS NOT NULL
+                  THEN struct_extract("length", 'new') - COALESCE(struct_extract("length", 'old'), 0) END AS change
+      FROM timed WHERE "type" IN ('edit', 'new'))
+SELECT wiki, count(*)::BIGINT AS edits,
+       COALESCE(sum(change) FILTER (WHERE change > 0), 0)::BIGINT AS bytes_added,
+       COALESCE(-sum(change) FILTER (WHERE change < 0), 0)::BIGINT AS bytes_removed,
+       avg(CASE WHEN minor THEN 1.0 WHEN NOT minor THEN 0.0 END) AS minor_share,
+       avg(CASE WHEN patrolled THEN 1.0 WHEN NOT patrolled THEN 0.0 END) AS patrolled_share
+FROM e GROUP BY wiki"""
+
+USER_SESSIONS_SQL = _W + """,
+g AS (SELECT "user", wiki, event_ts, "timestamp",
+             CASE WHEN "timestamp" - lag("timestamp") OVER (PARTITION BY "user" ORDER BY "timestamp") > 1800
+                  THEN 1 ELSE 0 END AS brk
+      FROM timed WHERE "user" IS NOT NULL),
+s AS (SELECT *, sum(brk) OVER (PARTITION BY "user" ORDER BY "timestamp", brk DESC
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM g)
+SELECT "user", min(event_ts) AS session_start, max(event_ts) AS session_end, count(*)::BIGINT AS events,
+       count(DISTINCT wiki)::BIGINT AS wikis
+FROM s GROUP BY "user", sid"""
+
+ACTIVITY_SPIKES_SQL = _W + """,
+c AS (SELECT wiki, "timestamp" // 300 AS k, count(*)::BIGINT AS events FROM timed GROUP BY ALL),
+h AS (SELECT a.wiki, a.k, a.events, COALESCE(sum(b.events), 0) AS s, COALESCE(sum(b.events * b.events), 0) AS q
+      FROM c a LEFT JOIN c b ON b.wiki IS NOT DISTINCT FROM a.wiki AND b.k BETWEEN a.k - 12 AND a.k - 1
+      GROUP BY a.wiki, a.k, a.events),
+z AS (SELECT *, s / 12.0 AS mean, sqrt((12 * q - s * s)::DOUBLE) / 12.0 AS std, 12 * q - s * s AS d FROM h)
+SELECT wiki, make_timestamp(k * 300 * 1000000) AS window_start_timestamp, events, mean AS baseline_mean,
+       std AS baseline_std, CASE WHEN d <> 0 THEN (events - mean) / std END AS z,
+       COALESCE(CASE WHEN d <> 0 THEN (events - mean) / std END > 3, false) AS spike
+FROM z"""
+
+ANONYMOUS_EDIT_SHARE_SQL = _W + f""",
+a AS (SELECT wiki, "user",
+             regexp_matches("user", '{IPV4_PATTERN}') OR regexp_matches("user", '{IPV6_PATTERN}') AS anon FROM timed)
+SELECT wiki, count("user")::BIGINT AS events, count(*) FILTER (WHERE anon)::BIGINT AS anonymous,
+       CASE WHEN count("user") > 0 THEN (count(*) FILTER (WHERE anon)) / count("user") END AS anonymous_share
+FROM a GROUP BY wiki"""
+
+NEW_ACCOUNTS_PER_DAY_SQL = _W + """,
+f AS (SELECT "user", wiki, event_ts,
+             row_number() OVER (PARTITION BY "user" ORDER BY event_ts, wiki ASC NULLS LAST) AS rn
+      FROM timed WHERE "user" IS NOT NULL)
+SELECT CAST(event_ts AS DATE) AS day, wiki, count(*)::BIGINT AS accounts FROM f WHERE rn = 1 GROUP BY ALL"""
+
+ACTIVITY_ROLLUP_CUBE_SQL = _W + """,
+e AS (SELECT wiki, "type", COALESCE(bot, false) AS is_bot FROM timed)
+SELECT GROUPING(wiki, "type", is_bot)::INT AS grouping_level, wiki, "type", is_bot, count(*)::BIGINT AS events
+FROM e GROUP BY CUBE (wiki, "type", is_bot)"""
+
+DAILY_ACTIVITY_BY_WIKI_SQL = _W + """
+SELECT CAST(event_ts AS DATE) AS day, wiki, "type", count(*)::BIGINT AS events,
+       count(DISTINCT "user")::BIGINT AS users, count(*) FILTER (WHERE bot)::BIGINT AS bot_events
+FROM timed GROUP BY ALL"""
+
+TOP_WIKIS_PER_DAY_SQL = _W + """,
+c AS (SELECT CAST(event_ts AS DATE) AS day, wiki, count(*)::BIGINT AS events FROM timed GROUP BY ALL),
+r AS (SELECT day, row_number() OVER (PARTITION BY day ORDER BY events DESC, wiki ASC NULLS LAST) AS rank,
+             wiki, events FROM c)
+SELECT day, rank::INT AS rank, wiki, events FROM r WHERE rank <= 10"""
+
+BOT_SHARE_BY_WIKI_SQL = _W + """
+SELECT wiki, count(*)::BIGINT AS events, count(*) FILTER (WHERE bot)::BIGINT AS bot_events,
+       count(*) FILTER (WHERE bot IS NULL)::BIGINT AS unknown_events,
+       (count(*) FILTER (WHERE bot)) / count(*) AS bot_share
+FROM events WHERE wiki IS NOT NULL GROUP BY wiki"""

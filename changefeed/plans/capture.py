@@ -109,3 +109,77 @@ def sse_capture_stats(spark: SparkSession, tables_dir: str, duration: str = "10
         "capture_id", "lines", "first_received", "last_received",
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ["frames", "message_frames", "kept_frames", "bad_payloads"]],
     )
+
+
+
+_FRAMES_CTE = r"""
+l AS (
+  SELECT capture_id, line_no, timezone('UTC', received_at) AS received_at,
+         CASE WHEN ends_with(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END AS text
+  FROM sse_lines
+),
+t AS (
+  SELECT *, text = '' AS blank,
+         min(CASE WHEN text = '' THEN line_no END) OVER (
+           PARTITION BY capture_id ORDER BY line_no ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS frame_end
+  FROM l
+),
+f AS (
+  SELECT capture_id, frame_end, min(line_no) AS frame_start_line,
+         min(line_no) FILTER (WHERE NOT starts_with(text, ':')) AS first_content,
+         arg_min(regexp_replace(substr(text, 7), '^\s+|\s+$', '', 'g'), line_no)
+           FILTER (WHERE starts_with(text, 'event:')) AS event,
+         string_agg(regexp_replace(substr(text, 6), '^\s+|\s+$', '', 'g'), chr(10) ORDER BY line_no)
+           FILTER (WHERE starts_with(text, 'data:')) AS data
+  FROM t WHERE NOT blank AND frame_end IS NOT NULL GROUP BY capture_id, frame_end
+),
+frames AS (
+  SELECT f.capture_id, f.frame_start_line, f.frame_end AS frame_end_line, f.event, f.data, c.received_at AS arrived_at
+  FROM f JOIN t c ON c.capture_id = f.capture_id AND c.line_no = f.frame_end
+  WHERE f.first_content IS NOT NULL
+),
+starts AS (SELECT capture_id, min(received_at) AS start_at, max(received_at) AS last_at, count(*) AS lines
+           FROM l GROUP BY capture_id),
+messages AS (SELECT * FROM frames WHERE (event IS NULL OR event = 'message') AND data IS NOT NULL AND data <> ''),
+bounded AS (SELECT f.* FROM frames f JOIN starts s USING (capture_id)
+            WHERE f.arrived_at <= s.start_at + INTERVAL 600 SECOND),
+kept AS (SELECT f.* FROM messages f JOIN starts s USING (capture_id)
+         WHERE f.arrived_at <= s.start_at + INTERVAL 600 SECOND)"""
+
+_IS_OBJECT = "COALESCE(CASE WHEN json_valid({0}) THEN json_type({0}) = 'OBJECT' ELSE false END, false)"
+
+# DuckDB references for the capture jobs.
+READ_SSE_FRAMES_SQL = "WITH " + _FRAMES_CTE + "\nSELECT * FROM frames"
+KEEP_MESSAGE_FRAMES_SQL = "WITH " + _FRAMES_CTE + "\nSELECT * FROM messages"
+BOUND_CAPTURE_SQL = "WITH " + _FRAMES_CTE + "\nSELECT * FROM bounded"
+RELAY_CAPTURE_TO_TOPIC_SQL = "WITH " + _FRAMES_CTE + """
+SELECT capture_id, frame_start_line, strftime(arrived_at, '%Y-%m-%dT%H:%M:%S.%f') AS "key", data AS "value" FROM kept"""
+STRIP_ESCAPED_NEWLINES_SQL = "WITH " + _FRAMES_CTE + f"""
+SELECT capture_id, frame_start_line, replace(data, '\\n', '') AS payload,
+       {_IS_OBJECT.format('data')} AS was_json, {_IS_OBJECT.format("replace(data, '\\n', '')")} AS is_json
+FROM messages"""
+SSE_CAPTURE_STATS_SQL = "WITH " + _FRAMES_CTE + f"""
+SELECT s.capture_id, s.lines::BIGINT AS lines, s.start_at AS first_received, s.last_at AS last_received,
+       (SELECT count(*) FROM frames x WHERE x.capture_id = s.capture_id)::BIGINT AS frames,
+       (SELECT count(*) FROM messages x WHERE x.capture_id = s.capture_id)::BIGINT AS message_frames,
+       (SELECT count(*) FROM kept x WHERE x.capture_id = s.capture_id)::BIGINT AS kept_frames,
+       (SELECT count(*) FROM kept x WHERE x.capture_id = s.capture_id AND NOT {_IS_OBJECT.format('x.data')})::BIGINT
+         AS bad_payloads
+FROM starts s"""
+
+
+def _capture_top_wikis_sql() -> str:
+    from pyspark.sql import types as T
+    from changefeed.plans.common import _duck_field
+
+    fields = {"timestamp": T.LongType(), "wiki": T.StringType(), "bot": T.BooleanType(), "type": T.StringType()}
+    cols = ", ".join(f'{_duck_field(n, k)} AS "{n}"' for n, k in fields.items())
+    return "WITH " + _FRAMES_CTE + f""",
+docs AS (SELECT CASE WHEN {_IS_OBJECT.format('data')} THEN data::JSON END AS j FROM kept),
+ev AS (SELECT {cols} FROM docs),
+win AS (SELECT ("timestamp" // 120 - i) * 120 AS s, wiki FROM ev, (VALUES (0), (1), (2)) AS t(i)
+        WHERE "timestamp" IS NOT NULL AND "timestamp" < ("timestamp" // 120 - i) * 120 + 300)
+SELECT wiki, count(*)::BIGINT AS total_edits FROM win GROUP BY wiki ORDER BY 2 DESC, 1 ASC NULLS LAST LIMIT 10"""
+
+
+CAPTURE_TO_TOP_WIKIS_SQL = _capture_top_wikis_sql()

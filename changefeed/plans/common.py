@@ -63,12 +63,16 @@ def _duck_field(path: str, kind, json_col: str = "j") -> str:
     return f"CASE WHEN {jt} IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE', 'BOOLEAN') THEN json_extract_string({json_col}, '{jpath}') END"
 
 
-def _parsed_events_sql() -> str:
+def _event_fields_sql(json_col: str = "j") -> str:
     from changefeed.functions.events import EVENT_COLUMNS, EVENT_SCHEMA
 
-    fields = ",\n    ".join(
-        f'{_duck_field(f.name, f.dataType)} AS "{name}"' for f, name in zip(EVENT_SCHEMA.fields, EVENT_COLUMNS)
+    return ",\n    ".join(
+        f'{_duck_field(f.name, f.dataType, json_col)} AS "{name}"' for f, name in zip(EVENT_SCHEMA.fields, EVENT_COLUMNS)
     )
+
+
+def _parsed_events_sql() -> str:
+    fields = _event_fields_sql()
     return f"""
 recs AS (
   SELECT "partition", "offset", topic, timezone('UTC', "timestamp") AS broker_ts,
@@ -76,7 +80,7 @@ recs AS (
   FROM topic_records
 ),
 docs AS (
-  SELECT *, CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT' THEN payload::JSON END AS j
+  SELECT *, CASE WHEN json_valid(payload) THEN CASE WHEN json_type(payload) = 'OBJECT' THEN payload::JSON END END AS j
   FROM recs
 ),
 parsed_events AS (
@@ -99,3 +103,6 @@ timed AS (SELECT * FROM events WHERE "timestamp" IS NOT NULL)"""
 # CTEs ``events`` (every record) and ``timed`` (records with an event time).
 # Oracle queries start with ``WITH`` + this text.
 PARSED_EVENTS_SQL = _parsed_events_sql()
+
+# DuckDB text for the event fields of a JSON column ``j`` (NULL unless an object).
+EVENT_FIELDS_SQL = _event_fields_sql()

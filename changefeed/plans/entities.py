@@ -129,3 +129,12 @@ WHERE qid NOT IN (SELECT qid FROM entity_labels) GROUP BY qid"""
 ENTITY_MENTIONS_DAILY_SQL = "WITH " + _IDS_CTE + """
 SELECT CAST(event_ts AS DATE) AS day, qid, count(*)::BIGINT AS events
 FROM ided WHERE "timestamp" IS NOT NULL GROUP BY 1, 2"""
+
+ENTITY_LABEL_COVERAGE_SQL = """
+SELECT lang, count(*)::BIGINT AS entities,
+       count(*) FILTER (WHERE regexp_replace(label, '^\\s+|\\s+$', '', 'g') <> '')::BIGINT AS with_label,
+       count(description)::BIGINT AS with_description
+FROM entity_labels GROUP BY lang
+UNION ALL
+SELECT NULL, count(*)::BIGINT, 0::BIGINT, 0::BIGINT
+FROM (SELECT qid FROM entity_labels GROUP BY qid HAVING count(*) FILTER (WHERE lang = 'en') = 0)"""

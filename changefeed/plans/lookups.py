@@ -118,3 +118,62 @@ def lookup_entities_remote(spark: SparkSession, tables_dir: str, endpoint: str |
             raise ConnectionError("no entity service endpoint configured")
     resolved = lookup_entities(ids, transport)
     return resolved.select("qid", "label", "desc")
+
+
+_PARSED_RESPONSES = """
+parsed AS (
+  SELECT request_id, timezone('UTC', requested_at) AS requested_at, body, unnest(json_keys(body, '$.entities')) AS qid
+  FROM lookup_responses
+  WHERE status = 200 AND COALESCE(CASE WHEN json_valid(body) THEN
+        json_type(body) = 'OBJECT' AND json_type(body, '$.entities') = 'OBJECT' END, false)
+),
+answers AS (
+  SELECT request_id, requested_at, qid,
+         COALESCE(json_extract_string(body, '$.entities."' || qid || '".labels.en.value'), '') AS label,
+         COALESCE(json_extract_string(body, '$.entities."' || qid || '".descriptions.en.value'), '') AS "desc"
+  FROM parsed
+),
+latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY qid ORDER BY requested_at DESC, request_id DESC) AS rn
+                 FROM answers) WHERE rn = 1
+),
+requested AS (SELECT DISTINCT unnest(string_split(ids, '|')) AS qid FROM lookup_responses),
+resolved AS (
+  SELECT r.qid, l.label, l."desc", l.request_id, l.requested_at FROM requested r LEFT JOIN latest l USING (qid)
+)"""
+
+# DuckDB references for the jobs above.
+PARSE_ENTITY_RESPONSES_SQL = "WITH " + _PARSED_RESPONSES + """
+SELECT request_id, requested_at, qid, label, "desc" FROM answers"""
+
+RESOLVE_ENTITIES_LATEST_SQL = "WITH " + _PARSED_RESPONSES + """
+SELECT qid, label, "desc", request_id FROM resolved"""
+
+LABEL_MISMATCHES_SQL = "WITH " + _PARSED_RESPONSES + """
+SELECT r.qid, r.label AS recorded_label, s.label AS snapshot_label, r.requested_at
+FROM resolved r LEFT JOIN (SELECT qid, label FROM entity_labels WHERE lang = 'en') s USING (qid)
+WHERE r.label IS NOT NULL AND (s.label IS NULL OR s.label <> r.label)"""
+
+LOOKUP_HEALTH_BY_HOUR_SQL = """
+SELECT date_trunc('hour', timezone('UTC', requested_at)) AS hour, count(*)::BIGINT AS requests,
+       count(*) FILTER (WHERE status = 200)::BIGINT AS ok,
+       count(*) FILTER (WHERE status = 429)::BIGINT AS rate_limited,
+       count(*) FILTER (WHERE status BETWEEN 500 AND 599)::BIGINT AS server_errors,
+       count(*) FILTER (WHERE status IS NULL)::BIGINT AS timeouts,
+       sum(len(string_split(ids, '|')))::BIGINT AS ids_requested,
+       count(*) FILTER (WHERE status = 200 AND NOT COALESCE(CASE WHEN json_valid(body) THEN
+                        json_type(body) = 'OBJECT' AND json_type(body, '$.entities') = 'OBJECT' END, false))::BIGINT
+         AS bad_bodies,
+       avg(elapsed_ms) AS mean_elapsed_ms
+FROM lookup_responses GROUP BY 1"""
+
+
+def _enrich_from_lookups_sql() -> str:
+    from changefeed.plans.common import PARSED_EVENTS_SQL
+
+    cols = ", ".join(f'e."{c}"' for c in SILVER_COLUMNS[:-2])
+    return "WITH " + PARSED_EVENTS_SQL + "," + _PARSED_RESPONSES + f"""
+SELECT {cols}, d.label, d."desc" FROM events e LEFT JOIN resolved d ON d.qid = NULLIF(e.qid, '')"""
+
+
+ENRICH_EVENTS_FROM_LOOKUPS_SQL = _enrich_from_lookups_sql()

@@ -16,7 +16,7 @@ from changefeed.functions.events import (
     schema_paths,
 )
 from changefeed.operators.enrich import with_entity_id
-from changefeed.plans.common import parse_records, topic_records
+from changefeed.plans.common import PARSED_EVENTS_SQL, parse_records, topic_records
 
 
 def parse_change_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,3 +118,63 @@ def malformed_record_quarantine(spark: SparkSession, tables_dir: str) -> DataFra
     """Records that do not parse cleanly, with their raw text and the first failing reason."""
     checked = validate_records(topic_records(spark, tables_dir))
     return checked.where(F.col("reason").isNotNull()).select("partition", "offset", "reason", "raw")
+
+
+def _duck_wrong(path: str, kind: str, number_is_text: bool) -> str:
+    jpath = "$" + "".join(f'."{p}"' for p in path.split("."))
+    jt = f"json_type(j, '{jpath}')"
+    if kind == "struct":
+        ok = "('OBJECT')"
+    elif kind == "boolean":
+        ok = "('BOOLEAN')"
+    elif kind == "bigint":
+        ok = "('BIGINT', 'UBIGINT')"
+    else:
+        ok = "('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE')" if number_is_text else "('VARCHAR')"
+    present = f"({jt} IS NOT NULL AND {jt} <> 'NULL')"
+    wrong = f"({jt} NOT IN {ok}"
+    if kind == "bigint":
+        wrong += f" OR TRY_CAST(json_extract_string(j, '{jpath}') AS BIGINT) IS NULL"
+    return present, wrong + ")"
+
+
+def _schema_stats_sql() -> str:
+    parts = []
+    for path, kind, pos in schema_paths(EVENT_SCHEMA):
+        present, wrong = _duck_wrong(path, kind, number_is_text=False)
+        parts.append(
+            f"SELECT '{path}' AS path, '{kind}' AS type, {pos} AS position, "
+            f"count(*) FILTER (WHERE {present})::BIGINT AS present, "
+            f"count(*) FILTER (WHERE {present} AND {wrong})::BIGINT AS mistyped FROM docs"
+        )
+    return "WITH " + PARSED_EVENTS_SQL + "\n" + "\nUNION ALL\n".join(parts)
+
+
+def _quarantine_sql() -> str:
+    bad = " OR ".join(
+        "({0} AND {1})".format(*_duck_wrong(path, kind, number_is_text=True))
+        for path, kind, _ in schema_paths(EVENT_SCHEMA)
+    )
+    return "WITH " + PARSED_EVENTS_SQL + f""",
+checked AS (
+  SELECT "partition", "offset", payload AS raw,
+    CASE WHEN payload IS NULL THEN 'null_value'
+         WHEN NOT json_valid(payload) THEN 'not_json'
+         WHEN json_type(payload) <> 'OBJECT' THEN 'not_object'
+         WHEN {bad} THEN 'bad_field' END AS reason
+  FROM docs
+)
+SELECT "partition", "offset", reason, raw FROM checked WHERE reason IS NOT NULL"""
+
+
+# DuckDB references for the parsing jobs.
+PARSE_CHANGE_EVENTS_SQL = "WITH " + PARSED_EVENTS_SQL + "\nSELECT \"partition\", \"offset\", message_key, " + ", ".join(
+    f'"{c}"' for c in EVENT_COLUMNS
+) + " FROM events"
+
+EXTRACT_ENTITY_IDS_SQL = "WITH " + PARSED_EVENTS_SQL + """
+SELECT "partition", "offset", title_url, qid FROM events"""
+
+SCHEMA_FROM_EXAMPLE_SQL = _schema_stats_sql()
+
+MALFORMED_RECORD_QUARANTINE_SQL = _quarantine_sql()

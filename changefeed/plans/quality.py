@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changefeed.functions.events import parsed_event
-from changefeed.plans.common import timed_events, topic_events, topic_records
+from changefeed.plans.common import PARSED_EVENTS_SQL, timed_events, topic_events, topic_records
 
-LAG_SECONDS = (F.unix_micros("broker_ts") - F.col("timestamp") * F.lit(1_000_000)) / F.lit(1_000_000.0)
+def lag_seconds():
+    """Broker time minus event time, in fractional seconds."""
+    return (F.unix_micros("broker_ts") - F.col("timestamp") * F.lit(1_000_000)) / F.lit(1_000_000.0)
 
 
 def dedup_replayed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,7 +70,7 @@ def topic_offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_lag_by_hour(spark: SparkSession, tables_dir: str, watermark_seconds: int = 600) -> DataFrame:
     """Per event hour: how late records reach the topic and how many miss a watermark."""
-    events = timed_events(spark, tables_dir).withColumn("lag", LAG_SECONDS)
+    events = timed_events(spark, tables_dir).withColumn("lag", lag_seconds())
     return events.groupBy(F.date_trunc("hour", "event_timestamp").alias("hour")).agg(
         F.count(F.lit(1)).alias("records"),
         F.avg("lag").alias("mean_lag_s"),
@@ -114,3 +116,58 @@ def stream_late_event_drops(spark: SparkSession, tables_dir: str, delay_seconds:
         F.timestamp_seconds("wm_seconds").alias("watermark"),
         F.coalesce("dropped", F.lit(0)).cast("long").alias("dropped"),
     )
+
+
+# DuckDB references for the jobs above.
+_W = "WITH " + PARSED_EVENTS_SQL
+
+DEDUP_REPLAYED_EVENTS_SQL = _W + """,
+m AS (SELECT struct_extract(meta, 'id') AS meta_id, "partition", "offset", broker_ts, id, wiki, "type",
+             "timestamp" AS event_ts,
+             count(*) OVER (PARTITION BY struct_extract(meta, 'id')) AS copies,
+             row_number() OVER (PARTITION BY struct_extract(meta, 'id') ORDER BY broker_ts, "partition", "offset") AS rn
+      FROM events WHERE struct_extract(meta, 'id') IS NOT NULL)
+SELECT meta_id, "partition", "offset", broker_ts, id, wiki, "type", event_ts, copies::BIGINT AS copies
+FROM m WHERE rn = 1"""
+
+REPLAY_REPORT_SQL = _W + """,
+d AS (SELECT "key", "value", topic, "partition", "offset", "timestamp", "timestampType", count(*) AS n
+      FROM topic_records GROUP BY ALL),
+p AS (SELECT d.*, e.meta_id FROM d
+      LEFT JOIN (SELECT DISTINCT "partition", "offset", payload, struct_extract(meta, 'id') AS meta_id FROM events) e
+        ON e."partition" = d."partition" AND e."offset" = d."offset"
+       AND e.payload IS NOT DISTINCT FROM TRY(decode(d."value"))),
+r AS (SELECT *, CASE WHEN meta_id IS NULL THEN NULL ELSE
+                     row_number() OVER (PARTITION BY meta_id ORDER BY "timestamp", "partition", "offset") END AS rn
+      FROM p)
+SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS day, sum(n)::BIGINT AS records,
+       sum(n - 1)::BIGINT AS repeated_rows,
+       count(*) FILTER (WHERE meta_id IS NOT NULL AND rn > 1)::BIGINT AS replays,
+       count(*) FILTER (WHERE meta_id IS NULL)::BIGINT AS no_meta_id
+FROM r GROUP BY 1"""
+
+TOPIC_OFFSET_GAPS_SQL = """
+SELECT topic, "partition", count(*)::BIGINT AS records, count(DISTINCT "offset")::BIGINT AS distinct_offsets,
+       min("offset") AS min_offset, max("offset") AS max_offset,
+       (max("offset") - min("offset") + 1 - count(DISTINCT "offset"))::BIGINT AS missing,
+       (count(*) - count(DISTINCT "offset"))::BIGINT AS repeated
+FROM topic_records GROUP BY ALL"""
+
+INGEST_LAG_BY_HOUR_SQL = _W + """,
+l AS (SELECT event_ts, (epoch_us(broker_ts) - "timestamp" * 1000000) / 1000000.0 AS lag FROM timed)
+SELECT date_trunc('hour', event_ts) AS hour, count(*)::BIGINT AS records, avg(lag) AS mean_lag_s,
+       max(lag)::DOUBLE AS max_lag_s, count(*) FILTER (WHERE lag > 600)::BIGINT AS late_10m,
+       count(*) FILTER (WHERE lag < 0)::BIGINT AS early
+FROM l GROUP BY 1"""
+
+STREAM_LATE_EVENT_DROPS_SQL = _W + """,
+b AS (SELECT date_trunc('hour', broker_ts) AS batch_start, count(*)::BIGINT AS records, max("timestamp") AS mx
+      FROM events GROUP BY 1),
+w AS (SELECT *, max(mx) OVER (ORDER BY batch_start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 600 AS wm
+      FROM b),
+d AS (SELECT date_trunc('hour', e.broker_ts) AS batch_start, count(*) AS dropped
+      FROM timed e JOIN w ON w.batch_start = date_trunc('hour', e.broker_ts)
+      WHERE w.wm IS NOT NULL AND ("timestamp" // 120) * 120 + 300 <= w.wm GROUP BY 1)
+SELECT w.batch_start, w.records, make_timestamp(w.wm * 1000000) AS watermark,
+       COALESCE(d.dropped, 0)::BIGINT AS dropped
+FROM w LEFT JOIN d USING (batch_start)"""

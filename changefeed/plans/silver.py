@@ -28,3 +28,21 @@ def label_dimension(spark: SparkSession, tables_dir: str, language: str = "en")
     """Entity dimension from the label snapshot table."""
     utc_session(spark)
     return snapshot_entities(read_table(spark, tables_dir, "entity_labels"), language)
+
+
+def _silver_sql() -> str:
+    from changefeed.plans.common import PARSED_EVENTS_SQL
+
+    cols = ", ".join(f'e."{c}"' for c in SILVER_COLUMNS[:-2])
+    return "WITH " + PARSED_EVENTS_SQL + f""",
+dim AS (
+  SELECT qid, COALESCE(max(label) FILTER (WHERE lang = 'en'), '') AS label,
+         COALESCE(max(COALESCE(description, '')) FILTER (WHERE lang = 'en'), '') AS "desc"
+  FROM entity_labels GROUP BY qid
+)
+SELECT {cols}, d.label, d."desc"
+FROM events e LEFT JOIN dim d ON d.qid = NULLIF(e.qid, '')"""
+
+
+# DuckDB reference for silver: every record, its entity id and snapshot label.
+SILVER_SQL = _silver_sql()

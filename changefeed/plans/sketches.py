@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changefeed.plans.common import timed_events
-from changefeed.plans.quality import LAG_SECONDS
+from changefeed.plans.quality import lag_seconds
 
 # Sketch sizes: HLL with 2^14 buckets (about 0.8% relative error), KLL with
 # k = 2000 (rank error well under 1%), frequent items tracking 10,000 keys
@@ -43,7 +43,7 @@ def _kll_quantiles(df: DataFrame, group: str, value, qs: list[float], names: lis
 def ingest_lag_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, 95th and 99th percentile of ingest lag per wiki."""
     events = timed_events(spark, tables_dir, ["timestamp"])
-    return _kll_quantiles(events, "wiki", LAG_SECONDS, [0.5, 0.95, 0.99], ["p50", "p95", "p99"])
+    return _kll_quantiles(events, "wiki", lag_seconds(), [0.5, 0.95, 0.99], ["p50", "p95", "p99"])
 
 
 def edit_size_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
