@@ -11,7 +11,6 @@ from changefeed.functions.events import (
     EVENT_SCHEMA,
     decode_records,
     is_json_object,
-    parsed_event,
     schema_from_example as derive_schema,
     schema_paths,
 )
@@ -32,66 +31,90 @@ def extract_entity_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_entity_id(parsed)
 
 
-def _path_checks(schema: T.StructType, number_is_text: bool):
-    """Per field path: (path, present, mistyped) columns over ``_doc`` and ``_typed``.
+def _expected_kinds(schema: T.StructType) -> F.Column:
+    """Literal map from every field path to its declared kind."""
+    pairs = []
+    for path, kind, _ in schema_paths(schema):
+        pairs += [F.lit(path), F.lit(kind)]
+    return F.create_map(*pairs)
+
+
+def _entries(schema: T.StructType) -> F.Column:
+    """All (path, value) pairs of a record as one array, one nesting level deep.
 
-    ``_doc`` is the record as a VARIANT (NULL unless it is a JSON object) and
-    ``_typed`` the permissive typed parse.  Integer fields are judged by the
-    typed parse, which keeps only numbers without fraction or exponent.
+    ``_doc`` is the record as a VARIANT; non-objects give no pairs.  Casting a
+    variant to ``MAP<STRING, VARIANT>`` lists an object's members without a
+    separate lookup per declared path.
     """
-    checks = []
-    for path, kind, _ in schema_paths(schema):
-        vpath = "$" + "".join(f"['{p}']" for p in path.split("."))
-        value = F.expr(f"try_variant_get(_doc, \"{vpath}\", 'variant')")
-        present = F.coalesce(value.isNotNull() & ~F.expr(f"is_variant_null(try_variant_get(_doc, \"{vpath}\", 'variant'))"), F.lit(False))
-        vtype = F.expr(f"schema_of_variant(try_variant_get(_doc, \"{vpath}\", 'variant'))")
-        if kind == "struct":
-            wrong = ~vtype.startswith("OBJECT")
-        elif kind == "string":
-            wrong = vtype != "STRING"
-            if number_is_text:
-                wrong = wrong & ~(vtype.startswith("DECIMAL") | vtype.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT"))
-        elif kind == "boolean":
-            wrong = vtype != "BOOLEAN"
-        else:
-            typed = F.col("_typed")
-            for name in path.split("."):
-                typed = typed.getField(name)
-            wrong = typed.isNull()
-        checks.append((path, present, present & F.coalesce(wrong, F.lit(True))))
-    return checks
-
-
-def _with_doc(decoded: DataFrame, schema: T.StructType) -> DataFrame:
+    parts = ["coalesce(map_entries(try_variant_get(_doc, '$', 'map<string,variant>')), array())"]
+    for field in schema.fields:
+        if isinstance(field.dataType, T.StructType):
+            name = field.name
+            parts.append(
+                f"coalesce(transform(map_entries(try_variant_get(_doc, '$.{name}', 'map<string,variant>')), "
+                f"e -> struct(concat('{name}.', e.key) AS key, e.value AS value)), array())"
+            )
+    return F.expr("concat(" + ", ".join(parts) + ")")
+
+
+def _checked_entries(schema: T.StructType, number_is_text: bool) -> F.Column:
+    """Per declared path held by the record: ``struct(path, present, mistyped)``.
+
+    A value is well typed when it is an object (struct), a number without
+    fraction or exponent (bigint), true or false (boolean) or a string; with
+    ``number_is_text`` a number also passes where text is declared.
+    """
+    expected = _expected_kinds(schema)
+
+    def annotate(e):
+        return F.struct(
+            e["key"].alias("key"), e["value"].alias("value"),
+            F.try_element_at(expected, e["key"]).alias("kind"), F.schema_of_variant(e["value"]).alias("t"),
+        )
+
+    def check(x):
+        t, kind = x["t"], x["kind"]
+        number = (t == "BIGINT") | (t == "DOUBLE") | t.startswith("DECIMAL")
+        text_ok = ((t == "STRING") | number) if number_is_text else (t == "STRING")
+        ok = (
+            F.when(kind == "struct", t.startswith("OBJECT"))
+            .when(kind == "bigint", t == "BIGINT")
+            .when(kind == "boolean", t == "BOOLEAN")
+            .otherwise(text_ok)
+        )
+        present = ~F.is_variant_null(x["value"])
+        return F.struct(x["key"].alias("path"), present.alias("present"), (present & ~ok).alias("mistyped"))
+
+    declared = F.filter(F.transform(_entries(schema), annotate), lambda x: x["kind"].isNotNull())
+    return F.transform(declared, check)
+
+
+def _with_doc(decoded: DataFrame) -> DataFrame:
     doc = F.when(is_json_object(F.col("json_payload")), F.expr("try_parse_json(json_payload)"))
-    return decoded.withColumn("_doc", doc).withColumn("_typed", parsed_event(F.col("json_payload"), schema))
+    return decoded.withColumn("_doc", doc)
 
 
 def schema_from_example(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each field path of the example-derived schema with how many records hold it.
 
     ``present`` counts records that are a JSON object with a non-null value at
-    the path; ``mistyped`` those whose value there has the wrong JSON kind.  All
-    paths are counted in one pass: a single global aggregate with partial sums.
+    the path; ``mistyped`` those whose value there has the wrong JSON kind.
+    Each record contributes one row per declared member it holds, and the
+    counts are summed per path with partial aggregation before the shuffle.
     """
     schema = derive_schema(spark)
-    records = decode_records(topic_records(spark, tables_dir))
-    prepared = _with_doc(records, schema).select("_doc", "_typed")
-    checks = _path_checks(schema, number_is_text=False)
-    aggs = []
-    for i, (_, present, mistyped) in enumerate(checks):
-        aggs.append(F.sum(present.cast("long")).alias(f"p{i}"))
-        aggs.append(F.sum(mistyped.cast("long")).alias(f"m{i}"))
-    totals = prepared.agg(*aggs)
-    paths = schema_paths(schema)
-    rows = F.array(*[
-        F.struct(
-            F.lit(p).alias("path"), F.lit(k).alias("type"), F.lit(pos).cast("int").alias("position"),
-            F.coalesce(F.col(f"p{i}"), F.lit(0)).alias("present"), F.coalesce(F.col(f"m{i}"), F.lit(0)).alias("mistyped"),
-        )
-        for i, (p, k, pos) in enumerate(paths)
-    ])
-    return totals.select(F.inline(rows))
+    records = _with_doc(decode_records(topic_records(spark, tables_dir)))
+    checks = records.select(F.explode(_checked_entries(schema, number_is_text=False)).alias("c"))
+    stats = checks.groupBy(F.col("c.path").alias("path")).agg(
+        F.count(F.when(F.col("c.present"), 1)).alias("present"),
+        F.count(F.when(F.col("c.mistyped"), 1)).alias("mistyped"),
+    )
+    paths = spark.createDataFrame(schema_paths(schema), "path STRING, type STRING, position INT")
+    return paths.join(stats, "path", "left").select(
+        "path", "type", "position",
+        F.coalesce("present", F.lit(0)).cast("long").alias("present"),
+        F.coalesce("mistyped", F.lit(0)).cast("long").alias("mistyped"),
+    )
 
 
 def validate_records(records: DataFrame) -> DataFrame:
@@ -99,25 +122,31 @@ def validate_records(records: DataFrame) -> DataFrame:
 
     Reasons, first that applies: ``null_value``, ``not_json``, ``not_object``,
     ``bad_field`` (a declared field holds a non-null value of the wrong kind;
-    a number where text is declared is accepted).
+    a number where text is declared is accepted, unknown fields are ignored).
     """
-    checked = _with_doc(decode_records(records), EVENT_SCHEMA)
-    any_bad = F.lit(False)
-    for _, _, mistyped in _path_checks(EVENT_SCHEMA, number_is_text=True):
-        any_bad = any_bad | mistyped
+    checked = _with_doc(decode_records(records))
+    any_bad = F.exists(_checked_entries(EVENT_SCHEMA, number_is_text=True), lambda c: c["mistyped"])
     reason = (
         F.when(F.col("value").isNull(), "null_value")
         .when(F.expr("try_parse_json(json_payload)").isNull(), "not_json")
         .when(F.col("_doc").isNull(), "not_object")
         .when(any_bad, "bad_field")
     )
-    return checked.withColumn("reason", reason).withColumn("raw", F.col("json_payload")).drop("_doc", "_typed")
+    return checked.withColumn("reason", reason).withColumn("raw", F.col("json_payload")).drop("_doc")
 
 
-def malformed_record_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records that do not parse cleanly, with their raw text and the first failing reason."""
+def malformed_record_quarantine(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """Records that do not parse cleanly, with their raw text and the first failing reason.
+
+    With ``quarantine_path`` the failing records are also appended there;
+    silver is unaffected and still receives every record.
+    """
     checked = validate_records(topic_records(spark, tables_dir))
-    return checked.where(F.col("reason").isNotNull()).select("partition", "offset", "reason", "raw")
+    failed = checked.where(F.col("reason").isNotNull()).select("partition", "offset", "reason", "raw")
+    if quarantine_path:
+        failed.write.mode("append").parquet(quarantine_path)
+        return spark.read.parquet(quarantine_path)
+    return failed
 
 
 def _duck_wrong(path: str, kind: str, number_is_text: bool) -> str:
