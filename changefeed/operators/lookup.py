@@ -31,6 +31,8 @@ RESPONSE_DDL = "ids STRING, status INT, body STRING, elapsed_ms INT"
 
 # A transport takes the requested ids and a timeout in seconds and returns
 # (HTTP status, response text); it raises on timeouts and connection errors.
+# It runs on the executors, so like any UDF it must be importable there or
+# defined as a closure (closures are shipped by value).
 Transport = Callable[[list[str], float], tuple[int, str]]
 
 
