@@ -22,34 +22,38 @@ def _trimmed(col):
     return F.regexp_replace(col, _WS_EDGES, "")
 
 
-def frame_lines(lines: DataFrame, chunk_lines: int = 100_000) -> DataFrame:
-    """Tag each line with ``frame_end``, the line number of its closing blank line.
-
-    Input columns: ``capture_id, line_no, received_at, line``.  Lines of a frame
-    that is never closed get a NULL ``frame_end``.
-    """
+def _tag_lines(lines: DataFrame, chunk_lines: int) -> DataFrame:
     text = F.when(F.col("line").endswith("\r"), F.expr("substr(line, 1, length(line) - 1)")).otherwise(F.col("line"))
-    tagged = lines.select(
+    return lines.select(
         "capture_id",
         "line_no",
         "received_at",
         text.alias("text"),
         F.floor(F.col("line_no") / F.lit(chunk_lines)).alias("chunk"),
     ).withColumn("blank", F.col("text") == "")
+
+
+def frame_lines(lines: DataFrame, chunk_lines: int = 100_000) -> DataFrame:
+    """Tag each line with ``frame_end``, the line number of its closing blank line.
+
+    Input columns: ``capture_id, line_no, received_at, line``.  A blank line
+    closes itself.  Lines of a frame that is never closed get a NULL
+    ``frame_end``.
+    """
+    tagged = _tag_lines(lines, chunk_lines)
     in_chunk = Window.partitionBy("capture_id", "chunk").orderBy("line_no").rowsBetween(0, Window.unboundedFollowing)
-    tagged = tagged.withColumn("close_in_chunk", F.min(F.when(F.col("blank"), F.col("line_no"))).over(in_chunk))
     # First blank line of every later chunk: one row per chunk, so the window
     # over chunks of a capture stays small even for a very long capture.
-    firsts = tagged.where("blank").groupBy("capture_id", "chunk").agg(F.min("line_no").alias("first_blank"))
     later = Window.partitionBy("capture_id").orderBy("chunk").rowsBetween(1, Window.unboundedFollowing)
     chunks = (
-        tagged.select("capture_id", "chunk").distinct()
-        .join(firsts, ["capture_id", "chunk"], "left")
+        tagged.groupBy("capture_id", "chunk")
+        .agg(F.min(F.when(F.col("blank"), F.col("line_no"))).alias("first_blank"))
         .withColumn("close_later", F.min("first_blank").over(later))
         .select("capture_id", "chunk", "close_later")
     )
     return (
-        tagged.join(chunks, ["capture_id", "chunk"], "left")
+        tagged.withColumn("close_in_chunk", F.min(F.when(F.col("blank"), F.col("line_no"))).over(in_chunk))
+        .join(chunks, ["capture_id", "chunk"], "left")
         .withColumn("frame_end", F.coalesce("close_in_chunk", "close_later"))
         .drop("close_in_chunk", "close_later", "chunk")
     )
@@ -60,15 +64,16 @@ def read_sse_frames(lines: DataFrame, chunk_lines: int = 100_000) -> DataFrame:
 
     ``event`` is the trimmed text after the first ``event:`` line's colon;
     ``data`` joins every ``data:`` line's trimmed payload with a newline, in
-    line order.  Runs of comment lines only, and a last frame with no closing
-    blank line, produce no row.
+    line order; ``arrived_at`` is when the closing blank line was read.  Runs
+    of comment lines only, and a last frame with no closing blank line,
+    produce no row.
     """
     tagged = frame_lines(lines, chunk_lines).where(F.col("frame_end").isNotNull())
+    content = ~F.col("blank")
     is_comment = F.col("text").startswith(":")
-    body = tagged.where(~F.col("blank"))
-    frames = body.groupBy("capture_id", "frame_end").agg(
-        F.min("line_no").alias("frame_start_line"),
-        F.min(F.when(~is_comment, F.col("line_no"))).alias("first_content"),
+    frames = tagged.groupBy("capture_id", "frame_end").agg(
+        F.min(F.when(content, F.col("line_no"))).alias("frame_start_line"),
+        F.min(F.when(content & ~is_comment, F.col("line_no"))).alias("first_content"),
         F.min_by(
             _trimmed(F.expr("substr(text, 7)")),
             F.when(F.col("text").startswith("event:"), F.col("line_no")),
@@ -81,19 +86,13 @@ def read_sse_frames(lines: DataFrame, chunk_lines: int = 100_000) -> DataFrame:
                 )
             )
         ).alias("data_lines"),
+        F.max_by("received_at", "line_no").alias("arrived_at"),
     )
-    closing = tagged.where("blank").select(
-        "capture_id", F.col("line_no").alias("frame_end"), F.col("received_at").alias("arrived_at")
-    )
-    return (
-        frames.where(F.col("first_content").isNotNull())
-        .join(closing, ["capture_id", "frame_end"])
-        .select(
-            "capture_id",
-            "frame_start_line",
-            F.col("frame_end").alias("frame_end_line"),
-            "event",
-            F.when(F.size("data_lines") > 0, F.array_join(F.col("data_lines.payload"), "\n")).alias("data"),
-            "arrived_at",
-        )
+    return frames.where(F.col("first_content").isNotNull()).select(
+        "capture_id",
+        "frame_start_line",
+        F.col("frame_end").alias("frame_end_line"),
+        "event",
+        F.when(F.size("data_lines") > 0, F.array_join(F.col("data_lines.payload"), "\n")).alias("data"),
+        "arrived_at",
     )
