@@ -124,16 +124,19 @@ def is_json_object(text: Column) -> Column:
     return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
 
 
+def _with_corrupt(schema: T.StructType) -> T.StructType:
+    return T.StructType(schema.fields + [T.StructField(CORRUPT_COLUMN, T.StringType())])
+
+
 def parsed_event(text: Column, schema: T.StructType = EVENT_SCHEMA) -> Column:
-    """Parse JSON text into the event struct, permissively.
+    """Parse JSON text into the event struct, permissively (for single-field use).
 
     ``from_json`` keeps the fields it could read from a truncated document, so
     rows that the parser flags as corrupt are checked once more as a whole:
-    only a well-formed object keeps its partial (per-field) result.  The second
-    check runs on flagged rows only, so clean rows are tokenized once.
+    only a well-formed object keeps its partial (per-field) result.  To lift
+    many fields, use ``parse_events``, which parses each record only once.
     """
-    with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT_COLUMN, T.StringType())])
-    parsed = F.from_json(text, with_corrupt, {"columnNameOfCorruptRecord": CORRUPT_COLUMN})
+    parsed = F.from_json(text, _with_corrupt(schema), {"columnNameOfCorruptRecord": CORRUPT_COLUMN})
     keep = parsed.getField(CORRUPT_COLUMN).isNull() | F.json_object_keys(text).isNotNull()
     return F.when(keep, parsed.dropFields(CORRUPT_COLUMN))
 
@@ -149,10 +152,24 @@ def event_fields(struct_col: str = "event") -> list[Column]:
 def parse_events(df: DataFrame, payload_col: str = "json_payload", keep: list[str] | None = None) -> DataFrame:
     """Parse a JSON text column into the event columns, never dropping a row.
 
-    ``keep`` lists input columns to carry in front of the event fields.
+    ``keep`` lists input columns to carry in front of the event fields.  The
+    parse runs in its own projection and the validity gate in the next, so
+    each record is tokenized once (plus a whole-document check only for the
+    few records the parser flags); lifting the fields never re-parses.
     """
     keep = keep or []
-    return df.select(*keep, parsed_event(F.col(payload_col)).alias("event")).select(*keep, *event_fields())
+    text = F.col(payload_col)
+    parsed = F.from_json(text, _with_corrupt(EVENT_SCHEMA), {"columnNameOfCorruptRecord": CORRUPT_COLUMN})
+    stage = df.select(*keep, parsed.alias("_event"), text.alias("_text"))
+    ok = F.col("_event").getField(CORRUPT_COLUMN).isNull() | F.json_object_keys(F.col("_text")).isNotNull()
+    gated = stage.select(*keep, "_event", ok.alias("_ok"))
+    return gated.select(
+        *keep,
+        *[
+            F.when(F.col("_ok"), F.col("_event").getField(f.name)).alias(name)
+            for f, name in zip(EVENT_SCHEMA.fields, EVENT_COLUMNS)
+        ],
+    )
 
 
 def extract_entity_id(url: Column, pattern: str = ENTITY_ID_PATTERN) -> Column:
