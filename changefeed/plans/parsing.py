@@ -46,7 +46,7 @@ def _entries(schema: T.StructType) -> F.Column:
     variant to ``MAP<STRING, VARIANT>`` lists an object's members without a
     separate lookup per declared path.
     """
-    parts = ["coalesce(map_entries(try_variant_get(_doc, '$', 'map<string,variant>')), array())"]
+    parts = ["coalesce(map_entries(_top), array())"]
     for field in schema.fields:
         if isinstance(field.dataType, T.StructType):
             name = field.name
@@ -57,41 +57,53 @@ def _entries(schema: T.StructType) -> F.Column:
     return F.expr("concat(" + ", ".join(parts) + ")")
 
 
-def _checked_entries(schema: T.StructType, number_is_text: bool) -> F.Column:
-    """Per declared path held by the record: ``struct(path, present, mistyped)``.
+def _entry_flags(e, expected: F.Column, number_is_text: bool) -> tuple[F.Column, F.Column, F.Column]:
+    """(kind, present, mistyped) of one (path, value) entry; kind is NULL for undeclared paths.
 
     A value is well typed when it is an object (struct), a number without
     fraction or exponent (bigint), true or false (boolean) or a string; with
     ``number_is_text`` a number also passes where text is declared.
     """
+    kind = F.try_element_at(expected, e["key"])
+    t = F.schema_of_variant(e["value"])
+    text_kinds = ["STRING", "BIGINT", "DOUBLE"] if number_is_text else ["STRING"]
+    text_ok = (t.isin(*text_kinds) | t.startswith("DECIMAL")) if number_is_text else t.isin(*text_kinds)
+    ok = (
+        F.when(kind == "struct", t.startswith("OBJECT"))
+        .when(kind == "bigint", t == "BIGINT")
+        .when(kind == "boolean", t == "BOOLEAN")
+        .otherwise(text_ok)
+    )
+    present = kind.isNotNull() & ~F.is_variant_null(e["value"])
+    return kind, present, present & ~ok
+
+
+def _checked_entries(schema: T.StructType, number_is_text: bool) -> F.Column:
+    """One ``struct(path, kind, present, mistyped)`` per member the record holds."""
     expected = _expected_kinds(schema)
 
-    def annotate(e):
-        return F.struct(
-            e["key"].alias("key"), e["value"].alias("value"),
-            F.try_element_at(expected, e["key"]).alias("kind"), F.schema_of_variant(e["value"]).alias("t"),
-        )
+    def check(e):
+        kind, present, mistyped = _entry_flags(e, expected, number_is_text)
+        return F.struct(e["key"].alias("path"), kind.alias("kind"), present.alias("present"), mistyped.alias("mistyped"))
 
-    def check(x):
-        t, kind = x["t"], x["kind"]
-        number = (t == "BIGINT") | (t == "DOUBLE") | t.startswith("DECIMAL")
-        text_ok = ((t == "STRING") | number) if number_is_text else (t == "STRING")
-        ok = (
-            F.when(kind == "struct", t.startswith("OBJECT"))
-            .when(kind == "bigint", t == "BIGINT")
-            .when(kind == "boolean", t == "BOOLEAN")
-            .otherwise(text_ok)
-        )
-        present = ~F.is_variant_null(x["value"])
-        return F.struct(x["key"].alias("path"), present.alias("present"), (present & ~ok).alias("mistyped"))
+    return F.transform(_entries(schema), check)
 
-    declared = F.filter(F.transform(_entries(schema), annotate), lambda x: x["kind"].isNotNull())
-    return F.transform(declared, check)
+
+def _any_mistyped(schema: T.StructType, number_is_text: bool) -> F.Column:
+    """True when some declared member holds a value of the wrong kind (one pass over the entries)."""
+    expected = _expected_kinds(schema)
+    return F.exists(_entries(schema), lambda e: F.coalesce(_entry_flags(e, expected, number_is_text)[2], F.lit(False)))
 
 
 def _with_doc(decoded: DataFrame) -> DataFrame:
-    doc = F.when(is_json_object(F.col("json_payload")), F.expr("try_parse_json(json_payload)"))
-    return decoded.withColumn("_doc", doc)
+    """Parse each payload once as a VARIANT (``_doc``) and list its top level (``_top``).
+
+    ``_doc`` is NULL for text that is not JSON; ``_top`` is NULL unless the
+    document is an object.
+    """
+    return decoded.withColumn("_doc", F.try_parse_json("json_payload")).withColumn(
+        "_top", F.expr("try_variant_get(_doc, '$', 'map<string,variant>')")
+    )
 
 
 def schema_from_example(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,7 +116,11 @@ def schema_from_example(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     schema = derive_schema(spark)
     records = _with_doc(decode_records(topic_records(spark, tables_dir)))
-    checks = records.select(F.explode(_checked_entries(schema, number_is_text=False)).alias("c"))
+    checks = (
+        records.select("_doc", "_top")
+        .select(F.explode(_checked_entries(schema, number_is_text=False)).alias("c"))
+        .where(F.col("c.kind").isNotNull())
+    )
     stats = checks.groupBy(F.col("c.path").alias("path")).agg(
         F.count(F.when(F.col("c.present"), 1)).alias("present"),
         F.count(F.when(F.col("c.mistyped"), 1)).alias("mistyped"),
@@ -125,14 +141,14 @@ def validate_records(records: DataFrame) -> DataFrame:
     a number where text is declared is accepted, unknown fields are ignored).
     """
     checked = _with_doc(decode_records(records))
-    any_bad = F.exists(_checked_entries(EVENT_SCHEMA, number_is_text=True), lambda c: c["mistyped"])
+    any_bad = _any_mistyped(EVENT_SCHEMA, number_is_text=True)
     reason = (
         F.when(F.col("value").isNull(), "null_value")
-        .when(F.expr("try_parse_json(json_payload)").isNull(), "not_json")
-        .when(F.col("_doc").isNull(), "not_object")
+        .when(F.col("_doc").isNull(), "not_json")
+        .when(F.col("_top").isNull(), "not_object")
         .when(any_bad, "bad_field")
     )
-    return checked.withColumn("reason", reason).withColumn("raw", F.col("json_payload")).drop("_doc")
+    return checked.withColumn("reason", reason).withColumn("raw", F.col("json_payload")).drop("_doc", "_top")
 
 
 def malformed_record_quarantine(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:

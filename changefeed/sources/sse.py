@@ -41,10 +41,17 @@ def frame_lines(lines: DataFrame, chunk_lines: int = 100_000) -> DataFrame:
     ``frame_end``.
     """
     tagged = _tag_lines(lines, chunk_lines)
-    in_chunk = Window.partitionBy("capture_id", "chunk").orderBy("line_no").rowsBetween(0, Window.unboundedFollowing)
+    # Running minimum in descending line order: the nearest blank line at or
+    # after each line.  (A frame "to unbounded following" would be recomputed
+    # for every row; a running frame is one pass.)
+    in_chunk = (
+        Window.partitionBy("capture_id", "chunk")
+        .orderBy(F.col("line_no").desc())
+        .rowsBetween(Window.unboundedPreceding, 0)
+    )
     # First blank line of every later chunk: one row per chunk, so the window
     # over chunks of a capture stays small even for a very long capture.
-    later = Window.partitionBy("capture_id").orderBy("chunk").rowsBetween(1, Window.unboundedFollowing)
+    later = Window.partitionBy("capture_id").orderBy(F.col("chunk").desc()).rowsBetween(Window.unboundedPreceding, -1)
     chunks = (
         tagged.groupBy("capture_id", "chunk")
         .agg(F.min(F.when(F.col("blank"), F.col("line_no"))).alias("first_blank"))
