@@ -1,5 +1,9 @@
 """Activity analytics over parsed change events.
 
+Each job reads and parses the topic by default; pass ``events`` (for example
+``plans.common.silver_events(spark, path)``) to run it over stored silver,
+which reads only the columns the job needs and parses nothing.
+
 Every job here reads the topic, parses it and aggregates.  The aggregations
 are keyed on small domains (wiki, day, type) or pre-aggregate before any
 per-key step, so a wiki or account that holds a third of all events never
@@ -13,30 +17,33 @@ from pyspark.sql import functions as F
 
 from changefeed.functions.events import IPV4_PATTERN, IPV6_PATTERN, is_ip_address
 from changefeed.operators.ranking import top_k_per_group
-from changefeed.plans.common import PARSED_EVENTS_SQL, timed_events, topic_events
+from changefeed.plans.common import PARSED_EVENTS_SQL, timed_events, topic_events, with_event_timestamp
 
 def _day():
     return F.to_date("event_timestamp").alias("day")
 
 
-def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _events(spark: SparkSession, tables_dir: str | None, events: DataFrame | None = None) -> DataFrame:
+    """Parsed events with an event time: given ones (e.g. from silver) or the topic's."""
+    if events is not None:
+        return with_event_timestamp(events)
     return timed_events(spark, tables_dir, [])
 
 
-def top_pages_per_wiki(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+def top_pages_per_wiki(spark: SparkSession, tables_dir: str | None, k: int = 5, events: DataFrame | None = None) -> DataFrame:
     """The ``k`` most active titles of each wiki, ranked by events then title."""
     counts = (
-        _events(spark, tables_dir).where(F.col("title").isNotNull())
+        _events(spark, tables_dir, events).where(F.col("title").isNotNull())
         .groupBy("wiki", "title").agg(F.count(F.lit(1)).alias("events"))
     )
     ranked = top_k_per_group(counts, ["wiki"], [F.col("events").desc(), F.col("title").asc()], k, spread_by="title")
     return ranked.select("wiki", "rank", "title", "events")
 
 
-def user_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def user_activity_summary(spark: SparkSession, tables_dir: str | None, events: DataFrame | None = None) -> DataFrame:
     """Per account: events, distinct wikis, first and last event, bot-flagged events."""
     return (
-        _events(spark, tables_dir).where(F.col("user").isNotNull())
+        _events(spark, tables_dir, events).where(F.col("user").isNotNull())
         .groupBy("user").agg(
             F.count(F.lit(1)).alias("events"),
             F.count_distinct("wiki").alias("wikis"),
@@ -47,10 +54,10 @@ def user_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def cross_wiki_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cross_wiki_users(spark: SparkSession, tables_dir: str | None, events: DataFrame | None = None) -> DataFrame:
     """Accounts active on two or more wikis, with the sorted wiki list."""
     per_user = (
-        _events(spark, tables_dir).where(F.col("user").isNotNull())
+        _events(spark, tables_dir, events).where(F.col("user").isNotNull())
         .groupBy("user").agg(
             F.sort_array(F.collect_set("wiki")).alias("wiki_list"),
             F.count(F.lit(1)).alias("events"),
@@ -61,38 +68,38 @@ def cross_wiki_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def namespace_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+def namespace_breakdown(spark: SparkSession, tables_dir: str | None, events: DataFrame | None = None) -> DataFrame:
     """Events, edits and page creations per wiki and namespace."""
-    return _events(spark, tables_dir).groupBy("wiki", "namespace").agg(
+    return _events(spark, tables_dir, events).groupBy("wiki", "namespace").agg(
         F.count(F.lit(1)).alias("events"),
         F.count(F.when(F.col("type") == "edit", 1)).alias("edits"),
         F.count(F.when(F.col("type") == "new", 1)).alias("new_pages"),
     )
 
 
-def log_action_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def log_action_counts(spark: SparkSession, tables_dir: str | None, events: DataFrame | None = None) -> DataFrame:
     """Log events per log type and action, and how many accounts made them."""
     return (
-        _events(spark, tables_dir).where(F.col("type") == "log")
+        _events(spark, tables_dir, events).where(F.col("type") == "log")
         .groupBy("log_type", "log_action").agg(
             F.count(F.lit(1)).alias("events"), F.count_distinct("user").alias("users")
         )
     )
 
 
-def new_pages_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+def new_pages_per_day(spark: SparkSession, tables_dir: str | None, events: DataFrame | None = None) -> DataFrame:
     """Daily page creations per wiki and distinct titles created."""
     return (
-        _events(spark, tables_dir).where(F.col("type") == "new")
+        _events(spark, tables_dir, events).where(F.col("type") == "new")
         .groupBy(_day(), "wiki").agg(
             F.count(F.lit(1)).alias("events"), F.count_distinct("title").alias("titles")
         )
     )
 
 
-def edit_stats_by_wiki(spark: SparkSession, tables_dir: str) -> DataFrame:
+def edit_stats_by_wiki(spark: SparkSession, tables_dir: str | None, events: DataFrame | None = None) -> DataFrame:
     """Bytes added and removed by edits and creations, minor and patrolled shares."""
-    events = _events(spark, tables_dir).where(F.col("type").isin("edit", "new"))
+    events = _events(spark, tables_dir, events).where(F.col("type").isin("edit", "new"))
     change = F.when(
         F.col("length.new").isNotNull(), F.col("length.new") - F.coalesce(F.col("length.old"), F.lit(0))
     )
@@ -105,7 +112,7 @@ def edit_stats_by_wiki(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def user_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 1800) -> DataFrame:
+def user_sessions(spark: SparkSession, tables_dir: str | None, gap_seconds: int = 1800, events: DataFrame | None = None) -> DataFrame:
     """Split each account's activity into sessions broken by gaps over ``gap_seconds``.
 
     Event times are whole seconds, so a session window of ``gap + 1`` seconds
@@ -113,7 +120,7 @@ def user_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 1800)
     merges sessions within each map task before the shuffle, so even a very
     busy account reaches its reducer as a few partial sessions.
     """
-    events = _events(spark, tables_dir).where(F.col("user").isNotNull())
+    events = _events(spark, tables_dir, events).where(F.col("user").isNotNull())
     sessions = events.groupBy("user", F.session_window("event_timestamp", f"{gap_seconds + 1} seconds")).agg(
         F.min("event_timestamp").alias("session_start"),
         F.max("event_timestamp").alias("session_end"),
@@ -123,8 +130,8 @@ def user_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 1800)
     return sessions.select("user", "session_start", "session_end", "events", "wikis")
 
 
-def activity_spikes(spark: SparkSession, tables_dir: str, window_seconds: int = 300, history: int = 12,
-                    threshold: float = 3.0) -> DataFrame:
+def activity_spikes(spark: SparkSession, tables_dir: str | None, window_seconds: int = 300, history: int = 12,
+                    threshold: float = 3.0, events: DataFrame | None = None) -> DataFrame:
     """Flag windows where a wiki's count is far above its preceding ``history`` windows.
 
     Each window's count is sent to the ``history`` windows that follow it, and
@@ -133,7 +140,7 @@ def activity_spikes(spark: SparkSession, tables_dir: str, window_seconds: int =
     history gives a standard deviation of exactly zero.
     """
     counts = (
-        _events(spark, tables_dir)
+        _events(spark, tables_dir, events)
         .groupBy("wiki", F.floor(F.col("timestamp") / window_seconds).alias("k"))
         .agg(F.count(F.lit(1)).alias("events"))
     )
@@ -159,9 +166,9 @@ def activity_spikes(spark: SparkSession, tables_dir: str, window_seconds: int =
     )
 
 
-def anonymous_edit_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+def anonymous_edit_share(spark: SparkSession, tables_dir: str | None, events: DataFrame | None = None) -> DataFrame:
     """Per wiki, the share of events by unregistered (IP-address) users."""
-    events = _events(spark, tables_dir)
+    events = _events(spark, tables_dir, events)
     counted = events.groupBy("wiki").agg(
         F.count("user").alias("events"),
         F.count(F.when(is_ip_address(F.col("user")), 1)).alias("anonymous"),
@@ -169,10 +176,10 @@ def anonymous_edit_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counted.withColumn("anonymous_share", F.try_divide(F.col("anonymous").cast("double"), F.col("events")))
 
 
-def new_accounts_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+def new_accounts_per_day(spark: SparkSession, tables_dir: str | None, events: DataFrame | None = None) -> DataFrame:
     """Accounts whose first observed event falls on each day, per wiki of that event."""
     first = (
-        _events(spark, tables_dir).where(F.col("user").isNotNull())
+        _events(spark, tables_dir, events).where(F.col("user").isNotNull())
         .groupBy("user").agg(F.min(F.struct("event_timestamp", F.col("wiki").isNull().alias("nw"), "wiki")).alias("f"))
     )
     return first.groupBy(F.to_date("f.event_timestamp").alias("day"), F.col("f.wiki").alias("wiki")).agg(
@@ -180,33 +187,33 @@ def new_accounts_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def activity_rollup_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+def activity_rollup_cube(spark: SparkSession, tables_dir: str | None, events: DataFrame | None = None) -> DataFrame:
     """Counts for every subset of (wiki, type, is_bot), with a grouping bit mask."""
-    events = _events(spark, tables_dir).withColumn("is_bot", F.coalesce(F.col("bot"), F.lit(False)))
+    events = _events(spark, tables_dir, events).withColumn("is_bot", F.coalesce(F.col("bot"), F.lit(False)))
     return events.cube("wiki", "type", "is_bot").agg(
         F.grouping_id().cast("int").alias("grouping_level"), F.count(F.lit(1)).alias("events")
     ).select("grouping_level", "wiki", "type", "is_bot", "events")
 
 
-def daily_activity_by_wiki(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_activity_by_wiki(spark: SparkSession, tables_dir: str | None, events: DataFrame | None = None) -> DataFrame:
     """Daily events, distinct users and bot events per wiki and type."""
-    return _events(spark, tables_dir).groupBy(_day(), "wiki", "type").agg(
+    return _events(spark, tables_dir, events).groupBy(_day(), "wiki", "type").agg(
         F.count(F.lit(1)).alias("events"),
         F.count_distinct("user").alias("users"),
         F.count(F.when(F.col("bot"), 1)).alias("bot_events"),
     )
 
 
-def top_wikis_per_day(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+def top_wikis_per_day(spark: SparkSession, tables_dir: str | None, k: int = 10, events: DataFrame | None = None) -> DataFrame:
     """The ``k`` busiest wikis of each day by true event count."""
-    counts = _events(spark, tables_dir).groupBy(_day(), "wiki").agg(F.count(F.lit(1)).alias("events"))
+    counts = _events(spark, tables_dir, events).groupBy(_day(), "wiki").agg(F.count(F.lit(1)).alias("events"))
     ranked = top_k_per_group(counts, ["day"], [F.col("events").desc(), F.col("wiki").asc_nulls_last()], k)
     return ranked.select("day", "rank", "wiki", "events")
 
 
-def bot_share_by_wiki(spark: SparkSession, tables_dir: str) -> DataFrame:
+def bot_share_by_wiki(spark: SparkSession, tables_dir: str | None, events: DataFrame | None = None) -> DataFrame:
     """Per wiki: events from bots, from humans, and of unknown kind (any event time)."""
-    events = topic_events(spark, tables_dir, []).where(F.col("wiki").isNotNull())
+    events = (events if events is not None else topic_events(spark, tables_dir, [])).where(F.col("wiki").isNotNull())
     counted = events.groupBy("wiki").agg(
         F.count(F.lit(1)).alias("events"),
         F.count(F.when(F.col("bot"), 1)).alias("bot_events"),

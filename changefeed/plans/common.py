@@ -41,10 +41,20 @@ def topic_events(spark: SparkSession, tables_dir: str, keep: list[str] | None =
     return parsed
 
 
+def with_event_timestamp(events: DataFrame) -> DataFrame:
+    """Keep events that have an event time and add ``event_timestamp``."""
+    return events.where(F.col("timestamp").isNotNull()).withColumn("event_timestamp", event_time(F.col("timestamp")))
+
+
 def timed_events(spark: SparkSession, tables_dir: str, keep: list[str] | None = None) -> DataFrame:
     """Parsed events that have an event time, with ``event_timestamp`` added."""
-    events = topic_events(spark, tables_dir, keep)
-    return events.where(F.col("timestamp").isNotNull()).withColumn("event_timestamp", event_time(F.col("timestamp")))
+    return with_event_timestamp(topic_events(spark, tables_dir, keep))
+
+
+def silver_events(spark: SparkSession, silver_path: str) -> DataFrame:
+    """Stored silver as parsed events (same event columns as a topic parse)."""
+    utc_session(spark)
+    return spark.read.option("mergeSchema", "true").parquet(silver_path)
 
 
 def _duck_field(path: str, kind, json_col: str = "j") -> str:
