@@ -119,11 +119,22 @@ def fetch_responses(requests: DataFrame, transport: Transport, timeout: float =
 
 
 def lookup_entities(ids: DataFrame, transport: Transport, batch_size: int = 50, timeout: float = 10.0,
-                    language: str = "en", concurrency: int | None = None) -> DataFrame:
-    """Resolve distinct ids; one ``qid, label, desc`` row per id, NULLs when unresolved."""
+                    language: str = "en", concurrency: int | None = None, materialize: bool = True) -> DataFrame:
+    """Resolve distinct ids; one ``qid, label, desc`` row per id, NULLs when unresolved.
+
+    With ``materialize`` the raw responses are checkpointed to the shared
+    checkpoint directory as soon as they arrive, so a lost executor or a
+    second action never calls the service again.
+    """
     distinct = ids.select("qid").where(F.col("qid").isNotNull() & (F.col("qid") != "")).distinct()
     requests = batch_lookup_requests(distinct, batch_size)
-    answers = parse_entity_responses(fetch_responses(requests, transport, timeout, concurrency), language)
+    responses = fetch_responses(requests, transport, timeout, concurrency)
+    if materialize:
+        from changefeed.sources.tables import checkpoint_root
+
+        checkpoint_root(responses.sparkSession)
+        responses = responses.checkpoint(eager=True)
+    answers = parse_entity_responses(responses, language)
     resolved = answers.groupBy("qid").agg(F.first("label").alias("label"), F.first("desc").alias("desc"))
     return distinct.join(resolved, "qid", "left")
 

@@ -8,6 +8,7 @@ micro-batch replaces its rows instead of duplicating them.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,16 +35,30 @@ def ensure_namespace(spark: SparkSession, name: str, select: bool = True) -> Non
         spark.catalog.setCurrentDatabase(name)
 
 
-def shared_dir(spark: SparkSession, *parts: str) -> str:
-    """A fresh folder under the cluster's shared checkpoint directory.
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared checkpoint directory named by the session.
 
-    Streaming checkpoints, staged tables and lineage cuts must live on storage
+    Streaming checkpoints, written tables and lineage cuts must live on storage
     every executor can reach, so the root comes from ``spark.checkpoint.dir``
-    (or the SparkContext's checkpoint directory); it is never a local default.
+    (or the SparkContext's checkpoint directory).  Only a single-machine
+    ``local`` session without one gets a fresh temporary folder; on a cluster
+    a missing setting is an error.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if root:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
+        return root
+    if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    return sc.getCheckpointDir()
+
+
+def shared_dir(spark: SparkSession, *parts: str) -> str:
+    """A fresh, uniquely named folder under the shared checkpoint directory."""
+    root = checkpoint_root(spark)
     name = "-".join(parts + (uuid.uuid4().hex[:12],))
     return f"{root.rstrip('/')}/{name}"
 
