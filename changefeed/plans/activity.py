@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from changefeed.functions.events import IPV4_PATTERN, IPV6_PATTERN, is_ip_address
 from changefeed.operators.ranking import top_k_per_group
+from changefeed.operators.sessions import sessionize
 from changefeed.plans.common import PARSED_EVENTS_SQL, timed_events, topic_events, with_event_timestamp
 
 def _day():
@@ -112,22 +113,23 @@ def edit_stats_by_wiki(spark: SparkSession, tables_dir: str | None, events: Data
     )
 
 
-def user_sessions(spark: SparkSession, tables_dir: str | None, gap_seconds: int = 1800, events: DataFrame | None = None) -> DataFrame:
+def user_sessions(spark: SparkSession, tables_dir: str | None, gap_seconds: int = 1800,
+                  events: DataFrame | None = None) -> DataFrame:
     """Split each account's activity into sessions broken by gaps over ``gap_seconds``.
 
-    Event times are whole seconds, so a session window of ``gap + 1`` seconds
-    joins events exactly ``gap`` apart and splits those further apart.  Spark
-    merges sessions within each map task before the shuffle, so even a very
-    busy account reaches its reducer as a few partial sessions.
+    Sessions are cut inside (account, hour) buckets and then joined across
+    bucket edges, so even an account holding most events is spread over many
+    tasks (see ``operators.sessions``).
     """
-    events = _events(spark, tables_dir, events).where(F.col("user").isNotNull())
-    sessions = events.groupBy("user", F.session_window("event_timestamp", f"{gap_seconds + 1} seconds")).agg(
-        F.min("event_timestamp").alias("session_start"),
-        F.max("event_timestamp").alias("session_end"),
-        F.count(F.lit(1)).alias("events"),
-        F.size(F.collect_set("wiki")).cast("long").alias("wikis"),
+    timed = _events(spark, tables_dir, events).where(F.col("user").isNotNull())
+    sessions = sessionize(timed, "user", "timestamp", gap_seconds)
+    return sessions.select(
+        "user",
+        F.timestamp_seconds("session_start").alias("session_start"),
+        F.timestamp_seconds("session_end").alias("session_end"),
+        "events",
+        F.col("distinct").alias("wikis"),
     )
-    return sessions.select("user", "session_start", "session_end", "events", "wikis")
 
 
 def activity_spikes(spark: SparkSession, tables_dir: str | None, window_seconds: int = 300, history: int = 12,

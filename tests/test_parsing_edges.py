@@ -94,3 +94,17 @@ def test_ip_addresses(spark):
     assert got["fe80::1:2:3:4:5"] and got["2001:db8:0:0:0:0:2:1"] and got["::ffff:192.0.2.1"]
     assert not any(got[n] for n in ["256.1.1.1", "1.2.3", "2001:db8::g", "1::2::3", "Example", "12345"])
     assert got[None] is None
+
+
+def test_sessions_join_across_bucket_edges(spark):
+    from changefeed.operators.sessions import sessionize
+
+    # Event times made up for the test: gaps of exactly 1800 s join, 1801 s split.
+    times = [0, 100, 1900, 3700, 5501, 5501, 9000, 10800, 12601]
+    df = spark.createDataFrame([("u", t, f"w{t % 3}") for t in times] + [("v", 50, None)],
+                               "user string, timestamp long, wiki string")
+    for bucket in (60, 600, 3600, 86400):
+        got = sorted((r.user, r.session_start, r.session_end, r.events, r.distinct)
+                     for r in sessionize(df, bucket_seconds=bucket).collect())
+        assert got == [("u", 0, 3700, 4, 2), ("u", 5501, 5501, 2, 1), ("u", 9000, 10800, 2, 1),
+                       ("u", 12601, 12601, 1, 1), ("v", 50, 50, 1, 0)]
