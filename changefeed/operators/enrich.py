@@ -1,9 +1,10 @@
 """Entity ids and labels: extract, deduplicate, profile and join.
 
-Every event whose page URL holds no Q-number gets the id ``""``; joining on
-the raw id would send all of them to one reducer.  The join key is therefore
-``nullif(qid, "")``, and rows without an id never take part in the join's
-shuffle balance (AQE splits whatever skew remains).
+Most events carry no entity id (``""`` or NULL).  Joined on the raw id, all
+of them would hash to one reducer; instead each such row gets a salted key
+that no entity id can equal (it starts with a NUL character), spreading them
+evenly while they still find no match.  Hot entity ids on the event side are
+left to AQE's skew-join splitting.
 """
 
 from __future__ import annotations
@@ -58,13 +59,24 @@ def snapshot_entities(labels: DataFrame, language: str = "en") -> DataFrame:
     )
 
 
+SALT_BUCKETS = 1024
+_SALT_COLUMNS = ["message_key", "timestamp", "title", "user", "id"]
+
+
+def join_key(events: DataFrame, qid: str = "qid", buckets: int = SALT_BUCKETS):
+    """Join key for the entity dimension: the id, or a salted never-matching key when there is none."""
+    spread_cols = [c for c in _SALT_COLUMNS if c in events.columns] or events.columns
+    salt = F.pmod(F.xxhash64(*spread_cols), F.lit(buckets)).cast("string")
+    return F.coalesce(F.nullif(F.col(qid), F.lit("")), F.concat(F.lit("\u0000"), salt))
+
+
 def enrich_events(events: DataFrame, entities: DataFrame) -> DataFrame:
     """Left-join events to a unique-per-qid dimension; unmatched rows get NULLs.
 
-    The row count is preserved.  The join key excludes the empty id, and the
-    dimension is never forced into a broadcast: AQE chooses broadcast only when
-    the runtime size allows it.
+    The row count is preserved.  The dimension is never forced into a
+    broadcast: AQE chooses broadcast only when the runtime size allows it.
     """
     dim = entities.select(F.col("qid").alias("_dim_qid"), "label", "desc")
-    joined = events.join(dim, F.nullif(events["qid"], F.lit("")) == dim["_dim_qid"], "left")
-    return joined.drop("_dim_qid")
+    keyed = events.withColumn("_join_key", join_key(events))
+    joined = keyed.join(dim, keyed["_join_key"] == dim["_dim_qid"], "left")
+    return joined.drop("_dim_qid", "_join_key")

@@ -35,23 +35,34 @@ def replay_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per broker day: records, exact repeats, replays of an earlier change, rows without a change id.
 
     Identical rows share one broker time, so repeats are counted per group of
-    identical rows (all but one).  Among distinct rows, a replay is any row
-    other than the earliest of its meta id; the earliest is found by a grouped
-    ``min``, joined back on meta id (AQE splits a hot id's partition).
+    identical rows (all but one).  Among distinct rows, every row carrying a
+    change id is a replay except the earliest of its id, so replays per day
+    are rows with an id that day minus first copies that day.  Both sides are
+    grouped aggregates; no row is joined back on its id, so a change resent
+    millions of times never lands in one task.
     """
     records = topic_records(spark, tables_dir)
-    all_cols = records.columns
-    distinct = records.groupBy(*all_cols).agg(F.count(F.lit(1)).alias("n"))
-    parsed = distinct.withColumn("meta_id", parsed_event(F.col("value").cast("string")).getField("meta").getField("id"))
-    order = F.struct("timestamp", "partition", "offset")
-    earliest = parsed.where(F.col("meta_id").isNotNull()).groupBy("meta_id").agg(F.min(order).alias("first"))
-    tagged = parsed.join(earliest, "meta_id", "left").withColumn("day", F.to_date("timestamp"))
-    return tagged.groupBy("day").agg(
+    distinct = records.groupBy(*records.columns).agg(F.count(F.lit(1)).alias("n"))
+    parsed = distinct.select(
+        "n", "timestamp", "partition", "offset",
+        parsed_event(F.col("value").cast("string")).getField("meta").getField("id").alias("meta_id"),
+    ).withColumn("day", F.to_date("timestamp"))
+    per_day = parsed.groupBy("day").agg(
         F.sum("n").alias("records"),
         F.sum(F.col("n") - 1).alias("repeated_rows"),
-        F.count(F.when(F.col("meta_id").isNotNull() & (order != F.col("first")), 1)).alias("replays"),
+        F.count("meta_id").alias("with_id"),
         F.count(F.when(F.col("meta_id").isNull(), 1)).alias("no_meta_id"),
     )
+    firsts = (
+        parsed.where(F.col("meta_id").isNotNull())
+        .groupBy("meta_id").agg(F.min(F.struct("timestamp", "partition", "offset")).alias("first"))
+        .groupBy(F.to_date("first.timestamp").alias("day")).agg(F.count(F.lit(1)).alias("firsts"))
+    )
+    return per_day.join(firsts, "day", "left").select(
+        "day", "records", "repeated_rows",
+        (F.col("with_id") - F.coalesce(F.col("firsts"), F.lit(0))).alias("replays"),
+        "no_meta_id",
+    )
 
 
 def topic_offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,9 +115,11 @@ def stream_late_event_drops(spark: SparkSession, tables_dir: str, delay_seconds:
     events = topic_events(spark, tables_dir, ["timestamp"])
     batches = hourly_batches(events, delay_seconds)
     last_end = F.floor(F.col("timestamp") / slide_seconds) * slide_seconds + size_seconds
+    # One row per hour of broker time: bounded by the time span, not the data,
+    # so it is broadcast and the events are never shuffled by hour.
     dropped = (
         events.withColumn("batch_start", F.date_trunc("hour", "broker_ts"))
-        .join(batches.select("batch_start", "wm_seconds"), "batch_start")
+        .join(F.broadcast(batches.select("batch_start", "wm_seconds")), "batch_start")
         .where(F.col("timestamp").isNotNull() & F.col("wm_seconds").isNotNull() & (last_end <= F.col("wm_seconds")))
         .groupBy("batch_start").agg(F.count(F.lit(1)).alias("dropped"))
     )
