@@ -224,6 +224,37 @@ def bot_share_by_wiki(spark: SparkSession, tables_dir: str | None, events: DataF
     return counted.withColumn("bot_share", F.col("bot_events") / F.col("events"))
 
 
+
+def contested_pages_daily(spark: SparkSession, tables_dir: str | None, min_edits: int = 2, min_users: int = 2,
+                          events: DataFrame | None = None) -> DataFrame:
+    """Pages edited by several human accounts on one UTC day (candidates for edit wars).
+
+    Counts events of type ``edit`` whose bot flag is not true, per wiki, title
+    and day of event time; keeps pages with at least ``min_edits`` edits by at
+    least ``min_users`` distinct accounts.
+    """
+    edits = _events(spark, tables_dir, events).where(
+        (F.col("type") == "edit") & ~F.coalesce(F.col("bot"), F.lit(False)) & F.col("title").isNotNull()
+    )
+    per_day = edits.groupBy("wiki", "title", _day()).agg(
+        F.count(F.lit(1)).alias("edits"), F.count_distinct("user").alias("users")
+    )
+    return per_day.where((F.col("edits") >= min_edits) & (F.col("users") >= min_users)).select(
+        "wiki", "title", "day", "edits", "users"
+    )
+
+
+def net_bytes_by_wiki_daily(spark: SparkSession, tables_dir: str | None, events: DataFrame | None = None) -> DataFrame:
+    """Daily content growth per wiki: net size change of edits and page creations."""
+    events = _events(spark, tables_dir, events).where(
+        F.col("type").isin("edit", "new") & F.col("length.new").isNotNull()
+    )
+    change = F.col("length.new") - F.coalesce(F.col("length.old"), F.lit(0))
+    return events.groupBy(_day(), "wiki").agg(
+        F.count(F.lit(1)).alias("changes"),
+        F.sum(change).cast("long").alias("net_bytes"),
+    )
+
 # DuckDB references for the jobs above.
 _W = "WITH " + PARSED_EVENTS_SQL
 
@@ -326,3 +357,14 @@ SELECT wiki, count(*)::BIGINT AS events, count(*) FILTER (WHERE bot)::BIGINT AS
        count(*) FILTER (WHERE bot IS NULL)::BIGINT AS unknown_events,
        (count(*) FILTER (WHERE bot)) / count(*) AS bot_share
 FROM events WHERE wiki IS NOT NULL GROUP BY wiki"""
+
+CONTESTED_PAGES_DAILY_SQL = _W + """
+SELECT wiki, title, CAST(event_ts AS DATE) AS day, count(*)::BIGINT AS edits,
+       count(DISTINCT "user")::BIGINT AS users
+FROM timed WHERE "type" = 'edit' AND NOT COALESCE(bot, false) AND title IS NOT NULL
+GROUP BY ALL HAVING count(*) >= 2 AND count(DISTINCT "user") >= 2"""
+
+NET_BYTES_BY_WIKI_DAILY_SQL = _W + """
+SELECT CAST(event_ts AS DATE) AS day, wiki, count(*)::BIGINT AS changes,
+       sum(struct_extract("length", 'new') - COALESCE(struct_extract("length", 'old'), 0))::BIGINT AS net_bytes
+FROM timed WHERE "type" IN ('edit', 'new') AND struct_extract("length", 'new') IS NOT NULL GROUP BY ALL"""

@@ -45,6 +45,8 @@ CASES = [
     (activity.daily_activity_by_wiki, activity.DAILY_ACTIVITY_BY_WIKI_SQL, False),
     (activity.top_wikis_per_day, activity.TOP_WIKIS_PER_DAY_SQL, False),
     (activity.bot_share_by_wiki, activity.BOT_SHARE_BY_WIKI_SQL, False),
+    (activity.contested_pages_daily, activity.CONTESTED_PAGES_DAILY_SQL, False),
+    (activity.net_bytes_by_wiki_daily, activity.NET_BYTES_BY_WIKI_DAILY_SQL, False),
     (quality.dedup_replayed_events, quality.DEDUP_REPLAYED_EVENTS_SQL, False),
     (quality.replay_report, quality.REPLAY_REPORT_SQL, False),
     (quality.topic_offset_gaps, quality.TOPIC_OFFSET_GAPS_SQL, False),
