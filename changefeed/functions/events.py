@@ -149,13 +149,16 @@ def event_fields(struct_col: str = "event") -> list[Column]:
     ]
 
 
-def parse_events(df: DataFrame, payload_col: str = "json_payload", keep: list[str] | None = None) -> DataFrame:
+def parse_events(df: DataFrame, payload_col: str = "json_payload", keep: list[str] | None = None,
+                 corrupt_col: str | None = None) -> DataFrame:
     """Parse a JSON text column into the event columns, never dropping a row.
 
     ``keep`` lists input columns to carry in front of the event fields.  The
     parse runs in its own projection and the validity gate in the next, so
     each record is tokenized once (plus a whole-document check only for the
-    few records the parser flags); lifting the fields never re-parses.
+    few records the parser flags); lifting the fields never re-parses.  With
+    ``corrupt_col`` the raw text of every record that did not parse cleanly
+    (bad JSON or a mistyped field) is kept in that column, NULL otherwise.
     """
     keep = keep or []
     text = F.col(payload_col)
@@ -163,15 +166,27 @@ def parse_events(df: DataFrame, payload_col: str = "json_payload", keep: list[st
     stage = df.select(*keep, parsed.alias("_event"), text.alias("_text"))
     ok = F.col("_event").getField(CORRUPT_COLUMN).isNull() | F.json_object_keys(F.col("_text")).isNotNull()
     gated = stage.select(*keep, "_event", ok.alias("_ok"))
+    extra = []
+    if corrupt_col:
+        bad = F.col("_event").isNull() | F.col("_event").getField(CORRUPT_COLUMN).isNotNull()
+        extra = [F.when(bad & F.col("_text").isNotNull(), F.col("_text")).alias(corrupt_col)]
+        gated = stage.select(*keep, "_event", "_text", ok.alias("_ok"))
     return gated.select(
         *keep,
         *[
             F.when(F.col("_ok"), F.col("_event").getField(f.name)).alias(name)
             for f, name in zip(EVENT_SCHEMA.fields, EVENT_COLUMNS)
         ],
+        *extra,
     )
 
 
+def flatten_event(df: DataFrame, struct_col: str = "event") -> DataFrame:
+    """Lift a parsed event struct one level (inner structs stay), keeping ``message_key``."""
+    keep = ["message_key"] if "message_key" in df.columns else []
+    return df.select(*keep, *event_fields(struct_col))
+
+
 def extract_entity_id(url: Column, pattern: str = ENTITY_ID_PATTERN) -> Column:
     """First match of ``pattern`` in ``url``; "" when none, NULL for a NULL url."""
     return F.regexp_extract(url, pattern, 0)

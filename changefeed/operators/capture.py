@@ -30,6 +30,11 @@ def bound_capture(frames: DataFrame, lines: DataFrame, duration: str = "10 minut
     )
 
 
+def with_record_key(df: DataFrame, time_col: str) -> DataFrame:
+    """Add ``key``: the time column as ISO-8601 text with six fraction digits."""
+    return df.withColumn("key", record_key(F.col(time_col)))
+
+
 def relay_records(frames: DataFrame) -> DataFrame:
     """Keyed topic records from kept frames: key is the arrival time as ISO text."""
     return frames.select(

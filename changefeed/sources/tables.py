@@ -113,6 +113,11 @@ def append_to_catalog_table(spark: SparkSession, df: DataFrame, table: str, path
     aligned.write.mode("append").format("parquet").saveAsTable(table)
 
 
+def append_silver(spark: SparkSession, df: DataFrame, table: str, path: str) -> None:
+    """Append enriched events to the silver table by column name, letting it gain columns."""
+    append_to_catalog_table(spark, df, table, path)
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Write ``df`` replacing only the partitions it contains (idempotent per key)."""
     (

@@ -108,3 +108,18 @@ def test_sessions_join_across_bucket_edges(spark):
                      for r in sessionize(df, bucket_seconds=bucket).collect())
         assert got == [("u", 0, 3700, 4, 2), ("u", 5501, 5501, 2, 1), ("u", 9000, 10800, 2, 1),
                        ("u", 12601, 12601, 1, 1), ("v", 50, 50, 1, 0)]
+
+
+def test_corrupt_record_column_keeps_raw_text(spark):
+    rows = [('{"id": 1}',), ('{"id": "x"}',), ('{"id": 2',), (None,), ("",)]
+    df = spark.createDataFrame(rows, "json_payload string")
+    got = [(r.id, r.bad) for r in parse_events(df, corrupt_col="bad").collect()]
+    assert got == [(1, None), (None, '{"id": "x"}'), (None, '{"id": 2'), (None, None), (None, "")]
+
+
+def test_flatten_event_lifts_one_level(spark):
+    from changefeed.functions.events import flatten_event, parsed_event
+
+    df = spark.createDataFrame([("k", '{"id": 3, "meta": {"id": "m"}}')], "message_key string, v string")
+    row = flatten_event(df.select("message_key", parsed_event(F.col("v")).alias("event"))).first()
+    assert (row.message_key, row.id, row.meta.id, len(row)) == ("k", 3, "m", 27)
