@@ -4,6 +4,14 @@ Lateness is judged per window: a late event still counts in every window of
 its that ends after the watermark, and is dropped only from windows already
 closed.  In append mode a window is emitted exactly once, when the watermark
 passes its end; the window state is the only state kept.
+
+The watermark in force for a micro-batch is the largest event time of all
+earlier batches minus the delay, for dropping late events as well as for
+closing windows.  Since Spark 3.5 a stateful operator judges late events
+against the watermark of the batch before (so that chained stateful
+operators agree); with a single stateful operator the single-watermark mode
+(``spark.sql.streaming.statefulOperator.allowMultiple=false``) restores the
+direct rule, and the job runs in that mode.
 """
 
 from __future__ import annotations
@@ -24,14 +32,33 @@ def watermarked_counts(events: DataFrame, delay: str = "10 minutes", size: str =
     return flatten_windows(counts).select(*GOLD_COLUMNS)
 
 
+SINGLE_WATERMARK = "spark.sql.streaming.statefulOperator.allowMultiple"
+
+
 def run_watermarked_counts(records: DataFrame, sink_path: str, checkpoint: str, delay: str = "10 minutes",
                            available_now: bool = True) -> StreamingQuery:
     """Parse a stream of topic records and append closed windows to a Parquet sink.
 
     The file sink and the checkpoint together make output exactly-once: a
-    restart continues from the saved state and never re-emits a window.
+    restart continues from the saved state and never re-emits a window.  With
+    ``available_now`` the backlog is drained before returning (the query is
+    finished); the session runs in single-watermark mode meanwhile and gets
+    its previous setting back afterwards.  A continuous run leaves the
+    session in single-watermark mode.
     """
+    spark = records.sparkSession
     counts = watermarked_counts(parse_records(records, []), delay)
     writer = counts.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(sink_path)
+    previous = spark.conf.get(SINGLE_WATERMARK, None)
+    spark.conf.set(SINGLE_WATERMARK, "false")
+    if not available_now:
+        return writer.trigger(processingTime="1 minute").start(sink_path)
+    try:
+        query = writer.trigger(availableNow=True).start(sink_path)
+        query.awaitTermination()
+        return query
+    finally:
+        if previous is None:
+            spark.conf.unset(SINGLE_WATERMARK)
+        else:
+            spark.conf.set(SINGLE_WATERMARK, previous)
