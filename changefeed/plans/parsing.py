@@ -16,6 +16,7 @@ from changefeed.functions.events import (
 )
 from changefeed.operators.enrich import with_entity_id
 from changefeed.plans.common import PARSED_EVENTS_SQL, parse_records, topic_records
+from changefeed.sources.tables import shared_dir
 
 
 def parse_change_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -152,17 +153,18 @@ def validate_records(records: DataFrame) -> DataFrame:
 
 
 def malformed_record_quarantine(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
-    """Records that do not parse cleanly, with their raw text and the first failing reason.
+    """Set aside records that do not parse cleanly, with their raw text and the first failing reason.
 
-    With ``quarantine_path`` the failing records are also appended there;
-    silver is unaffected and still receives every record.
+    Failing records are appended to the quarantine table at
+    ``quarantine_path`` (by default a new folder under the shared checkpoint
+    directory) and the stored rows are returned.  Silver is unaffected and
+    still receives every record.
     """
     checked = validate_records(topic_records(spark, tables_dir))
     failed = checked.where(F.col("reason").isNotNull()).select("partition", "offset", "reason", "raw")
-    if quarantine_path:
-        failed.write.mode("append").parquet(quarantine_path)
-        return spark.read.parquet(quarantine_path)
-    return failed
+    target = quarantine_path or shared_dir(spark, "quarantine")
+    failed.write.mode("append").parquet(target)
+    return spark.read.schema("partition INT, offset BIGINT, reason STRING, raw STRING").parquet(target)
 
 
 def _duck_wrong(path: str, kind: str, number_is_text: bool) -> str:
