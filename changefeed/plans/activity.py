@@ -255,7 +255,7 @@ def net_bytes_by_wiki_daily(spark: SparkSession, tables_dir: str | None, events:
         F.sum(change).cast("long").alias("net_bytes"),
     )
 
-# DuckDB references for the jobs above.
+# DuckDB statements of what the jobs above return.
 _W = "WITH " + PARSED_EVENTS_SQL
 
 TOP_PAGES_PER_WIKI_SQL = _W + """,

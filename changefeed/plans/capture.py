@@ -148,7 +148,7 @@ kept AS (SELECT f.* FROM messages f JOIN starts s USING (capture_id)
 
 _IS_OBJECT = "COALESCE(CASE WHEN json_valid({0}) THEN json_type({0}) = 'OBJECT' ELSE false END, false)"
 
-# DuckDB references for the capture jobs.
+# DuckDB statements of what the capture jobs return.
 READ_SSE_FRAMES_SQL = "WITH " + _FRAMES_CTE + "\nSELECT * FROM frames"
 KEEP_MESSAGE_FRAMES_SQL = "WITH " + _FRAMES_CTE + "\nSELECT * FROM messages"
 BOUND_CAPTURE_SQL = "WITH " + _FRAMES_CTE + "\nSELECT * FROM bounded"

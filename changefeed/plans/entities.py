@@ -106,7 +106,7 @@ def entity_mentions_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 _IDS_CTE = PARSED_EVENTS_SQL + """,
 ided AS (SELECT * FROM events WHERE qid IS NOT NULL AND qid <> '')"""
 
-# DuckDB references for the jobs above.
+# DuckDB statements of what the jobs above return.
 DISTINCT_ENTITY_IDS_SQL = "WITH " + _IDS_CTE + """
 SELECT qid, count(*)::BIGINT AS events FROM ided GROUP BY qid"""
 

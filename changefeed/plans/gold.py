@@ -120,7 +120,7 @@ def tumbling_window_counts(spark: SparkSession, tables_dir: str, size: str = "5
     return topic_gold(spark, tables_dir, size, size)
 
 
-# DuckDB reference for the gold table: each event's two or three sliding windows.
+# DuckDB statement of the gold table: each event's two or three sliding windows.
 
 
 _GOLD_CTE = PARSED_EVENTS_SQL + """,

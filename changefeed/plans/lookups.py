@@ -142,7 +142,7 @@ resolved AS (
   SELECT r.qid, l.label, l."desc", l.request_id, l.requested_at FROM requested r LEFT JOIN latest l USING (qid)
 )"""
 
-# DuckDB references for the jobs above.
+# DuckDB statements of what the jobs above return.
 PARSE_ENTITY_RESPONSES_SQL = "WITH " + _PARSED_RESPONSES + """
 SELECT request_id, requested_at, qid, label, "desc" FROM answers"""
 

@@ -214,7 +214,7 @@ checked AS (
 SELECT "partition", "offset", reason, raw FROM checked WHERE reason IS NOT NULL"""
 
 
-# DuckDB references for the parsing jobs.
+# DuckDB statements of what the parsing jobs return.
 PARSE_CHANGE_EVENTS_SQL = "WITH " + PARSED_EVENTS_SQL + "\nSELECT \"partition\", \"offset\", message_key, " + ", ".join(
     f'"{c}"' for c in EVENT_COLUMNS
 ) + " FROM events"

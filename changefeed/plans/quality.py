@@ -131,7 +131,7 @@ def stream_late_event_drops(spark: SparkSession, tables_dir: str, delay_seconds:
     )
 
 
-# DuckDB references for the jobs above.
+# DuckDB statements of what the jobs above return.
 _W = "WITH " + PARSED_EVENTS_SQL
 
 DEDUP_REPLAYED_EVENTS_SQL = _W + """,

@@ -44,5 +44,5 @@ SELECT {cols}, d.label, d."desc"
 FROM events e LEFT JOIN dim d ON d.qid = NULLIF(e.qid, '')"""
 
 
-# DuckDB reference for silver: every record, its entity id and snapshot label.
+# DuckDB statement of silver: every record, its entity id and snapshot label.
 SILVER_SQL = _silver_sql()

@@ -1,4 +1,4 @@
-"""Every deterministic job against its DuckDB reference, on regular and odd-row tables."""
+"""Every deterministic job against its DuckDB statement, on regular and odd-row tables."""
 
 from __future__ import annotations
 

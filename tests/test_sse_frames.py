@@ -11,7 +11,7 @@ from changefeed.sources.sse import read_sse_frames
 
 
 def frame_by_hand(lines):
-    """Reference framer over (capture_id, line_no, received_at, line) tuples."""
+    """Line-by-line framer over (capture_id, line_no, received_at, line) tuples."""
     out = []
     by_capture = {}
     for c, n, t, text in lines:
