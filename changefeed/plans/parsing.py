@@ -107,24 +107,37 @@ def _with_doc(decoded: DataFrame) -> DataFrame:
     )
 
 
+def _members(schema: T.StructType) -> F.Column:
+    """All members of a record one nesting level deep, as one ``path -> value`` map."""
+    maps = ["coalesce(_top, map())"]
+    for field in schema.fields:
+        if isinstance(field.dataType, T.StructType):
+            name = field.name
+            maps.append(
+                f"coalesce(transform_keys(try_variant_get(_doc, '$.{name}', 'map<string,variant>'), "
+                f"(k, v) -> concat('{name}.', k)), map())"
+            )
+    return F.expr("map_concat(" + ", ".join(maps) + ")")
+
+
 def schema_from_example(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each field path of the example-derived schema with how many records hold it.
 
     ``present`` counts records that are a JSON object with a non-null value at
     the path; ``mistyped`` those whose value there has the wrong JSON kind.
-    Each record contributes one row per declared member it holds, and the
-    counts are summed per path with partial aggregation before the shuffle.
+    Each record contributes one row per member it holds; the checks are plain
+    column expressions on those rows and the counts are summed per path with
+    partial aggregation before the shuffle.
     """
     schema = derive_schema(spark)
     records = _with_doc(decode_records(topic_records(spark, tables_dir)))
-    checks = (
-        records.select("_doc", "_top")
-        .select(F.explode(_checked_entries(schema, number_is_text=False)).alias("c"))
-        .where(F.col("c.kind").isNotNull())
-    )
-    stats = checks.groupBy(F.col("c.path").alias("path")).agg(
-        F.count(F.when(F.col("c.present"), 1)).alias("present"),
-        F.count(F.when(F.col("c.mistyped"), 1)).alias("mistyped"),
+    members = records.select(F.explode(_members(schema)).alias("key", "value"))
+    kind, present, mistyped = _entry_flags(F.struct("key", "value"), _expected_kinds(schema), number_is_text=False)
+    checks = members.select(F.col("key").alias("path"), kind.alias("kind"), present.alias("present"),
+                            mistyped.alias("mistyped")).where(F.col("kind").isNotNull())
+    stats = checks.groupBy("path").agg(
+        F.count(F.when(F.col("present"), 1)).alias("present"),
+        F.count(F.when(F.col("mistyped"), 1)).alias("mistyped"),
     )
     paths = spark.createDataFrame(schema_paths(schema), "path STRING, type STRING, position INT")
     return paths.join(stats, "path", "left").select(
