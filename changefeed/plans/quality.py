@@ -34,18 +34,23 @@ def dedup_replayed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 def replay_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per broker day: records, exact repeats, replays of an earlier change, rows without a change id.
 
-    Identical rows share one broker time, so repeats are counted per group of
-    identical rows (all but one).  Among distinct rows, every row carrying a
+    Rows equal in (topic, partition, offset) are copies, so repeats are
+    counted per record key (all but one row).  Among distinct rows, every row carrying a
     change id is a replay except the earliest of its id, so replays per day
     are rows with an id that day minus first copies that day.  Both sides are
     grouped aggregates; no row is joined back on its id, so a change resent
     millions of times never lands in one task.
     """
     records = topic_records(spark, tables_dir)
-    distinct = records.groupBy(*records.columns).agg(F.count(F.lit(1)).alias("n"))
-    parsed = distinct.select(
-        "n", "timestamp", "partition", "offset",
+    # A record is named by (topic, partition, offset): rows equal there are
+    # copies of each other, so repeats are found on those keys alone, with the
+    # change id parsed before the shuffle instead of shipping whole payloads.
+    with_id = records.select(
+        "topic", "partition", "offset", "timestamp",
         parsed_event(F.col("value").cast("string")).getField("meta").getField("id").alias("meta_id"),
+    )
+    parsed = with_id.groupBy("topic", "partition", "offset").agg(
+        F.count(F.lit(1)).alias("n"), F.first("timestamp").alias("timestamp"), F.first("meta_id").alias("meta_id")
     ).withColumn("day", F.to_date("timestamp"))
     per_day = parsed.groupBy("day").agg(
         F.sum("n").alias("records"),
