@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changefeed.operators.enrich import batch_profile as profile_batch
 from changefeed.operators.enrich import distinct_entity_ids as count_ids
 from changefeed.operators.enrich import with_entity_id
 from changefeed.plans.common import PARSED_EVENTS_SQL, parse_records, topic_records, utc_session

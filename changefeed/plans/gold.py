@@ -8,13 +8,13 @@ average); ``tumbling_window_counts`` gives true totals.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changefeed.operators.windows import GOLD_COLUMNS, gold_from_events
 from changefeed.plans.common import PARSED_EVENTS_SQL, parse_records, topic_records
 from changefeed.plans.silver import build_silver, label_dimension
-from changefeed.sources.tables import overwrite_partitions, scan_table, shared_dir, write_gold
+from changefeed.sources.tables import scan_table, shared_dir, write_gold
 
 
 def events_over_time(gold: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ from changefeed.functions.events import (
     EVENT_COLUMNS,
     EVENT_SCHEMA,
     decode_records,
-    is_json_object,
     schema_from_example as derive_schema,
     schema_paths,
 )

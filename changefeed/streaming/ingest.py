@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from changefeed.operators.enrich import enrich_events, pad_metadata
+from changefeed.operators.enrich import batch_profile, enrich_events, pad_metadata
 from changefeed.plans.silver import SILVER_COLUMNS, parsed_with_ids
 from changefeed.sources.tables import ensure_namespace, overwrite_partitions, path_exists
 
@@ -41,10 +41,7 @@ def enrich_batch(batch: DataFrame, resolver: Resolver, looked_up: bool = False)
     set the resolved dimension is materialized once, so retried tasks of the
     write never repeat the external calls.
     """
-    profile = batch.agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count_distinct(F.nullif(F.col("qid"), F.lit(""))).alias("distinct_ids"),
-    ).first()
+    profile = batch_profile(batch).first()
     if profile["records"] == 0:
         return None
     if profile["distinct_ids"] == 0:
