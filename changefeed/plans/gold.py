@@ -1,5 +1,8 @@
 """Gold window counts and the three activity reports built on them.
 
+Report jobs take an optional ``gold`` DataFrame (the stored gold table, e.g.
+from ``gold_job``); without one they compute gold from the topic first.
+
 Reports read gold, never silver: gold is already aggregated per window and
 key, so each report is a small second aggregation.  Because sliding windows
 overlap, report totals count every event two or three times (about 2.5 on
@@ -90,29 +93,29 @@ def silver_to_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gold_job(spark, silver_path, shared_dir(spark, "gold")).select(*GOLD_COLUMNS)
 
 
-def report_events_over_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+def report_events_over_time(spark: SparkSession, tables_dir: str | None, gold: DataFrame | None = None) -> DataFrame:
     """Activity-over-time chart data from gold."""
-    return events_over_time(topic_gold(spark, tables_dir))
+    return events_over_time(gold if gold is not None else topic_gold(spark, tables_dir))
 
 
-def report_top_wikis(spark: SparkSession, tables_dir: str) -> DataFrame:
+def report_top_wikis(spark: SparkSession, tables_dir: str | None, gold: DataFrame | None = None) -> DataFrame:
     """The ten busiest wikis by summed gold counts."""
-    return top_wikis(topic_gold(spark, tables_dir))
+    return top_wikis(gold if gold is not None else topic_gold(spark, tables_dir))
 
 
-def report_bot_vs_human(spark: SparkSession, tables_dir: str) -> DataFrame:
+def report_bot_vs_human(spark: SparkSession, tables_dir: str | None, gold: DataFrame | None = None) -> DataFrame:
     """Bot versus human totals from gold."""
-    return bot_vs_human(topic_gold(spark, tables_dir))
+    return bot_vs_human(gold if gold is not None else topic_gold(spark, tables_dir))
 
 
-def bot_share_over_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+def bot_share_over_time(spark: SparkSession, tables_dir: str | None, gold: DataFrame | None = None) -> DataFrame:
     """Bot share per sliding window start."""
-    return bot_share(topic_gold(spark, tables_dir))
+    return bot_share(gold if gold is not None else topic_gold(spark, tables_dir))
 
 
-def busiest_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def busiest_windows(spark: SparkSession, tables_dir: str | None, gold: DataFrame | None = None) -> DataFrame:
     """The ten sliding windows with the most events."""
-    return busiest(topic_gold(spark, tables_dir))
+    return busiest(gold if gold is not None else topic_gold(spark, tables_dir))
 
 
 def tumbling_window_counts(spark: SparkSession, tables_dir: str, size: str = "5 minutes") -> DataFrame:

@@ -58,3 +58,12 @@ def test_sliding_sum_law(spark, sf_small):
     per_event = events.select(F.when(F.col("timestamp") % 120 < 60, 3).otherwise(2).alias("n")).agg(F.sum("n")).first()[0]
     total = gold.topic_gold(spark, sf_small).agg(F.sum("event_count")).first()[0]
     assert per_event == total
+
+
+def test_reports_from_stored_gold(spark, sf_mid, scratch):
+    stored = gold.silver_to_gold(spark, sf_mid)
+    for job in (gold.report_top_wikis, gold.report_events_over_time, gold.report_bot_vs_human,
+                gold.bot_share_over_time, gold.busiest_windows):
+        direct = sorted(map(tuple, job(spark, sf_mid).collect()), key=repr)
+        from_table = sorted(map(tuple, job(spark, None, gold=stored).collect()), key=repr)
+        assert direct == from_table
