@@ -20,6 +20,7 @@ from changefeed.sources.tables import overwrite_partitions, path_exists
 
 PARTITION = "window_day"
 GROUP = ["window_start_timestamp", "window_end_timestamp", "wiki", "is_bot", "type"]
+MERGED_THROUGH = "merged_through_batch"
 
 
 def _ledger(gold_path: str) -> str:
@@ -43,10 +44,14 @@ def merge_batch(spark: SparkSession, gold_path: str, events: DataFrame, batch_id
     if path_exists(spark, gold_path):
         touched = delta.select(PARTITION).distinct()
         current = spark.read.parquet(gold_path).join(touched, PARTITION, "left_semi")
+        holding = current.where(F.col(MERGED_THROUGH) >= batch_id).select(PARTITION).distinct()
+        delta = delta.join(holding, PARTITION, "left_anti")
+        current = current.join(holding, PARTITION, "left_anti")
         combined = current.select(*GROUP, PARTITION, "event_count").unionByName(delta)
         delta = combined.groupBy(*GROUP, PARTITION).agg(F.sum("event_count").alias("event_count"))
-    merged = delta.checkpoint(eager=True)
-    overwrite_partitions(merged, gold_path, [PARTITION])
+    merged = delta.withColumn(MERGED_THROUGH, F.lit(batch_id).cast("long")).checkpoint(eager=True)
+    if not merged.isEmpty():
+        overwrite_partitions(merged, gold_path, [PARTITION])
     spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(_ledger(gold_path))
     return True
 

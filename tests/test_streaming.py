@@ -106,3 +106,21 @@ def test_dedup_and_totals_survive_restart(spark, scratch):
     ids = sorted(r.meta_id for r in spark.read.parquet(dedup_sink).collect())
     assert ids == ["m10", "m20", "m30"]
     assert [tuple(r) for r in spark.read.parquet(totals).collect()] == [("w", 5)]
+
+
+def test_upsert_replay_after_lost_ledger_entry(spark, scratch):
+    """A batch whose partitions were rewritten but whose ledger entry was lost is not merged twice."""
+    import shutil
+
+    from changefeed.operators.windows import gold_from_events
+    from changefeed.plans.common import parse_records
+
+    gold = f"{scratch}/gold"
+    a = parse_records(_records(spark, [100, 86400 * 2]), [])
+    b = parse_records(_records(spark, [160, 86400 * 5], 2), [])
+    upsert.merge_batch(spark, gold, a, 0)
+    upsert.merge_batch(spark, gold, b, 1)
+    shutil.rmtree(f"{scratch}/gold/_merged_batches")  # made-up crash: the ledger never got written
+    assert upsert.merge_batch(spark, gold, b, 1)
+    want = gold_from_events(a.unionByName(b)).select(*GOLD_COLUMNS)
+    assert sorted(upsert.read_gold(spark, gold).collect()) == sorted(want.collect())
