@@ -124,3 +124,23 @@ def test_upsert_replay_after_lost_ledger_entry(spark, scratch):
     assert upsert.merge_batch(spark, gold, b, 1)
     want = gold_from_events(a.unionByName(b)).select(*GOLD_COLUMNS)
     assert sorted(upsert.read_gold(spark, gold).collect()) == sorted(want.collect())
+
+
+def test_ingest_with_live_lookups(spark, scratch):
+    from changefeed.operators.lookup import lookup_entities
+    from test_lookup import make_fake_service
+
+    os.makedirs(f"{scratch}/src")
+    _drop(spark, scratch, "b1", [14, 15, 16, 21])
+    service = make_fake_service()
+    def resolver(ids):
+        return lookup_entities(ids, service)
+
+    query = ingest.ingest_stream(
+        spark.readStream.schema(TOPIC_RECORD_DDL).parquet(f"{scratch}/src"),
+        resolver, f"{scratch}/silver", f"{scratch}/ck", looked_up=True,
+    )
+    query.awaitTermination()
+    got = {(r.timestamp, r.qid, r.label) for r in ingest.read_silver(spark, f"{scratch}/silver").collect()}
+    # Ids are Q<t mod 7>: Q0 is "missing" (""), Q1 has no English text (""), Q2 is labelled.
+    assert got == {(14, "Q0", ""), (15, "Q1", ""), (16, "Q2", "L2"), (21, "Q0", "")}
