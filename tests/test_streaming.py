@@ -133,6 +133,7 @@ def test_ingest_with_live_lookups(spark, scratch):
     os.makedirs(f"{scratch}/src")
     _drop(spark, scratch, "b1", [14, 15, 16, 21])
     service = make_fake_service()
+
     def resolver(ids):
         return lookup_entities(ids, service)
 
