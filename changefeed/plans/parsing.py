@@ -39,24 +39,6 @@ def _expected_kinds(schema: T.StructType) -> F.Column:
     return F.create_map(*pairs)
 
 
-def _entries(schema: T.StructType) -> F.Column:
-    """All (path, value) pairs of a record as one array, one nesting level deep.
-
-    ``_doc`` is the record as a VARIANT; non-objects give no pairs.  Casting a
-    variant to ``MAP<STRING, VARIANT>`` lists an object's members without a
-    separate lookup per declared path.
-    """
-    parts = ["coalesce(map_entries(_top), array())"]
-    for field in schema.fields:
-        if isinstance(field.dataType, T.StructType):
-            name = field.name
-            parts.append(
-                f"coalesce(transform(map_entries(try_variant_get(_doc, '$.{name}', 'map<string,variant>')), "
-                f"e -> struct(concat('{name}.', e.key) AS key, e.value AS value)), array())"
-            )
-    return F.expr("concat(" + ", ".join(parts) + ")")
-
-
 def _entry_flags(e, expected: F.Column, number_is_text: bool) -> tuple[F.Column, F.Column, F.Column]:
     """(kind, present, mistyped) of one (path, value) entry; kind is NULL for undeclared paths.
 
@@ -78,21 +60,13 @@ def _entry_flags(e, expected: F.Column, number_is_text: bool) -> tuple[F.Column,
     return kind, present, present & ~ok
 
 
-def _checked_entries(schema: T.StructType, number_is_text: bool) -> F.Column:
-    """One ``struct(path, kind, present, mistyped)`` per member the record holds."""
-    expected = _expected_kinds(schema)
-
-    def check(e):
-        kind, present, mistyped = _entry_flags(e, expected, number_is_text)
-        return F.struct(e["key"].alias("path"), kind.alias("kind"), present.alias("present"), mistyped.alias("mistyped"))
-
-    return F.transform(_entries(schema), check)
-
-
 def _any_mistyped(schema: T.StructType, number_is_text: bool) -> F.Column:
-    """True when some declared member holds a value of the wrong kind (one pass over the entries)."""
+    """True when some declared member holds a value of the wrong kind (one pass over the members)."""
     expected = _expected_kinds(schema)
-    return F.exists(_entries(schema), lambda e: F.coalesce(_entry_flags(e, expected, number_is_text)[2], F.lit(False)))
+    return F.exists(
+        F.map_entries(_members(schema)),
+        lambda e: F.coalesce(_entry_flags(e, expected, number_is_text)[2], F.lit(False)),
+    )
 
 
 def _with_doc(decoded: DataFrame) -> DataFrame:
