@@ -48,8 +48,8 @@ def _entry_flags(e, expected: F.Column, number_is_text: bool) -> tuple[F.Column,
     """
     kind = F.try_element_at(expected, e["key"])
     t = F.schema_of_variant(e["value"])
-    text_kinds = ["STRING", "BIGINT", "DOUBLE"] if number_is_text else ["STRING"]
-    text_ok = (t.isin(*text_kinds) | t.startswith("DECIMAL")) if number_is_text else t.isin(*text_kinds)
+    number = t.isin("BIGINT", "DOUBLE") | t.startswith("DECIMAL")
+    text_ok = ((t == "STRING") | number) if number_is_text else (t == "STRING")
     ok = (
         F.when(kind == "struct", t.startswith("OBJECT"))
         .when(kind == "bigint", t == "BIGINT")
