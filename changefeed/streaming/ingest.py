@@ -29,8 +29,17 @@ Resolver = Callable[[DataFrame], DataFrame]
 
 
 def snapshot_resolver(entities: DataFrame) -> Resolver:
-    """Resolve ids by joining a stored dimension (no external calls)."""
-    return lambda ids: entities
+    """Resolve ids from a stored dimension (no external calls).
+
+    The dimension is first cut down to the batch's distinct ids with a
+    semi-join; a micro-batch's id list is small, so AQE broadcasts it and the
+    entity table is filtered in place instead of being shuffled every batch.
+    """
+
+    def resolve(ids: DataFrame) -> DataFrame:
+        return entities.join(ids.select("qid").distinct(), "qid", "left_semi")
+
+    return resolve
 
 
 def enrich_batch(batch: DataFrame, resolver: Resolver, looked_up: bool = False) -> DataFrame | None:
