@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from changefeed.operators.enrich import batch_profile, enrich_events, pad_metadata
 from changefeed.plans.silver import SILVER_COLUMNS, parsed_with_ids
 from changefeed.sources.tables import ensure_namespace, overwrite_partitions, path_exists
+from changefeed.streaming import partition_settings, with_settings
 
 BATCH_KEYS = ["stream_id", "batch_id"]
 
@@ -84,25 +85,36 @@ def silver_batch_writer(silver_path: str, resolver: Resolver, stream_id: str,
 
 def ingest_stream(records: DataFrame, resolver: Resolver, silver_path: str, checkpoint: str,
                   stream_id: str = "changes", available_now: bool = True, looked_up: bool = False,
-                  namespace: str | None = None, table: str | None = None) -> StreamingQuery:
-    """Start the topic-to-silver stream; with ``available_now`` it drains the backlog and stops.
+                  namespace: str | None = None, table: str | None = None,
+                  shuffle_partitions: int | None = None) -> StreamingQuery:
+    """Run the topic-to-silver stream; with ``available_now`` it drains the backlog and returns when done.
 
     ``records`` is a streaming DataFrame of topic records (``key, value`` and
-    broker metadata).  When ``namespace`` and ``table`` are given the silver
-    folder is also registered in the catalog once it exists.
+    broker metadata).  When ``namespace`` is given it is created if absent.
+    Inside a stream adaptive execution is off, so ``shuffle_partitions`` sets
+    the partitions of each micro-batch's joins (scoped to an available-now
+    run).
     """
     spark = records.sparkSession
+    if namespace and table:
+        ensure_namespace(spark, namespace, select=False)
     parsed = parsed_with_ids(records)
     writer = (
         parsed.writeStream.foreachBatch(silver_batch_writer(silver_path, resolver, stream_id, looked_up))
         .option("checkpointLocation", checkpoint)
         .queryName(f"silver_{stream_id}")
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    query = writer.start()
-    if namespace and table:
-        ensure_namespace(spark, namespace, select=False)
-    return query
+    if not available_now:
+        for key, value in partition_settings(shuffle_partitions).items():
+            spark.conf.set(key, value)
+        return writer.trigger(processingTime="1 minute").start()
+
+    def drain() -> StreamingQuery:
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+        return query
+
+    return with_settings(spark, partition_settings(shuffle_partitions), drain)
 
 
 def register_silver(spark: SparkSession, namespace: str, table: str, silver_path: str) -> None:

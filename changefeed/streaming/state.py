@@ -13,12 +13,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from changefeed.plans.common import parse_records
+from changefeed.streaming import partition_settings, with_settings
 
 DEDUP_COLUMNS = ["meta_id", "id", "wiki", "type", "event_ts", "user"]
 
 
-def _trigger(writer, available_now: bool):
-    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+def _run(spark, writer, available_now: bool, shuffle_partitions: int | None, path: str | None = None) -> StreamingQuery:
+    """Start the stream; an available-now run is drained before returning, with its settings scoped to it."""
+    if not available_now:
+        for key, value in partition_settings(shuffle_partitions).items():
+            spark.conf.set(key, value)
+        trigger = writer.trigger(processingTime="1 minute")
+        return trigger.start(path) if path else trigger.start()
+
+    def drain() -> StreamingQuery:
+        trigger = writer.trigger(availableNow=True)
+        query = trigger.start(path) if path else trigger.start()
+        query.awaitTermination()
+        return query
+
+    return with_settings(spark, partition_settings(shuffle_partitions), drain)
 
 
 def dedup_events(records: DataFrame) -> DataFrame:
@@ -33,12 +47,13 @@ def dedup_events(records: DataFrame) -> DataFrame:
     ).dropDuplicates(["meta_id"])
 
 
-def run_dedup(records: DataFrame, sink_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def run_dedup(records: DataFrame, sink_path: str, checkpoint: str, available_now: bool = True,
+              shuffle_partitions: int | None = None) -> StreamingQuery:
     """Append first copies to a Parquet sink (exactly-once with the checkpoint)."""
     writer = dedup_events(records).writeStream.outputMode("append").format("parquet").option(
         "checkpointLocation", checkpoint
     )
-    return _trigger(writer, available_now).start(sink_path)
+    return _run(records.sparkSession, writer, available_now, shuffle_partitions, sink_path)
 
 
 def wiki_totals(records: DataFrame) -> DataFrame:
@@ -46,7 +61,8 @@ def wiki_totals(records: DataFrame) -> DataFrame:
     return parse_records(records, []).groupBy("wiki").agg(F.count(F.lit(1)).alias("events"))
 
 
-def run_wiki_totals(records: DataFrame, table_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def run_wiki_totals(records: DataFrame, table_path: str, checkpoint: str, available_now: bool = True,
+                    shuffle_partitions: int | None = None) -> StreamingQuery:
     """Complete output mode: after every micro-batch the whole totals table is rewritten."""
 
     def replace(batch: DataFrame, batch_id: int) -> None:
@@ -55,7 +71,7 @@ def run_wiki_totals(records: DataFrame, table_path: str, checkpoint: str, availa
     writer = wiki_totals(records).writeStream.outputMode("complete").foreachBatch(replace).option(
         "checkpointLocation", checkpoint
     )
-    return _trigger(writer, available_now).start()
+    return _run(records.sparkSession, writer, available_now, shuffle_partitions)
 
 
 def user_sessions_stream(records: DataFrame, gap_seconds: int = 1800, delay: str = "10 minutes") -> DataFrame:
@@ -75,9 +91,10 @@ def user_sessions_stream(records: DataFrame, gap_seconds: int = 1800, delay: str
 
 
 def run_user_sessions(records: DataFrame, sink_path: str, checkpoint: str, gap_seconds: int = 1800,
-                      delay: str = "10 minutes", available_now: bool = True) -> StreamingQuery:
+                      delay: str = "10 minutes", available_now: bool = True,
+                      shuffle_partitions: int | None = None) -> StreamingQuery:
     """Append each session once it is closed by the watermark."""
     writer = user_sessions_stream(records, gap_seconds, delay).writeStream.outputMode("append").format(
         "parquet"
     ).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now).start(sink_path)
+    return _run(records.sparkSession, writer, available_now, shuffle_partitions, sink_path)

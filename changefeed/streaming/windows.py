@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from changefeed.operators.windows import GOLD_COLUMNS, flatten_windows, window_counts, with_bot_flag, with_event_time
 from changefeed.plans.common import parse_records
+from changefeed.streaming import partition_settings, with_settings
 
 
 def watermarked_counts(events: DataFrame, delay: str = "10 minutes", size: str = "5 minutes",
@@ -36,29 +37,29 @@ SINGLE_WATERMARK = "spark.sql.streaming.statefulOperator.allowMultiple"
 
 
 def run_watermarked_counts(records: DataFrame, sink_path: str, checkpoint: str, delay: str = "10 minutes",
-                           available_now: bool = True) -> StreamingQuery:
+                           available_now: bool = True, shuffle_partitions: int | None = None) -> StreamingQuery:
     """Parse a stream of topic records and append closed windows to a Parquet sink.
 
     The file sink and the checkpoint together make output exactly-once: a
     restart continues from the saved state and never re-emits a window.  With
     ``available_now`` the backlog is drained before returning (the query is
-    finished); the session runs in single-watermark mode meanwhile and gets
-    its previous setting back afterwards.  A continuous run leaves the
-    session in single-watermark mode.
+    finished) and the session gets its previous settings back afterwards; a
+    continuous run leaves the session in single-watermark mode.
+    ``shuffle_partitions`` fixes the number of state partitions when the
+    checkpoint is first created.
     """
     spark = records.sparkSession
     counts = watermarked_counts(parse_records(records, []), delay)
     writer = counts.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint)
-    previous = spark.conf.get(SINGLE_WATERMARK, None)
-    spark.conf.set(SINGLE_WATERMARK, "false")
+    settings = {SINGLE_WATERMARK: "false", **partition_settings(shuffle_partitions)}
     if not available_now:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         return writer.trigger(processingTime="1 minute").start(sink_path)
-    try:
+
+    def drain() -> StreamingQuery:
         query = writer.trigger(availableNow=True).start(sink_path)
         query.awaitTermination()
         return query
-    finally:
-        if previous is None:
-            spark.conf.unset(SINGLE_WATERMARK)
-        else:
-            spark.conf.set(SINGLE_WATERMARK, previous)
+
+    return with_settings(spark, settings, drain)
