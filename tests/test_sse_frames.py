@@ -66,3 +66,27 @@ def test_real_capture_with_small_chunks(spark, sf_small):
     df = spark.read.parquet(f"{sf_small}/sse_lines.parquet")
     got = sorted(tuple(r) for r in read_sse_frames(df, chunk_lines=7).collect())
     assert got == frame_by_hand(lines)
+
+
+def test_ten_minute_bound_is_inclusive(spark):
+    from changefeed.operators.capture import bound_capture
+
+    base = dt.datetime(2026, 3, 6, 5, 0, 0)
+    # Lines and frames made up for the test; the capture starts at its first line.
+    lines = spark.createDataFrame([(1, 1, base, ":ok")], "capture_id long, line_no long, received_at timestamp, line string")
+    frames = spark.createDataFrame(
+        [(1, 2, base + dt.timedelta(seconds=600)), (1, 6, base + dt.timedelta(seconds=600, microseconds=1))],
+        "capture_id long, frame_start_line long, arrived_at timestamp",
+    )
+    assert [r.frame_start_line for r in bound_capture(frames, lines).collect()] == [2]
+
+
+def test_message_filter(spark):
+    from changefeed.operators.capture import keep_messages
+
+    frames = spark.createDataFrame(
+        [(1, "message", "{}"), (2, None, "{}"), (3, "Message", "{}"), (4, "message", ""), (5, "message", None),
+         (6, "error", "{}"), (7, "canary", "{}")],
+        "frame_start_line long, event string, data string",
+    )
+    assert sorted(r.frame_start_line for r in keep_messages(frames).collect()) == [1, 2]
