@@ -86,8 +86,10 @@ def user_sessions_stream(records: DataFrame, gap_seconds: int = 1800, delay: str
         F.min("event_timestamp").alias("session_start"),
         F.max("event_timestamp").alias("session_end"),
         F.count(F.lit(1)).alias("events"),
+        F.collect_set("wiki").alias("wiki_set"),
     )
-    return sessions.select("user", "session_start", "session_end", "events")
+    return sessions.select("user", "session_start", "session_end", "events",
+                           F.size("wiki_set").cast("long").alias("wikis"))
 
 
 def run_user_sessions(records: DataFrame, sink_path: str, checkpoint: str, gap_seconds: int = 1800,
