@@ -64,3 +64,25 @@ def test_enrichment_preserves_rows(spark, events):
             assert r.label is not None
         else:
             assert r.label is None and r.desc is None
+
+
+@SETTINGS
+@given(counts=st.lists(st.tuples(st.sampled_from(["hot", "hot", "hot", "a", "b"]), st.integers(0, 50), st.integers(1, 9)),
+                       max_size=120),
+       k=st.integers(1, 6))
+def test_two_phase_top_k_equals_a_plain_sort(spark, counts, k):
+    from pyspark.sql import functions as F
+
+    from changefeed.operators.ranking import top_k_per_group
+
+    rows = {}
+    for group, item, n in counts:
+        rows[(group, f"t{item}")] = rows.get((group, f"t{item}"), 0) + n
+    df = spark.createDataFrame([(g, t, n) for (g, t), n in rows.items()], "g string, t string, n long")
+    got = sorted(tuple(r) for r in top_k_per_group(df, ["g"], [F.col("n").desc(), F.col("t").asc()], k,
+                                                    spread_by="t", spreads=4).select("g", "rank", "t", "n").collect())
+    want = []
+    for g in sorted({g for g, _ in rows}):
+        ranked = sorted(((t, n) for (gg, t), n in rows.items() if gg == g), key=lambda x: (-x[1], x[0]))[:k]
+        want += [(g, i + 1, t, n) for i, (t, n) in enumerate(ranked)]
+    assert got == sorted(want)
