@@ -86,3 +86,25 @@ def test_two_phase_top_k_equals_a_plain_sort(spark, counts, k):
         ranked = sorted(((t, n) for (gg, t), n in rows.items() if gg == g), key=lambda x: (-x[1], x[0]))[:k]
         want += [(g, i + 1, t, n) for i, (t, n) in enumerate(ranked)]
     assert got == sorted(want)
+
+
+@SETTINGS
+@given(events=st.lists(st.tuples(st.sampled_from(["u", "v"]), st.integers(0, 20_000), st.sampled_from(["a", "b", None])),
+                       min_size=1, max_size=60),
+       bucket=st.sampled_from([300, 1000, 3600]))
+def test_bucketed_sessions_equal_one_ordered_pass(spark, events, bucket):
+    from changefeed.operators.sessions import sessionize
+
+    df = spark.createDataFrame(events, "user string, timestamp long, wiki string")
+    got = sorted(tuple(r) for r in sessionize(df, bucket_seconds=bucket).collect())
+    expected = []
+    for user in sorted({u for u, _, _ in events}):
+        times = sorted((t, w) for u, t, w in events if u == user)
+        session = [times[0]]
+        for t, w in times[1:]:
+            if t - session[-1][0] > 1800:
+                expected.append((user, session[0][0], session[-1][0], len(session), len({x for _, x in session if x})))
+                session = []
+            session.append((t, w))
+        expected.append((user, session[0][0], session[-1][0], len(session), len({x for _, x in session if x})))
+    assert got == sorted(expected)
