@@ -99,7 +99,7 @@ def test_bucketed_sessions_equal_one_ordered_pass(spark, events, bucket):
     got = sorted(tuple(r) for r in sessionize(df, bucket_seconds=bucket).collect())
     expected = []
     for user in sorted({u for u, _, _ in events}):
-        times = sorted((t, w) for u, t, w in events if u == user)
+        times = sorted(((t, w) for u, t, w in events if u == user), key=lambda x: x[0])
         session = [times[0]]
         for t, w in times[1:]:
             if t - session[-1][0] > 1800:
