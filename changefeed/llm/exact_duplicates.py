@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, BooleanType, StructField, StructType
 
-from changefeed.llm.tables import stored
+from changefeed.llm.tables import rows_with_text, stored
 from changefeed.llm.words import blocks
 from changefeed.sources.tables import read_table
 
@@ -128,7 +128,7 @@ def _slots(hashes: pa.Array, slots: int) -> np.ndarray:
 
 def _hashed(documents: DataFrame) -> DataFrame:
     """Each row as one struct `row`, with the SHA-256 `hash` of its lower-cased text."""
-    rows = documents.select(F.struct(*(documents[name] for name in documents.columns)).alias("row"), F.col("text").cast("string").alias("text"))
+    rows = rows_with_text(documents)
     schema = StructType([rows.schema["row"], StructField("hash", BinaryType())])
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,7 +16,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from changefeed.llm.tables import rows_with_text
 from changefeed.llm.training import fit_logistic, training_sample
 from changefeed.sources.tables import read_table
 
@@ -114,13 +116,17 @@ def train_language_codes(documents: DataFrame, sample_rows: int = SAMPLE_ROWS) -
 
 
 def identify_languages(documents: DataFrame, model: LanguageCodes) -> DataFrame:
-    """Add the language of every whole text to the documents' `doc_id`.
+    """The language of every whole text: `doc_id`, `lang_pred`, `score` (0 to 1) and `ambiguous`.
 
-    Returns `doc_id`, `lang_pred`, `score` (0 to 1) and `ambiguous`. A text that
-    is null or has no letter is `und` with score 0, as is every text if no
-    language was learned. Other columns are not used.
+    A text that is null or has no letter is `und` with score 0, as is every text
+    if no language was learned. Other columns are not used.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    return _identified(rows_with_text(documents, ["doc_id"]), model).select("row.doc_id", "lang_pred", "score", "ambiguous")
+
+
+def _identified(rows: DataFrame, model: LanguageCodes) -> DataFrame:
+    shared = rows.sparkSession.sparkContext.broadcast(model)
+    schema = StructType([rows.schema["row"], *StructType.fromDDL("lang_pred string, score double, ambiguous boolean").fields])
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
@@ -133,11 +139,22 @@ def identify_languages(documents: DataFrame, model: LanguageCodes) -> DataFrame:
                 if written.any():
                     best[written], score[written], lead[written] = model.decode(ngram_shares([t for t, w in zip(texts, written, strict=True) if w]))
                 names = [model.languages[i] if w else UNDETERMINED for i, w in zip(best, written, strict=True)]
-                columns = [part.column(0), pa.array(names), pa.array(score), pa.array(written & (lead < AMBIGUOUS_LEAD))]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang_pred", "score", "ambiguous"])
+                columns = [part.column(0), pa.array(names, pa.string()), pa.array(score), pa.array(written & (lead < AMBIGUOUS_LEAD))]
+                yield pa.RecordBatch.from_arrays(columns, schema.names)
+
+    return rows.mapInArrow(identify, schema)
 
-    schema = "doc_id long, lang_pred string, score double, ambiguous boolean"
-    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(identify, schema)
+
+def keep_identified(documents: DataFrame) -> DataFrame:
+    """The documents in one clear language, learned from their own `lang` column.
+
+    Texts without a letter and ambiguous ones go. All columns are returned as
+    they came. If no row has a language to learn from, all documents stay.
+    """
+    model = train_language_codes(documents)
+    if not model.languages:
+        return documents
+    return _identified(rows_with_text(documents), model).where((F.col("lang_pred") != UNDETERMINED) & ~F.col("ambiguous")).select("row.*")
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

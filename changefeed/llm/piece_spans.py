@@ -9,7 +9,6 @@ projected to the original bytes it stands for.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa

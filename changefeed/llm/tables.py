@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from changefeed.sources.tables import shared_dir
 
@@ -16,3 +17,12 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     folder = shared_dir(rows.sparkSession, name)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def rows_with_text(documents: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Each document as one struct `row` of the given columns (default: all) beside its `text`.
+
+    A task can then hand whole rows on, whatever their columns are called.
+    """
+    row = F.struct(*(documents[name] for name in columns or documents.columns))
+    return documents.select(row.alias("row"), documents["text"].cast("string").alias("text"))

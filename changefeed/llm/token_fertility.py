@@ -21,10 +21,12 @@ from changefeed.llm.vocabularies import BYTE_VOCABULARY, PIECE_VOCABULARY, byte_
 from changefeed.llm.words import Block, Words, blocks, find_words, mix, prefix_hashes, span_hashes, window_hashes
 from changefeed.sources.tables import read_table
 
-#: A measure may lie this many times the distance from median to quartile away from the median.
-BAND_WIDTH = 12.0
-#: Bands are never narrower than this much of each measure.
-LEAST_WIDTH = {"chars_per_token": 0.5, "byte_share": 0.02, "token_entropy": 0.15}
+#: A document is rejected if a measure lies more than this many quartile distances from its language's median.
+BAND_WIDTH = 8.0
+#: Smaller distances from the median never count against a document.
+LEAST_WIDTH = {"chars_per_token": 0.1, "byte_share": 0.02, "token_entropy": 0.15}
+#: Shorter texts scatter more; from this many tokens on, they are held to the same band.
+STEADY_TOKENS = 2000
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 REPEAT_WINDOW = 8
@@ -145,22 +147,36 @@ def judge_documents(documents: DataFrame, folder: str | None = None) -> DataFram
 
     Adds to `measure_documents`: `base_failed` (fewer than 20 words, or over 30%
     of the words in repeated windows) and `kept`. A document that passes is kept
-    if each measure lies in its language's band: around the median of all
-    documents of that language, as wide as their quartiles suggest. Documents
-    without a language share one band.
+    if each measure lies in its language's band around the median of all its
+    documents. The band widens for short texts as the square root of their
+    length, and its width comes from the quartiles. Documents without a language
+    share one band.
     """
     measured = stored(measure_documents(documents, folder), "token-fertility")
-    quartiles = [F.percentile_approx(name, [0.25, 0.5, 0.75], 1000).alias(f"{name}_quartiles") for name in MEASURES]
-    bands = measured.groupBy(F.col("lang").alias("band_lang")).agg(*quartiles)
+    medians = measured.groupBy(F.col("lang").alias("band_lang")).agg(*(F.percentile_approx(name, 0.5, 1000).alias(f"{name}_median") for name in MEASURES))
+    same_lang = F.col("lang").eqNullSafe(F.col("band_lang"))
+    steadiness = F.sqrt(F.least(F.col("word_chars") / F.col("chars_per_token") / STEADY_TOKENS, F.lit(1.0)))
+    centred = measured.join(medians, same_lang).withColumns({f"{name}_shift": (F.col(name) - F.col(f"{name}_median")) * steadiness for name in MEASURES}).drop("band_lang")
+    quartiles = [F.percentile_approx(f"{name}_shift", [0.25, 0.75], 1000).alias(f"{name}_quartiles") for name in MEASURES]
+    bands = centred.groupBy(F.col("lang").alias("band_lang")).agg(*quartiles)
     inside = F.lit(True)
     for name, least in LEAST_WIDTH.items():
-        low, middle, high = (F.col(f"{name}_quartiles")[i] for i in range(3))
-        inside &= F.col(name).between(middle - F.greatest(BAND_WIDTH * (middle - low), F.lit(least)), middle + F.greatest(BAND_WIDTH * (high - middle), F.lit(least)))
+        shift, quartile = F.col(f"{name}_shift"), F.col(f"{name}_quartiles")
+        inside &= (F.abs(F.col(name) - F.col(f"{name}_median")) <= least) | shift.between(BAND_WIDTH * quartile[0], BAND_WIDTH * quartile[1])
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    judged = measured.join(F.broadcast(bands), F.col("lang").eqNullSafe(F.col("band_lang"))).withColumn("base_failed", failed)
+    judged = centred.join(bands, same_lang).withColumn("base_failed", failed)
     return judged.select("doc_id", *COUNTS, "base_failed", (~F.col("base_failed") & F.coalesce(inside, F.lit(False))).alias("kept"), *MEASURES)
 
 
+def keep_fluent(documents: DataFrame) -> DataFrame:
+    """The documents that `judge_documents` keeps, with all columns as they came.
+
+    Rows that share a doc_id go together; rows without one stay.
+    """
+    rejected = judge_documents(documents).where("not kept").select(F.col("doc_id").alias("rejected_id")).distinct()
+    return documents.join(rejected, documents["doc_id"] == rejected["rejected_id"], "left_anti")
+
+
 def document_fertility(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality counts, vocabulary measures and verdicts of all documents."""
     return judge_documents(read_table(spark, tables_dir, "documents"))
