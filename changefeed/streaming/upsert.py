@@ -1,12 +1,10 @@
-"""Keep gold current by folding each new batch into the window counts it touches.
-
-Gold is stored partitioned by the day of ``window_start_timestamp``.  A batch
-computes its own window counts, reads only the gold partitions those counts
-touch, adds them up, and overwrites exactly those partitions (dynamic
-partition overwrite); every other partition is left as it is.  The merged
-result is checkpointed before the write, which cuts the lineage back to the
-partitions being replaced.  Merged batch ids are recorded in a ledger beside
-the data, so a batch delivered again is skipped.  Usable as a
+"""Keep gold current by folding each new batch into the days it touches.
+
+Every batch's window counts are stored under its stream id and batch id, where a
+repeated delivery replaces the earlier copy. The days that the batch touches are
+then summed anew from all stored counts and replace the same days of gold. So
+batches may arrive in any order, again, or from a new stream whose ids start at
+0, and a crash at any point is mended by delivering the batch again. Usable as a
 ``foreachBatch`` function.
 """
 
@@ -20,42 +18,48 @@ from changefeed.sources.tables import overwrite_partitions, path_exists
 
 PARTITION = "window_day"
 GROUP = ["window_start_timestamp", "window_end_timestamp", "wiki", "is_bot", "type"]
-MERGED_THROUGH = "merged_through_batch"
+_GOLD_DDL = (
+    "window_start_timestamp TIMESTAMP, window_end_timestamp TIMESTAMP, wiki STRING, is_bot BOOLEAN, type STRING, "
+    "event_count BIGINT, window_day DATE"
+)
+_COUNTS_DDL = f"{_GOLD_DDL}, stream_id STRING, batch_id BIGINT"
+
+
+def _batch_counts(gold_path: str) -> str:
+    return f"{gold_path.rstrip('/')}/_batch_counts"
 
 
 def _ledger(gold_path: str) -> str:
     return f"{gold_path.rstrip('/')}/_merged_batches"
 
 
-def merged_batches(spark: SparkSession, gold_path: str) -> set[int]:
-    """Batch ids already folded into gold (a small table: one row per batch)."""
-    ledger = _ledger(gold_path)
-    if not path_exists(spark, ledger):
-        return set()
-    return {r.batch_id for r in spark.read.parquet(ledger).select("batch_id").distinct().collect()}
+def is_merged(spark: SparkSession, gold_path: str, batch_id: int, stream_id: str = "default") -> bool:
+    """Whether this batch of this stream is recorded as part of gold."""
+    if not path_exists(spark, _ledger(gold_path)):
+        return False
+    merged = spark.read.schema("stream_id STRING, batch_id BIGINT").parquet(_ledger(gold_path))
+    return not merged.where((F.col("stream_id") == stream_id) & (F.col("batch_id") == batch_id)).isEmpty()
 
 
-def merge_batch(spark: SparkSession, gold_path: str, events: DataFrame, batch_id: int,
-                size: str = "5 minutes", slide: str = "2 minutes") -> bool:
-    """Fold parsed ``events`` of one batch into gold; False when the id was merged before."""
-    if batch_id in merged_batches(spark, gold_path):
+def merge_batch(spark: SparkSession, gold_path: str, events: DataFrame, batch_id: int, size: str = "5 minutes",
+                slide: str = "2 minutes", stream_id: str = "default") -> bool:
+    """Fold parsed ``events`` of one batch into gold; False when this batch was merged before."""
+    if is_merged(spark, gold_path, batch_id, stream_id):
         return False
-    delta = gold_from_events(events, size, slide).withColumn(PARTITION, F.to_date("window_start_timestamp"))
-    if path_exists(spark, gold_path):
-        touched = delta.select(PARTITION).distinct()
-        current = spark.read.parquet(gold_path).join(touched, PARTITION, "left_semi")
-        holding = current.where(F.col(MERGED_THROUGH) >= batch_id).select(PARTITION).distinct()
-        delta = delta.join(holding, PARTITION, "left_anti")
-        current = current.join(holding, PARTITION, "left_anti")
-        combined = current.select(*GROUP, PARTITION, "event_count").unionByName(delta)
-        delta = combined.groupBy(*GROUP, PARTITION).agg(F.sum("event_count").alias("event_count"))
-    merged = delta.withColumn(MERGED_THROUGH, F.lit(batch_id).cast("long")).checkpoint(eager=True)
-    if not merged.isEmpty():
-        overwrite_partitions(merged, gold_path, [PARTITION])
-    spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(_ledger(gold_path))
+    counts = gold_from_events(events, size, slide).withColumns(
+        {PARTITION: F.to_date("window_start_timestamp"), "stream_id": F.lit(stream_id), "batch_id": F.lit(batch_id).cast("long")}
+    )
+    overwrite_partitions(counts, _batch_counts(gold_path), ["stream_id", "batch_id"])
+    stored = spark.read.schema(_COUNTS_DDL).parquet(_batch_counts(gold_path))
+    own = (F.col("stream_id") == stream_id) & (F.col("batch_id") == batch_id)
+    days = [row[PARTITION] for row in stored.where(own).select(PARTITION).distinct().collect()]
+    if days:
+        current = stored.where(F.col(PARTITION).isin(days)).groupBy(*GROUP, PARTITION).agg(F.sum("event_count").alias("event_count"))
+        overwrite_partitions(current, gold_path, [PARTITION])
+    spark.createDataFrame([(stream_id, batch_id)], "stream_id string, batch_id long").write.mode("append").parquet(_ledger(gold_path))
     return True
 
 
 def read_gold(spark: SparkSession, gold_path: str) -> DataFrame:
     """Gold rows in the gold column order."""
-    return spark.read.parquet(gold_path).select(*GOLD_COLUMNS)
+    return spark.read.schema(_GOLD_DDL).parquet(gold_path).select(*GOLD_COLUMNS)

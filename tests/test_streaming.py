@@ -145,3 +145,19 @@ def test_ingest_with_live_lookups(spark, scratch):
     got = {(r.timestamp, r.qid, r.label) for r in ingest.read_silver(spark, f"{scratch}/silver").collect()}
     # Ids are Q<t mod 7>: Q0 is "missing" (""), Q1 has no English text (""), Q2 is labelled.
     assert got == {(14, "Q0", ""), (15, "Q1", ""), (16, "Q2", "L2"), (21, "Q0", "")}
+
+
+def test_upsert_in_any_order_and_from_new_streams(spark, scratch):
+    """Batches out of order, an empty first one, and a second stream that starts at 0 all count once."""
+    from changefeed.operators.windows import gold_from_events
+    from changefeed.plans.common import parse_records
+
+    gold = f"{scratch}/gold"
+    empty, a, b, c = (parse_records(_records(spark, seconds), []) for seconds in ([], [100], [130, 86400], [160]))
+    assert upsert.merge_batch(spark, gold, empty, 0)
+    assert upsert.merge_batch(spark, gold, c, 2)
+    assert upsert.merge_batch(spark, gold, a, 1)
+    assert upsert.merge_batch(spark, gold, b, 0, stream_id="restarted")
+    assert not upsert.merge_batch(spark, gold, b, 0, stream_id="restarted")
+    want = gold_from_events(a.unionByName(b).unionByName(c)).select(*GOLD_COLUMNS)
+    assert sorted(upsert.read_gold(spark, gold).collect()) == sorted(want.collect())
