@@ -119,9 +119,29 @@ def decode_records(df: DataFrame, key_col: str = "key", value_col: str = "value"
     )
 
 
+#: Reader options that accept standard JSON only.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _is_single_value(text: Column) -> Column:
+    """True when ``text`` holds one JSON value, with nothing behind it."""
+    return F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+
+
 def is_json_object(text: Column) -> Column:
     """True when ``text`` is one well-formed JSON object, false otherwise (never NULL)."""
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
+    members = F.from_json(text, "map<string,string>", STRICT_JSON)
+    return F.coalesce(F.json_object_keys(text).isNotNull() & members.isNotNull() & _is_single_value(text), F.lit(False))
+
+
+def _text_or_null(value: Column, text: Column, name: str) -> Column:
+    """A text field's value, NULL where the JSON holds an object, an array or a boolean.
+
+    Only values that read like one are looked up again with their JSON type.
+    """
+    suspect = value.rlike(r"^(\{|\[|true$|false$)")
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), f"$['{name}']", "variant"))
+    return F.when(~suspect | (kind == "STRING"), value)
 
 
 def _with_corrupt(schema: T.StructType) -> T.StructType:
@@ -136,8 +156,8 @@ def parsed_event(text: Column, schema: T.StructType = EVENT_SCHEMA) -> Column:
     only a well-formed object keeps its partial (per-field) result.  To lift
     many fields, use ``parse_events``, which parses each record only once.
     """
-    parsed = F.from_json(text, _with_corrupt(schema), {"columnNameOfCorruptRecord": CORRUPT_COLUMN})
-    keep = parsed.getField(CORRUPT_COLUMN).isNull() | F.json_object_keys(text).isNotNull()
+    parsed = F.from_json(text, _with_corrupt(schema), STRICT_JSON | {"columnNameOfCorruptRecord": CORRUPT_COLUMN})
+    keep = (parsed.getField(CORRUPT_COLUMN).isNull() & _is_single_value(text)) | is_json_object(text)
     return F.when(keep, parsed.dropFields(CORRUPT_COLUMN))
 
 
@@ -149,6 +169,11 @@ def event_fields(struct_col: str = "event") -> list[Column]:
     ]
 
 
+def _event_value(field: T.StructField) -> Column:
+    value = F.col("_event").getField(field.name)
+    return _text_or_null(value, F.col("_text"), field.name) if isinstance(field.dataType, T.StringType) else value
+
+
 def parse_events(df: DataFrame, payload_col: str = "json_payload", keep: list[str] | None = None,
                  corrupt_col: str | None = None) -> DataFrame:
     """Parse a JSON text column into the event columns, never dropping a row.
@@ -162,19 +187,19 @@ def parse_events(df: DataFrame, payload_col: str = "json_payload", keep: list[st
     """
     keep = keep or []
     text = F.col(payload_col)
-    parsed = F.from_json(text, _with_corrupt(EVENT_SCHEMA), {"columnNameOfCorruptRecord": CORRUPT_COLUMN})
+    parsed = F.from_json(text, _with_corrupt(EVENT_SCHEMA), STRICT_JSON | {"columnNameOfCorruptRecord": CORRUPT_COLUMN})
     stage = df.select(*keep, parsed.alias("_event"), text.alias("_text"))
-    ok = F.col("_event").getField(CORRUPT_COLUMN).isNull() | F.json_object_keys(F.col("_text")).isNotNull()
-    gated = stage.select(*keep, "_event", ok.alias("_ok"))
+    clean = F.col("_event").getField(CORRUPT_COLUMN).isNull()
+    ok = (clean & _is_single_value(F.col("_text"))) | is_json_object(F.col("_text"))
+    gated = stage.select(*keep, "_event", "_text", ok.alias("_ok"))
     extra = []
     if corrupt_col:
-        bad = F.col("_event").isNull() | F.col("_event").getField(CORRUPT_COLUMN).isNotNull()
+        bad = ~F.coalesce("_ok", F.lit(False)) | F.col("_event").isNull() | F.col("_event").getField(CORRUPT_COLUMN).isNotNull()
         extra = [F.when(bad & F.col("_text").isNotNull(), F.col("_text")).alias(corrupt_col)]
-        gated = stage.select(*keep, "_event", "_text", ok.alias("_ok"))
     return gated.select(
         *keep,
         *[
-            F.when(F.col("_ok"), F.col("_event").getField(f.name)).alias(name)
+            F.when(F.col("_ok"), _event_value(f)).alias(name)
             for f, name in zip(EVENT_SCHEMA.fields, EVENT_COLUMNS)
         ],
         *extra,
@@ -193,8 +218,11 @@ def extract_entity_id(url: Column, pattern: str = ENTITY_ID_PATTERN) -> Column:
 
 
 def event_time(epoch_seconds: Column) -> Column:
-    """Event time from epoch seconds (independent of the session time zone)."""
-    return F.timestamp_seconds(epoch_seconds)
+    """Event time from epoch seconds (independent of the session time zone).
+
+    Seconds outside the years 1 to 9999 give NULL.
+    """
+    return F.when(epoch_seconds.between(-62135596800, 253402300799), F.timestamp_seconds(epoch_seconds))
 
 
 def bot_flag(bot: Column) -> Column:

@@ -136,9 +136,10 @@ def activity_spikes(spark: SparkSession, tables_dir: str | None, window_seconds:
                     threshold: float = 3.0, events: DataFrame | None = None) -> DataFrame:
     """Flag windows where a wiki's count is far above its preceding ``history`` windows.
 
-    Each window's count is sent to the ``history`` windows that follow it, and
-    baselines are sums per (wiki, window): no per-wiki ordering, so a hot wiki
-    is spread over many tasks.  The variance uses exact integer sums, so a flat
+    Each window's count is sent to itself and to the ``history`` windows that
+    follow it, and one aggregation per (wiki, window) gives count and baseline:
+    no per-wiki ordering, so a hot wiki is spread over many tasks. Events
+    without a wiki form a group of their own.  The variance uses exact integer sums, so a flat
     history gives a standard deviation of exactly zero.
     """
     counts = (
@@ -146,12 +147,13 @@ def activity_spikes(spark: SparkSession, tables_dir: str | None, window_seconds:
         .groupBy("wiki", F.floor(F.col("timestamp") / window_seconds).alias("k"))
         .agg(F.count(F.lit(1)).alias("events"))
     )
-    ahead = F.explode(F.sequence(F.col("k") + 1, F.col("k") + history))
-    spread = counts.select("wiki", ahead.alias("k"), "events")
-    history_sums = spread.groupBy("wiki", "k").agg(
-        F.sum("events").alias("s"), F.sum(F.col("events") * F.col("events")).alias("q")
+    sent = counts.select("wiki", "k", "events", F.explode(F.sequence(F.lit(0), F.lit(history))).alias("step")).where("step = 0 or k is not null")
+    own, past = F.col("step") == 0, F.when(F.col("step") > 0, F.col("events"))
+    joined = (
+        sent.groupBy("wiki", (F.col("k") + F.col("step")).alias("k"))
+        .agg(F.max(F.when(own, F.col("events"))).alias("events"), F.coalesce(F.sum(past), F.lit(0)).alias("s"), F.coalesce(F.sum(past * past), F.lit(0)).alias("q"))
+        .where("events is not null")
     )
-    joined = counts.join(history_sums, ["wiki", "k"], "left").fillna(0, ["s", "q"])
     n = float(history)
     mean = F.col("s") / F.lit(n)
     spread_num = F.lit(history) * F.col("q") - F.col("s") * F.col("s")

@@ -10,6 +10,7 @@ from changefeed.functions.events import (
     EVENT_COLUMNS,
     EVENT_SCHEMA,
     decode_records,
+    is_json_object,
     schema_from_example as derive_schema,
     schema_paths,
 )
@@ -82,7 +83,7 @@ def _with_doc(decoded: DataFrame) -> DataFrame:
 
 def _members(schema: T.StructType) -> F.Column:
     """All members of a record one nesting level deep, as one ``path -> value`` map."""
-    maps = ["coalesce(_top, map())"]
+    maps = ["coalesce(map_filter(_top, (k, v) -> NOT contains(k, '.')), map())"]
     for field in schema.fields:
         if isinstance(field.dataType, T.StructType):
             name = field.name
@@ -129,10 +130,12 @@ def validate_records(records: DataFrame) -> DataFrame:
     """
     checked = _with_doc(decode_records(records))
     any_bad = _any_mistyped(EVENT_SCHEMA, number_is_text=True)
+    is_object = is_json_object(F.col("json_payload"))
+    is_value = is_object | F.col("_doc").isNotNull() & (F.json_array_length(F.concat(F.lit("["), "json_payload", F.lit("]"))) == 1)
     reason = (
         F.when(F.col("value").isNull(), "null_value")
-        .when(F.col("_doc").isNull(), "not_json")
-        .when(F.col("_top").isNull(), "not_object")
+        .when(~F.coalesce(is_value, F.lit(False)), "not_json")
+        .when(~is_object, "not_object")
         .when(any_bad, "bad_field")
     )
     return checked.withColumn("reason", reason).withColumn("raw", F.col("json_payload")).drop("_doc", "_top")
