@@ -23,6 +23,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from changefeed.functions.events import is_json_object
+from changefeed.sources.tables import checkpoint_root
+
 ENTITIES_DDL = (
     "entities MAP<STRING, STRUCT<labels: MAP<STRING, STRUCT<value: STRING>>, "
     "descriptions: MAP<STRING, STRUCT<value: STRING>>>>"
@@ -59,7 +62,7 @@ def batch_lookup_requests(ids: DataFrame, size: int = 50, buckets: int | None =
 
 def has_entities_object(body):
     """True when ``body`` is one JSON object whose ``entities`` member is an object."""
-    doc = F.when(F.json_object_keys(body).isNotNull(), F.try_parse_json(body))
+    doc = F.when(is_json_object(body), F.try_parse_json(body))
     kind = F.schema_of_variant(F.try_variant_get(doc, "$.entities", "variant"))
     return F.coalesce(kind.startswith("OBJECT"), F.lit(False))
 
@@ -109,12 +112,12 @@ def fetch_responses(requests: DataFrame, transport: Transport, timeout: float =
                     concurrency: int | None = None) -> DataFrame:
     """Send one request per row of ``ids`` from the executors, without retries.
 
-    ``concurrency`` caps how many tasks call the service at once.  The result
+    ``concurrency`` is how many tasks call the service at once, by default as
+    many as the cluster runs in parallel.  The result
     should be stored (or checkpointed) before reuse: a recomputed task would
     call the service again.
     """
-    if concurrency:
-        requests = requests.repartition(concurrency)
+    requests = requests.repartition(concurrency or requests.sparkSession.sparkContext.defaultParallelism)
     return requests.select("ids").mapInPandas(_fetch_partition(transport, timeout), RESPONSE_DDL)
 
 
@@ -124,15 +127,15 @@ def lookup_entities(ids: DataFrame, transport: Transport, batch_size: int = 50,
 
     With ``materialize`` the raw responses are checkpointed to the shared
     checkpoint directory as soon as they arrive, so a lost executor or a
-    second action never calls the service again.
+    second action never calls the service again; the distinct ids are stored too.
     """
     distinct = ids.select("qid").where(F.col("qid").isNotNull() & (F.col("qid") != "")).distinct()
+    if materialize:
+        checkpoint_root(ids.sparkSession)
+        distinct = distinct.checkpoint(eager=True)
     requests = batch_lookup_requests(distinct, batch_size)
     responses = fetch_responses(requests, transport, timeout, concurrency)
     if materialize:
-        from changefeed.sources.tables import checkpoint_root
-
-        checkpoint_root(responses.sparkSession)
         responses = responses.checkpoint(eager=True)
     answers = parse_entity_responses(responses, language)
     resolved = answers.groupBy("qid").agg(F.first("label").alias("label"), F.first("desc").alias("desc"))

@@ -20,6 +20,7 @@ CASES = [
     (entities.entity_mentions_daily, entities.ENTITY_MENTIONS_DAILY_SQL, False),
     (lookups.parse_entity_responses, lookups.PARSE_ENTITY_RESPONSES_SQL, False),
     (lookups.resolve_entities_latest, lookups.RESOLVE_ENTITIES_LATEST_SQL, False),
+    (lookups.lookup_replay_transport, lookups.LOOKUP_REPLAY_TRANSPORT_SQL, False),
     (lookups.label_mismatches, lookups.LABEL_MISMATCHES_SQL, False),
     (lookups.lookup_health_by_hour, lookups.LOOKUP_HEALTH_BY_HOUR_SQL, False),
     (lookups.enrich_events_from_lookups, lookups.ENRICH_EVENTS_FROM_LOOKUPS_SQL, False),
