@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, BooleanType, StructField, StructType
 
-from changefeed.llm.tables import rows_with_text, stored
+from changefeed.llm.tables import rows_with_text, stored, text_of
 from changefeed.llm.words import blocks
 from changefeed.sources.tables import read_table
 
@@ -134,7 +134,7 @@ def _hashed(documents: DataFrame) -> DataFrame:
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for block in blocks(batch.column(1), fold_case=True):
+            for block in blocks(text_of(batch), fold_case=True):
                 data, bounds = memoryview(block.data), block.bounds.tolist()
                 found += [hashlib.sha256(data[a:b]).digest() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["row", "hash"])

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from changefeed.llm.tables import rows_with_text
+from changefeed.llm.tables import rows_with_text, text_of
 from changefeed.llm.training import fit_logistic, training_sample
 from changefeed.sources.tables import read_table
 
@@ -133,7 +133,7 @@ def _identified(rows: DataFrame, model: LanguageCodes) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
-                texts = [text or "" for text in part.column(1).to_pylist()]
+                texts = [text or "" for text in text_of(part).to_pylist()]
                 written = np.array([bool(model.languages) and any(map(str.isalpha, text)) for text in texts])
                 best, score, lead = np.zeros(len(texts), dtype=int), np.zeros(len(texts)), np.zeros(len(texts))
                 if written.any():

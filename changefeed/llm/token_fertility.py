@@ -30,7 +30,6 @@ STEADY_TOKENS = 2000
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 REPEAT_WINDOW = 8
-_BLOCK_BYTES = 1 << 22
 
 _SYMBOL = np.zeros(256, dtype=bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
@@ -58,7 +57,7 @@ def measure_documents(documents: DataFrame, folder: str | None = None) -> DataFr
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fertility = _Fertility(*files.value)
         for batch in batches:
-            for block in blocks(batch.column(2), size=_BLOCK_BYTES):
+            for block in blocks(batch.column(2)):
                 words = find_words(block)
                 sums = prefix_hashes(block.data)
                 hashes = span_hashes(sums, words.start, words.end)

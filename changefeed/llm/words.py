@@ -78,10 +78,10 @@ class Words:
     counts: np.ndarray
 
 
-def blocks(texts: pa.Array, fold_case: bool = False, size: int = BLOCK_BYTES) -> Iterator[Block]:
+def blocks(texts: pa.Array, fold_case: bool = False) -> Iterator[Block]:
     """Cut a string column into blocks of whole documents; null counts as empty.
 
-    With `fold_case`, A to Z become lower case. A block has about `size` bytes, or one longer document.
+    With `fold_case`, A to Z become lower case.
     """
     texts = texts.fill_null("")
     if not len(texts):
@@ -92,7 +92,7 @@ def blocks(texts: pa.Array, fold_case: bool = False, size: int = BLOCK_BYTES) ->
     data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
     first = 0
     while first < len(texts):
-        last = int(np.searchsorted(offsets, offsets[first] + size, side="right")) - 1
+        last = int(np.searchsorted(offsets, offsets[first] + BLOCK_BYTES, side="right")) - 1
         last = min(max(last, first + 1), len(texts))
         piece = data[offsets[first] : offsets[last]]
         yield Block(first, _FOLD[piece] if fold_case else piece, offsets[first : last + 1] - offsets[first])
