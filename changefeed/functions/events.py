@@ -46,23 +46,6 @@ EXAMPLE_EVENT = """
 }
 """
 
-# The schema that ``schema_of_json`` derives from EXAMPLE_EVENT (fields sorted
-# by name at every level).  Kept as text so executors and jobs that run
-# without a session can use it; ``schema_from_example`` re-derives it.
-EVENT_DDL = (
-    "`$schema` STRING, bot BOOLEAN, comment STRING, id BIGINT, "
-    "length STRUCT<new: BIGINT, old: BIGINT>, "
-    "log_action STRING, log_action_comment STRING, log_id BIGINT, "
-    "log_params STRUCT<action: STRING, actions: STRING, filter: STRING, log: BIGINT>, "
-    "log_type STRING, "
-    "meta STRUCT<domain: STRING, dt: STRING, id: STRING, offset: BIGINT, partition: BIGINT, "
-    "request_id: STRING, stream: STRING, topic: STRING, uri: STRING>, "
-    "minor BOOLEAN, namespace BIGINT, notify_url STRING, parsedcomment STRING, patrolled BOOLEAN, "
-    "revision STRUCT<new: BIGINT, old: BIGINT>, "
-    "server_name STRING, server_script_path STRING, server_url STRING, "
-    "timestamp BIGINT, title STRING, title_url STRING, type STRING, user STRING, wiki STRING"
-)
-
 def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in fields])
 
@@ -70,7 +53,9 @@ def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:
 _S, _L, _B = T.StringType(), T.LongType(), T.BooleanType()
 _OLD_NEW = _struct(("new", _L), ("old", _L))
 
-# EVENT_DDL as a schema object, usable before a session exists.
+# The schema that ``schema_of_json`` derives from EXAMPLE_EVENT (fields sorted
+# by name at every level), usable before a session exists;
+# ``schema_from_example`` re-derives it.
 EVENT_SCHEMA: T.StructType = _struct(
     ("$schema", _S), ("bot", _B), ("comment", _S), ("id", _L), ("length", _OLD_NEW),
     ("log_action", _S), ("log_action_comment", _S), ("log_id", _L),

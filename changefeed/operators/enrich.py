@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 from changefeed.functions.events import ENTITY_ID_PATTERN, extract_entity_id
 
-ENTITY_DDL = "qid STRING, label STRING, desc STRING"
-
 
 def with_entity_id(df: DataFrame, url_col: str = "title_url", pattern: str = ENTITY_ID_PATTERN) -> DataFrame:
     """Add ``qid``: the first id-pattern match in the URL ("" if none, NULL for NULL)."""

@@ -4,12 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from changefeed.functions.events import decode_records, event_time, parse_events
-from changefeed.sources.tables import read_table
+from changefeed.functions.events import EVENT_COLUMNS, EVENT_SCHEMA, decode_records, event_time, parse_events
+from changefeed.sources.tables import read_table, scan_table
 
 RECORD_COLUMNS = ["partition", "offset"]
 
+# Stored silver: the record key, the event's fields, its entity id and that entity's texts.
+SILVER_SCHEMA = StructType([
+    StructField("message_key", StringType()),
+    *(StructField(name, field.dataType) for name, field in zip(EVENT_COLUMNS, EVENT_SCHEMA.fields, strict=True)),
+    *(StructField(name, StringType()) for name in ("qid", "label", "desc")),
+])
+
 
 def utc_session(spark: SparkSession) -> None:
     """Pin the session time zone to UTC: days and hours in every report are UTC."""
@@ -52,9 +60,9 @@ def timed_events(spark: SparkSession, tables_dir: str, keep: list[str] | None =
 
 
 def silver_events(spark: SparkSession, silver_path: str) -> DataFrame:
-    """Stored silver as parsed events (same event columns as a topic parse)."""
+    """Stored silver, a folder or a table name, as parsed events (same event columns as a topic parse)."""
     utc_session(spark)
-    return spark.read.option("mergeSchema", "true").parquet(silver_path)
+    return scan_table(spark, silver_path, SILVER_SCHEMA)
 
 
 def _duck_field(path: str, kind, json_col: str = "j") -> str:

@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changefeed.operators.windows import GOLD_COLUMNS, gold_from_events
-from changefeed.plans.common import PARSED_EVENTS_SQL, parse_records, topic_records
+from changefeed.operators.windows import GOLD_COLUMNS, GOLD_DDL, gold_from_events
+from changefeed.plans.common import PARSED_EVENTS_SQL, parse_records, silver_events, topic_records
 from changefeed.plans.silver import build_silver, label_dimension
 from changefeed.sources.tables import scan_table, shared_dir, write_gold
 
@@ -79,12 +79,15 @@ def write_silver_batch(spark: SparkSession, tables_dir: str, silver_path: str) -
     return silver_path
 
 
-def gold_job(spark: SparkSession, silver_table: str, gold_path: str, mode: str = "overwrite",
+def gold_job(spark: SparkSession, silver_table: str, gold_table: str, mode: str = "overwrite",
              size: str = "5 minutes", slide: str = "2 minutes") -> DataFrame:
-    """Read silver as a batch, count windows and store gold (replaced unless ``mode="append"``)."""
-    gold = gold_from_events(scan_table(spark, silver_table), size, slide)
-    write_gold(gold, gold_path, mode)
-    return spark.read.parquet(gold_path)
+    """Read silver as a batch, count windows and store gold (replaced unless ``mode="append"``).
+
+    Both tables are catalog tables, or folders when given as paths.
+    """
+    gold = gold_from_events(silver_events(spark, silver_table), size, slide)
+    write_gold(gold, gold_table, mode)
+    return scan_table(spark, gold_table, GOLD_DDL)
 
 
 def silver_to_gold(spark: SparkSession, tables_dir: str) -> DataFrame:

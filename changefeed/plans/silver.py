@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from changefeed.functions.events import EVENT_COLUMNS
 from changefeed.operators.enrich import enrich_events, snapshot_entities, with_entity_id
-from changefeed.plans.common import parse_records, utc_session
+from changefeed.plans.common import SILVER_SCHEMA, parse_records, utc_session
 from changefeed.sources.tables import read_table
 
-SILVER_COLUMNS = ["message_key", *EVENT_COLUMNS, "qid", "label", "desc"]
+SILVER_COLUMNS = SILVER_SCHEMA.names
 
 
 def parsed_with_ids(records: DataFrame, keep: list[str] | None = None) -> DataFrame:

@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 
@@ -21,11 +22,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def scan_table(spark: SparkSession, table: str) -> DataFrame:
-    """Read a whole catalog table, or a Parquet folder when given a path."""
-    if "/" in table:
-        return spark.read.option("mergeSchema", "true").parquet(table)
-    return spark.read.table(table)
+def scan_table(spark: SparkSession, table: str, schema: StructType | str | None = None, fmt: str = "parquet") -> DataFrame:
+    """Read a whole catalog table by name, or a folder when given a path.
+
+    With ``schema`` a folder's files are not opened to infer one; columns that
+    older files lack read as NULL.
+    """
+    if "/" not in table:
+        return spark.read.table(table)
+    reader = spark.read.format(fmt)
+    return (reader.schema(schema) if schema else reader).load(table)
 
 
 def ensure_namespace(spark: SparkSession, name: str, select: bool = True) -> None:
@@ -79,18 +85,6 @@ def align_to(df: DataFrame, columns: list[str], types: dict[str, str]) -> DataFr
     )
 
 
-def append_by_name(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Append to a Parquet table folder, matching columns by name.
-
-    New columns are allowed: old files simply lack them and read back as NULL
-    when the folder is read with ``mergeSchema``.
-    """
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 def append_to_catalog_table(spark: SparkSession, df: DataFrame, table: str, path: str) -> None:
     """Append ``df`` to catalog table ``table`` (created at ``path`` if absent).
 
@@ -128,9 +122,16 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
     )
 
 
-def write_gold(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Store window counts; replaces the table unless ``mode="append"``."""
-    df.write.mode(mode).parquet(path)
+def write_gold(df: DataFrame, table: str, mode: str = "overwrite", fmt: str = "parquet") -> None:
+    """Store window counts as a catalog table, or in a folder when given a path.
+
+    Replaces what is there unless ``mode="append"``.
+    """
+    writer = df.write.mode(mode).format(fmt)
+    if "/" in table:
+        writer.save(table)
+    else:
+        writer.saveAsTable(table)
 
 
 def publish_records(df: DataFrame, fmt: str = "kafka", options: dict[str, str] | None = None, path: str | None = None) -> None:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from changefeed.operators.enrich import batch_profile, enrich_events, pad_metadata
+from changefeed.plans.common import silver_events
 from changefeed.plans.silver import SILVER_COLUMNS, parsed_with_ids
 from changefeed.sources.tables import ensure_namespace, overwrite_partitions, path_exists
 from changefeed.streaming import partition_settings, with_settings
@@ -128,7 +129,7 @@ def register_silver(spark: SparkSession, namespace: str, table: str, silver_path
 
 def read_silver(spark: SparkSession, silver_path: str) -> DataFrame:
     """Silver rows in their fixed column order (batch keys dropped)."""
-    return spark.read.parquet(silver_path).select(*SILVER_COLUMNS)
+    return silver_events(spark, silver_path).select(*SILVER_COLUMNS)
 
 
 def write_batches(silver: DataFrame, silver_path: str, stream_id: str) -> None:

@@ -13,15 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changefeed.operators.windows import GOLD_COLUMNS, gold_from_events
+from changefeed.operators.windows import GOLD_COLUMNS, GOLD_DDL, gold_from_events
 from changefeed.sources.tables import overwrite_partitions, path_exists
 
 PARTITION = "window_day"
 GROUP = ["window_start_timestamp", "window_end_timestamp", "wiki", "is_bot", "type"]
-_GOLD_DDL = (
-    "window_start_timestamp TIMESTAMP, window_end_timestamp TIMESTAMP, wiki STRING, is_bot BOOLEAN, type STRING, "
-    "event_count BIGINT, window_day DATE"
-)
+_GOLD_DDL = f"{GOLD_DDL}, {PARTITION} DATE"
 _COUNTS_DDL = f"{_GOLD_DDL}, stream_id STRING, batch_id BIGINT"
 
 
