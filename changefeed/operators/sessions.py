@@ -1,8 +1,9 @@
 """Gap-based sessions that stay balanced when one account holds most events.
 
-Phase one splits each account's events into hour buckets and cuts sessions
-inside every (account, bucket) with an ordered window, so a very busy account
-is spread over many tasks.  Phase two orders the partial sessions of each
+Events of one account and second are counted together before anything is
+sorted, so at most one row per second and wiki is left of a busy account.
+Phase one then splits these counts into hour buckets and cuts sessions inside
+every (account, bucket) with an ordered window.  Phase two orders the partial sessions of each
 account (one row per partial session, not per event) and joins neighbours
 whose gap is within the limit.  The result is exactly the sessions a single
 ordered pass over all events would give.
@@ -25,7 +26,8 @@ def sessionize(events: DataFrame, key: str = "user", time_col: str = "timestamp"
     """
     t = F.col(time_col)
     cols = [key, time_col] + ([distinct_col] if distinct_col else [])
-    base = events.select(*cols).withColumn("_bucket", F.floor(t / bucket_seconds))
+    seconds = events.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    base = seconds.withColumn("_bucket", F.floor(t / bucket_seconds))
     in_bucket = Window.partitionBy(key, "_bucket").orderBy(time_col)
     cut = F.when(t - F.lag(t).over(in_bucket) > gap_seconds, 1).otherwise(0)
     running = in_bucket.rowsBetween(Window.unboundedPreceding, 0)
@@ -36,7 +38,7 @@ def sessionize(events: DataFrame, key: str = "user", time_col: str = "timestamp"
         .agg(
             F.min(time_col).alias("_start"),
             F.max(time_col).alias("_end"),
-            F.count(F.lit(1)).alias("_events"),
+            F.sum("_n").alias("_events"),
             *([F.collect_set(distinct_col).alias("_values")] if distinct_col else []),
         )
     )

@@ -9,8 +9,8 @@ five are held out of training so the score can be judged on unseen accounts.
 
 The model is a random forest (200 trees, depth 6): on held-out accounts it
 ranked bots better than boosted trees or a logistic regression on the same
-features.  Training is distributed by Spark ML; features are one aggregate
-per account, so a very busy account costs no more than a quiet one.
+features.  Training is distributed by Spark ML; features are one row per
+account, stored before training, so that its steps do not parse the topic again.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changefeed.plans.common import timed_events
+from changefeed.sources.tables import checkpoint_root
 
 FEATURES = [
     "log_events", "wikis", "wiki_share_top", "share_edit", "share_new", "share_log", "share_categorize",
@@ -77,7 +78,8 @@ def account_features(events: DataFrame) -> DataFrame:
 def bot_account_classifier(spark: SparkSession, tables_dir: str, seed: int = 7) -> DataFrame:
     """Score every account with a flagged event: ``user, label, p_bot``."""
     accounts = account_features(timed_events(spark, tables_dir)).where(F.col("flagged") > 0)
-    accounts = accounts.withColumn("label_num", F.col("label").cast("double"))
+    checkpoint_root(spark)
+    accounts = accounts.withColumn("label_num", F.col("label").cast("double")).checkpoint(eager=True)
     training = accounts.where(~held_out(F.col("user")))
     model = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep"),

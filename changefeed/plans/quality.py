@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from changefeed.functions.events import parsed_event
 from changefeed.plans.common import PARSED_EVENTS_SQL, timed_events, topic_events, topic_records
+from changefeed.sources.tables import checkpoint_root
+
 
 def lag_seconds():
     """Broker time minus event time, in fractional seconds."""
@@ -52,6 +54,8 @@ def replay_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = with_id.groupBy("topic", "partition", "offset").agg(
         F.count(F.lit(1)).alias("n"), F.first("timestamp").alias("timestamp"), F.first("meta_id").alias("meta_id")
     ).withColumn("day", F.to_date("timestamp"))
+    checkpoint_root(spark)
+    parsed = parsed.checkpoint(eager=True)
     per_day = parsed.groupBy("day").agg(
         F.sum("n").alias("records"),
         F.sum(F.col("n") - 1).alias("repeated_rows"),
@@ -96,43 +100,33 @@ def ingest_lag_by_hour(spark: SparkSession, tables_dir: str, watermark_seconds:
     )
 
 
-def hourly_batches(events: DataFrame, delay_seconds: int = 600) -> DataFrame:
-    """Micro-batches by broker hour with the watermark in force for each.
-
-    The watermark of a batch is the largest event time of all earlier batches
-    minus the delay.  Only one row per batch takes part in the running max, so
-    the ordered window is over batches, not events.
-    """
-    per_batch = events.groupBy(F.date_trunc("hour", "broker_ts").alias("batch_start")).agg(
-        F.count(F.lit(1)).alias("records"), F.max("timestamp").alias("max_time")
-    )
-    earlier = Window.orderBy("batch_start").rowsBetween(Window.unboundedPreceding, -1)
-    return per_batch.withColumn("wm_seconds", F.max("max_time").over(earlier) - F.lit(delay_seconds))
-
-
 def stream_late_event_drops(spark: SparkSession, tables_dir: str, delay_seconds: int = 600,
                             slide_seconds: int = 120, size_seconds: int = 300) -> DataFrame:
     """Per hourly micro-batch: records, watermark in force, and events dropped from every window.
 
-    An event is dropped when even its last window (the one starting at the
-    latest slide boundary at or before it) ends at or before the watermark.
+    The watermark of a batch is the largest event time of all earlier batches
+    minus the delay. An event is dropped when even its last window (the one
+    starting at the latest slide boundary at or before it) ends at or before
+    the watermark. Events are first counted per batch and last window; the
+    rest works on those counts, and the ordered window has one row per batch.
     """
-    events = topic_events(spark, tables_dir, ["timestamp"])
-    batches = hourly_batches(events, delay_seconds)
     last_end = F.floor(F.col("timestamp") / slide_seconds) * slide_seconds + size_seconds
-    # One row per hour of broker time: bounded by the time span, not the data,
-    # so it is broadcast and the events are never shuffled by hour.
-    dropped = (
-        events.withColumn("batch_start", F.date_trunc("hour", "broker_ts"))
-        .join(F.broadcast(batches.select("batch_start", "wm_seconds")), "batch_start")
-        .where(F.col("timestamp").isNotNull() & F.col("wm_seconds").isNotNull() & (last_end <= F.col("wm_seconds")))
-        .groupBy("batch_start").agg(F.count(F.lit(1)).alias("dropped"))
+    slots = (
+        topic_events(spark, tables_dir, ["timestamp"])
+        .groupBy(F.date_trunc("hour", "broker_ts").alias("batch_start"), last_end.alias("last_end"))
+        .agg(F.count(F.lit(1)).alias("n"), F.max("timestamp").alias("max_time"))
     )
-    return batches.join(dropped, "batch_start", "left").select(
+    batches = slots.groupBy("batch_start").agg(
+        F.sum("n").alias("records"), F.max("max_time").alias("max_time"), F.collect_list(F.struct("last_end", "n")).alias("slots")
+    )
+    earlier = Window.orderBy("batch_start").rowsBetween(Window.unboundedPreceding, -1)
+    marked = batches.withColumn("wm_seconds", F.max("max_time").over(earlier) - F.lit(delay_seconds))
+    late = F.filter("slots", lambda slot: slot["last_end"] <= F.col("wm_seconds"))
+    return marked.select(
         "batch_start",
         "records",
         F.timestamp_seconds("wm_seconds").alias("watermark"),
-        F.coalesce("dropped", F.lit(0)).cast("long").alias("dropped"),
+        F.aggregate(late, F.lit(0).cast("long"), lambda total, slot: total + slot["n"]).alias("dropped"),
     )
 
 

@@ -15,13 +15,19 @@ from pyspark.sql.streaming import StreamingQuery
 from changefeed.plans.common import parse_records
 from changefeed.streaming import partition_settings, with_settings
 
+# Merges the sessions of each input partition before the shuffle, so a busy
+# account sends a few partial sessions to its state partition, not its events.
+LOCAL_SESSION_MERGE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+
 DEDUP_COLUMNS = ["meta_id", "id", "wiki", "type", "event_ts", "user"]
 
 
-def _run(spark, writer, available_now: bool, shuffle_partitions: int | None, path: str | None = None) -> StreamingQuery:
+def _run(spark, writer, available_now: bool, shuffle_partitions: int | None, path: str | None = None,
+         settings: dict[str, str] | None = None) -> StreamingQuery:
     """Start the stream; an available-now run is drained before returning, with its settings scoped to it."""
+    settings = partition_settings(shuffle_partitions) | (settings or {})
     if not available_now:
-        for key, value in partition_settings(shuffle_partitions).items():
+        for key, value in settings.items():
             spark.conf.set(key, value)
         trigger = writer.trigger(processingTime="1 minute")
         return trigger.start(path) if path else trigger.start()
@@ -32,7 +38,7 @@ def _run(spark, writer, available_now: bool, shuffle_partitions: int | None, pat
         query.awaitTermination()
         return query
 
-    return with_settings(spark, partition_settings(shuffle_partitions), drain)
+    return with_settings(spark, settings, drain)
 
 
 def dedup_events(records: DataFrame) -> DataFrame:
@@ -99,4 +105,4 @@ def run_user_sessions(records: DataFrame, sink_path: str, checkpoint: str, gap_s
     writer = user_sessions_stream(records, gap_seconds, delay).writeStream.outputMode("append").format(
         "parquet"
     ).option("checkpointLocation", checkpoint)
-    return _run(records.sparkSession, writer, available_now, shuffle_partitions, sink_path)
+    return _run(records.sparkSession, writer, available_now, shuffle_partitions, sink_path, {LOCAL_SESSION_MERGE: "true"})
