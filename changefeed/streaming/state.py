@@ -83,12 +83,12 @@ def run_wiki_totals(records: DataFrame, table_path: str, checkpoint: str, availa
 def user_sessions_stream(records: DataFrame, gap_seconds: int = 1800, delay: str = "10 minutes") -> DataFrame:
     """Sessions per account closed by more than ``gap_seconds`` of inactivity.
 
-    Event times are whole seconds, so the session window is one second wider
-    than the gap: events exactly ``gap_seconds`` apart share a session.
+    Spark joins session windows that touch, so events exactly ``gap_seconds``
+    apart share a session.
     """
     events = parse_records(records, []).where(F.col("user").isNotNull() & F.col("timestamp").isNotNull())
     timed = events.withColumn("event_timestamp", F.timestamp_seconds("timestamp")).withWatermark("event_timestamp", delay)
-    sessions = timed.groupBy("user", F.session_window("event_timestamp", f"{gap_seconds + 1} seconds")).agg(
+    sessions = timed.groupBy("user", F.session_window("event_timestamp", f"{gap_seconds} seconds")).agg(
         F.min("event_timestamp").alias("session_start"),
         F.max("event_timestamp").alias("session_end"),
         F.count(F.lit(1)).alias("events"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 import pytest
 
 from changefeed.plans import activity, gold
@@ -40,3 +42,12 @@ def test_topic_scan_reads_only_the_payload(spark, sf_mid):
     )
     assert "ReadSchema: struct<value:binary>" in plan
     assert "BroadcastExchange" not in plan
+
+
+def test_reports_read_gold_by_table_name(spark, sf_mid, silver_path):
+    table = f"gold_{uuid.uuid4().hex[:8]}"
+    try:
+        stored = gold.gold_job(spark, silver_path, table)
+        assert gold.report_top_wikis(spark, None, gold=stored).collect() == gold.report_top_wikis(spark, sf_mid).collect()
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")

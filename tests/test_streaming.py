@@ -161,3 +161,15 @@ def test_upsert_in_any_order_and_from_new_streams(spark, scratch):
     assert not upsert.merge_batch(spark, gold, b, 0, stream_id="restarted")
     want = gold_from_events(a.unionByName(b).unionByName(c)).select(*GOLD_COLUMNS)
     assert sorted(upsert.read_gold(spark, gold).collect()) == sorted(want.collect())
+
+
+def test_closed_sessions_of_a_stream(spark, scratch):
+    # Accounts, times and wikis are made up for the test; 1800 seconds apart is still one session.
+    changes = [("u", 1000, "a"), ("u", 2800, "b"), ("u", 2800, "b"), ("u", 4601, "a"), ("v", 1000, None), (None, 1500, "a"), ("w", 50000, "a")]
+    rows = [(None, json.dumps({"user": user, "timestamp": at, "wiki": wiki}).encode(), "t", 0, i, None, 0)
+            for i, (user, at, wiki) in enumerate(changes)]
+    spark.createDataFrame(rows, TOPIC_RECORD_DDL).repartition(3).write.parquet(f"{scratch}/src")
+    stream = spark.readStream.schema(TOPIC_RECORD_DDL).parquet(f"{scratch}/src")
+    state.run_user_sessions(stream, f"{scratch}/sink", f"{scratch}/ck")
+    closed = spark.read.parquet(f"{scratch}/sink").select("user", F.unix_seconds("session_start"), F.unix_seconds("session_end"), "events", "wikis")
+    assert sorted(map(tuple, closed.collect())) == [("u", 1000, 2800, 3, 2), ("u", 4601, 4601, 1, 1), ("v", 1000, 1000, 1, 0)]
