@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changefeed.functions.events import is_json_object, strip_escaped_newlines as strip_pairs
@@ -110,6 +110,38 @@ def sse_capture_stats(spark: SparkSession, tables_dir: str, duration: str = "10
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ["frames", "message_frames", "kept_frames", "bad_payloads"]],
     )
 
+def offset_gaps(covered: DataFrame, stretch: int = 100_000) -> DataFrame:
+    """Runs of missing offsets between the smallest and largest offset of each feed partition.
+
+    ``covered`` holds ``feed_topic``, ``feed_partition``, ``feed_offset`` and
+    ``arrived_at``.  Neighbours are found within stretches of offsets and then
+    between the ends of stretches, so a busy partition is spread over many tasks.
+    """
+    feed = ["feed_topic", "feed_partition"]
+    seen = covered.groupBy(*feed, "feed_offset").agg(F.min("arrived_at").alias("arrived_at"))
+    at = F.struct("feed_offset", "arrived_at")
+    seen = seen.select(*feed, F.floor(F.col("feed_offset") / stretch).alias("stretch"), at.alias("last"))
+    within = seen.withColumn("next", F.lead("last").over(Window.partitionBy(*feed, "stretch").orderBy("last")))
+    ends = seen.groupBy(*feed, "stretch").agg(F.min("last").alias("first"), F.max("last").alias("last"))
+    between = ends.withColumn("next", F.lead("first").over(Window.partitionBy(*feed).orderBy("stretch"))).drop("first")
+    missing = F.col("next.feed_offset") - F.col("last.feed_offset") - 1
+    return within.unionByName(between).where(missing > 0).select(
+        *feed,
+        (F.col("last.feed_offset") + 1).alias("first_missing"),
+        (F.col("next.feed_offset") - 1).alias("last_missing"),
+        missing.alias("missing"),
+        F.col("last.arrived_at").alias("lost_at"),
+        F.col("next.arrived_at").alias("resumed_at"),
+    )
+
+
+def relay_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of the feed that no relay capture holds, to be fetched again."""
+    utc_session(spark)
+    lines = read_table(spark, tables_dir, "relay_lines")
+    events = parse_events(bound_frames(keep_messages(frames_of(lines)), lines), "data", ["arrived_at"])
+    position = {"feed_topic": "meta.topic", "feed_partition": "meta.partition", "feed_offset": "meta.offset"}
+    return offset_gaps(events.select("arrived_at", *(F.col(path).alias(name) for name, path in position.items())).dropna())
 
 
 _FRAMES_CTE = r"""
@@ -167,6 +199,26 @@ SELECT s.capture_id, s.lines::BIGINT AS lines, s.start_at AS first_received, s.l
          AS bad_payloads
 FROM starts s"""
 
+RELAY_COVERAGE_GAPS_SQL = "WITH " + _FRAMES_CTE.replace("sse_lines", "relay_lines") + f""",
+docs AS (SELECT arrived_at, CASE WHEN {_IS_OBJECT.format('data')} THEN data::JSON END AS j FROM kept),
+positions AS (
+  SELECT json_extract_string(j, '$.meta.topic') AS feed_topic, arrived_at,
+         CASE WHEN json_type(j, '$.meta.partition') IN ('BIGINT', 'UBIGINT') THEN (j->>'$.meta.partition')::BIGINT END AS feed_partition,
+         CASE WHEN json_type(j, '$.meta.offset') IN ('BIGINT', 'UBIGINT') THEN (j->>'$.meta.offset')::BIGINT END AS feed_offset
+  FROM docs
+),
+covered AS (
+  SELECT feed_topic, feed_partition, feed_offset, min(arrived_at) AS arrived_at FROM positions
+  WHERE feed_topic IS NOT NULL AND feed_partition IS NOT NULL AND feed_offset IS NOT NULL GROUP BY ALL
+),
+neighbours AS (
+  SELECT *, lead(feed_offset) OVER o AS next_offset, lead(arrived_at) OVER o AS resumed_at
+  FROM covered WINDOW o AS (PARTITION BY feed_topic, feed_partition ORDER BY feed_offset)
+)
+SELECT feed_topic, feed_partition, feed_offset + 1 AS first_missing, next_offset - 1 AS last_missing,
+       next_offset - feed_offset - 1 AS missing, arrived_at AS lost_at, resumed_at
+FROM neighbours WHERE next_offset > feed_offset + 1"""
+
 
 def _capture_top_wikis_sql() -> str:
     from pyspark.sql import types as T

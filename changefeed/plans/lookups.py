@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changefeed.operators.enrich import distinct_entity_ids, enrich_events, with_entity_id
@@ -56,6 +56,48 @@ def latest_resolution(responses: DataFrame, language: str = "en") -> DataFrame:
     )
 
 
+def _merge_runs(runs: DataFrame, groups: list[str]) -> DataFrame:
+    """Join neighbouring runs with equal texts within each group, in order of their first answer."""
+    order = Window.partitionBy(*groups).orderBy("first")
+    text = F.struct("label", "desc")
+    starts = ~F.lag(text).over(order).eqNullSafe(text)
+    return (
+        runs.withColumn("_starts", starts.cast("int"))
+        .withColumn("_run", F.sum("_starts").over(order))
+        .groupBy(*groups, "_run", "label", "desc")
+        .agg(F.min("first").alias("first"), F.sum("answers").alias("answers"))
+        .drop("_run")
+    )
+
+
+def label_versions(answers: DataFrame) -> DataFrame:
+    """Dated versions of each entity's label and description from parsed answers.
+
+    A version is a longest run of consecutive answers with the same texts, so a
+    text that returns later starts a new one.  Runs are cut within each hour
+    first: an entity that is looked up all the time reaches its own task with
+    one row per run and hour, not with every answer.
+    """
+    runs = answers.select("qid", "label", "desc", F.struct("requested_at", "request_id").alias("first"), F.lit(1).alias("answers"))
+    hourly = _merge_runs(runs.withColumn("hour", F.date_trunc("hour", "first.requested_at")), ["qid", "hour"])
+    order = Window.partitionBy("qid").orderBy("first")
+    return _merge_runs(hourly, ["qid"]).select(
+        "qid",
+        F.row_number().over(order).alias("version"),
+        "label",
+        "desc",
+        F.col("first.requested_at").alias("valid_from"),
+        F.lead("first.requested_at").over(order).alias("valid_to"),
+        "answers",
+    )
+
+
+def entity_label_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each entity's English label and description changed over all recorded lookups."""
+    utc_session(spark)
+    return label_versions(parse_bodies(read_table(spark, tables_dir, "lookup_log"), "en", ["request_id", "requested_at"]))
+
+
 def resolve_entities_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each requested id resolved from its most recent usable recorded response."""
     return latest_resolution(lookup_responses(spark, tables_dir)).drop("requested_at")
@@ -178,6 +220,18 @@ SELECT qid, label, "desc" FROM mentioned LEFT JOIN resolved USING (qid)"""
 PARSE_ENTITY_RESPONSES_SQL = "WITH " + _PARSED_RESPONSES + """
 SELECT request_id, requested_at, qid, label, "desc" FROM answers"""
 
+ENTITY_LABEL_HISTORY_SQL = "WITH " + _PARSED_RESPONSES.replace("lookup_responses", "lookup_log") + """,
+marked AS (
+  SELECT *, lag(label) OVER o IS DISTINCT FROM label OR lag("desc") OVER o IS DISTINCT FROM "desc" AS starts
+  FROM answers WINDOW o AS (PARTITION BY qid ORDER BY requested_at, request_id)
+),
+numbered AS (
+  SELECT *, sum(starts::INT) OVER (PARTITION BY qid ORDER BY requested_at, request_id) AS version FROM marked
+)
+SELECT qid, version::INT AS version, any_value(label) AS label, any_value("desc") AS "desc", min(requested_at) AS valid_from,
+       lead(min(requested_at)) OVER (PARTITION BY qid ORDER BY version) AS valid_to, count(*)::BIGINT AS answers
+FROM numbered GROUP BY qid, version"""
+
 RESOLVE_ENTITIES_LATEST_SQL = "WITH " + _PARSED_RESPONSES + """
 SELECT qid, label, "desc", request_id FROM resolved"""
 

@@ -9,7 +9,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ["topic_records", "sse_lines", "lookup_responses", "entity_labels"]
+TABLES = ["topic_records", "sse_lines", "lookup_responses", "entity_labels", "relay_lines", "lookup_log"]
 
 
 def duck(tables_dir: str):

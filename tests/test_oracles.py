@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from changefeed.plans import activity, capture, entities, gold, lookups, parsing, quality, silver
+from changefeed.plans import activity, capture, daily_reports, entities, gold, lookups, parsing, quality, silver
 from oracle import assert_same
 
 CASES = [
@@ -24,6 +24,9 @@ CASES = [
     (lookups.label_mismatches, lookups.LABEL_MISMATCHES_SQL, False),
     (lookups.lookup_health_by_hour, lookups.LOOKUP_HEALTH_BY_HOUR_SQL, False),
     (lookups.enrich_events_from_lookups, lookups.ENRICH_EVENTS_FROM_LOOKUPS_SQL, False),
+    (lookups.entity_label_history, lookups.ENTITY_LABEL_HISTORY_SQL, False),
+    (daily_reports.silver_partitioned_reports, daily_reports.SILVER_PARTITIONED_REPORTS_SQL, False),
+    (capture.relay_coverage_gaps, capture.RELAY_COVERAGE_GAPS_SQL, False),
     (capture.read_sse_frames, capture.READ_SSE_FRAMES_SQL, False),
     (capture.keep_message_frames, capture.KEEP_MESSAGE_FRAMES_SQL, False),
     (capture.bound_capture, capture.BOUND_CAPTURE_SQL, False),
