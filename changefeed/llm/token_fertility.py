@@ -149,15 +149,18 @@ def judge_documents(documents: DataFrame, folder: str | None = None) -> DataFram
     if each measure lies in its language's band around the median of all its
     documents. The band widens for short texts as the square root of their
     length, and its width comes from the quartiles. Documents without a language
-    share one band.
+    share one band. Medians and bands are stored before they are joined: Spark
+    then knows their size and need not sort documents by language.
     """
     measured = stored(measure_documents(documents, folder), "token-fertility")
     medians = measured.groupBy(F.col("lang").alias("band_lang")).agg(*(F.percentile_approx(name, 0.5, 1000).alias(f"{name}_median") for name in MEASURES))
+    medians = stored(medians, "language-medians")
     same_lang = F.col("lang").eqNullSafe(F.col("band_lang"))
     steadiness = F.sqrt(F.least(F.col("word_chars") / F.col("chars_per_token") / STEADY_TOKENS, F.lit(1.0)))
     centred = measured.join(medians, same_lang).withColumns({f"{name}_shift": (F.col(name) - F.col(f"{name}_median")) * steadiness for name in MEASURES}).drop("band_lang")
     quartiles = [F.percentile_approx(f"{name}_shift", [0.25, 0.75], 1000).alias(f"{name}_quartiles") for name in MEASURES]
     bands = centred.groupBy(F.col("lang").alias("band_lang")).agg(*quartiles)
+    bands = stored(bands, "language-bands")
     inside = F.lit(True)
     for name, least in LEAST_WIDTH.items():
         shift, quartile = F.col(f"{name}_shift"), F.col(f"{name}_quartiles")
