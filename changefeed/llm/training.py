@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changefeed.operators.ranking import top_k_per_group
+
 
 def training_sample(documents: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
     """Whole texts of at most `per_label` documents of each label, with their `share`.
@@ -16,8 +18,8 @@ def training_sample(documents: DataFrame, labels: DataFrame, per_label: int) ->
     sampled ids, of a bounded number, are broadcast.
     """
     labels = labels.where("doc_id is not null and label is not null")
-    order = Window.partitionBy("label").orderBy("mixed", "doc_id")
-    chosen = labels.select("doc_id", "label", F.xxhash64("doc_id").alias("mixed")).withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_label)
+    mixed = labels.select("doc_id", "label", F.xxhash64("doc_id").alias("mixed"))
+    chosen = top_k_per_group(mixed, ["label"], [F.col("mixed"), F.col("doc_id")], per_label, spread_by="doc_id", spreads=32)
     sizes = labels.groupBy("label").agg(F.count("*").alias("n"))
     chosen = chosen.join(sizes, "label").select("doc_id", "label", "mixed", (F.col("n") / F.least("n", F.lit(per_label))).alias("share"))
     texts = documents.select("doc_id", F.col("text").cast("string").alias("text")).where("text is not null")
