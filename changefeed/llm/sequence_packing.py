@@ -9,11 +9,17 @@ The search is bin completion: around the longest piece left it lists fillings
 that no other filling dominates, tries the one with the least waste first, and
 gives up a branch once the tokens left cannot beat the best solution known. A
 best-fit packing is the first such solution.
+
+If sequences still have more room than they need, a linear program finds the best
+mix of fillings for the whole corpus, with fractions of sequences allowed. Its
+whole sequences are taken and the few pieces left over are searched again, so
+what rounding costs does not grow with the corpus.
 """
 
 from __future__ import annotations
 
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -31,7 +37,10 @@ from changefeed.sources.tables import read_table
 CAPACITY = 2048
 #: Fillings that the search may look at before it returns the best packing found.
 MAX_STEPS = 20_000
-_CHOICES = 3
+#: Exchanges of one filling for another after which the linear program's mix is taken as it is.
+MAX_EXCHANGES = 3000
+_EXCHANGES_PER_PRICING = 100
+_SMALL = 1e-7
 
 
 @dataclass
@@ -121,29 +130,56 @@ def pack_lengths(counts: dict[int, int], capacity: int, max_steps: int = MAX_STE
     left = np.zeros(capacity + 1, dtype=np.int64)
     for length, n in counts.items():
         left[length] = n
+    best = _search(left, capacity, max_steps)
+    if _sequences(best) > -(-int((left * np.arange(capacity + 1)).sum()) // capacity):
+        mixed = _best_mix(left, capacity)
+        for filling in mixed:
+            np.subtract.at(left, list(filling.lengths), filling.times)
+        mixed += _search(left, capacity, max_steps)
+        best = min(best, mixed, key=_sequences)
+    return best
+
+
+def _sequences(packing: list[Filling]) -> int:
+    return sum(filling.times for filling in packing)
+
+
+def _search(left: np.ndarray, capacity: int, max_steps: int) -> list[Filling]:
+    """Bin completion of the pieces left, given as a count at each length."""
     tokens = int((left * np.arange(capacity + 1)).sum())
     best = _best_fit(left.copy(), capacity)
-    fewest = sum(filling.times for filling in best)
-    stack, steps = [(left, tokens, 0, None)], 0
+    fewest = _sequences(best)
+    stack, steps = [(left, tokens, 0, None, _uses(left, capacity))], 0
     while stack and fewest > -(-tokens // capacity) and steps < max_steps:
-        left, rest, used, path = stack.pop()
-        if used - (-rest // capacity) >= fewest:
-            continue
-        if not rest:
-            fewest, best = used, []
-            while path:
-                filling, path = path
-                best.append(filling)
+        left, rest, used, path, uses = stack[-1]
+        filling = next(uses, None)
+        if filling is None or used + 1 - (-(rest - sum(filling.lengths)) // capacity) >= fewest:
+            stack.pop()
             continue
         steps += 1
-        for lengths in reversed(fillings(left, capacity)[:_CHOICES]):
-            times = _times(left, lengths)
+        rest, used = rest - filling.times * sum(filling.lengths), used + filling.times
+        if used - (-rest // capacity) >= fewest:
+            continue
+        path = (filling, path)
+        if rest:
             after = left.copy()
-            np.subtract.at(after, list(lengths), times)
-            stack.append((after, rest - times * sum(lengths), used + times, (Filling(lengths, times), path)))
+            np.subtract.at(after, list(filling.lengths), filling.times)
+            stack.append((after, rest, used, path, _uses(after, capacity)))
+            continue
+        fewest, best = used, []
+        while path:
+            filling, path = path
+            best.append(filling)
     return best
 
 
+def _uses(left: np.ndarray, capacity: int) -> Iterator[Filling]:
+    """Each filling as often as the pieces allow, and once, so that others can follow it."""
+    for lengths in fillings(left, capacity):
+        for times in sorted({_times(left, lengths), 1}, reverse=True):
+            yield Filling(lengths, times)
+
+
 def _times(left: np.ndarray, lengths: tuple[int, ...]) -> int:
     """How many sequences can have this content."""
     return int(min(left[x] // lengths.count(x) for x in set(lengths)))
@@ -166,41 +202,143 @@ def _best_fit(left: np.ndarray, capacity: int) -> list[Filling]:
     return found
 
 
-def fillings(left: np.ndarray, capacity: int) -> list[tuple[int, ...]]:
+def fillings(left: np.ndarray, capacity: int) -> Iterator[tuple[int, ...]]:
     """Undominated contents of a sequence with the longest piece left, least waste first.
 
-    A filling is dominated if another one has longer pieces in place of some of
-    its own. So a single piece that fills the room beats all others, and beside
-    each second piece only the longest third one counts; what then remains is
-    filled best-fit.
+    A filling is dominated if a single piece that is left fits in place of one or
+    more of its own and is at least as long as they are together. Of fillings with
+    equal waste, the one whose shortest piece is longest comes first: short pieces
+    are the easiest to place later. Sets of lengths and of sums are kept as the
+    bits of an integer.
     """
     longest = int(np.flatnonzero(left)[-1])
-    left = left.copy()
-    left[longest] -= 1
     room = capacity - longest
-    if not room or not left[1 : room + 1].any():
-        return [(longest,)]
-    if left[room]:
-        return [(longest, room)]
-    lengths = np.flatnonzero(left[: room + 1])
-    upto = np.maximum.accumulate(np.where(left[: room + 1] > 0, np.arange(room + 1), 0))
-    third = upto[room - lengths]
-    third = np.where((third == lengths) & (left[lengths] < 2), upto[np.maximum(third - 1, 0)], third)
-    ordered = third <= lengths
-    lengths, third = lengths[ordered], third[ordered]
-    found = []
-    for at in np.lexsort((-lengths, room - lengths - third))[: 4 * _CHOICES]:
-        filling, rest = [longest, int(lengths[at])], room - int(lengths[at])
-        while rest and upto[rest]:
-            nxt = int(upto[rest])
-            while nxt and left[nxt] <= filling[1:].count(nxt):
-                nxt = int(upto[nxt - 1])
-            if not nxt:
+    free = {length: int(left[length]) - (length == longest) for length in np.flatnonzero(left[: room + 1]).tolist()}
+    lengths = [length for length, n in free.items() if n]
+    if free.get(room):
+        lengths = [room]
+    sums = [1]
+    for length in reversed(lengths):
+        reached, copies, step = sums[-1], min(free[length], room // length), 1
+        while copies:
+            step = min(step, copies)
+            reached |= reached << step * length & (2 << room) - 1
+            copies, step = copies - step, 2 * step
+        sums.append(reached)
+    sums.reverse()
+    plenty = sum(1 << length for length in lengths if free[length] > room // length)
+
+    def fill(first: int, total: int, waste: int, chosen: tuple[int, ...], single: int, joint: int) -> Iterator[tuple[int, ...]]:
+        """Complete `chosen` with pieces from lengths[first:] that have `total` tokens."""
+        if not total:
+            spare = sum(1 << length for length in lengths if free[length] > chosen.count(length))
+            if not _replaceable(single, joint, waste) & spare:
+                yield chosen[::-1]
+            return
+        for at in range(bisect_right(lengths, total) - 1, first - 1, -1):
+            length, more, one, several = lengths[at], chosen, single, joint
+            for copies in range(1, min(free[length], total // length) + 1):
+                more, one, several = (*more, length), one | 1 << length, several | (several | one) << length
+                if sums[at + 1] >> total - copies * length & 1 and not _replaceable(one, several, waste) & plenty:
+                    yield from fill(at + 1, total - copies * length, waste, more, one, several)
+
+    for total in range(room, -1, -1):
+        if sums[0] >> total & 1:
+            for rest in fill(0, total, room - total, (), 0, 0):
+                yield (longest, *rest)
+
+
+def _replaceable(single: int, joint: int, waste: int) -> int:
+    """Lengths that can replace a piece (`single`) or several (`joint` sums) if `waste` tokens are free."""
+    found, longer, width = joint, (single | joint) << 1, 1
+    while width < waste:
+        step = min(width, waste - width)
+        longer, width = longer | longer << step, width + step
+    return found | longer if waste else found
+
+
+def _best_mix(left: np.ndarray, capacity: int) -> list[Filling]:
+    """The whole sequences of the best fractional mix of fillings.
+
+    The simplex method keeps one filling per length. Each length has a price, its
+    share of a sequence in the present mix; a filling whose prices add up to more
+    than 1 saves sequences and replaces another. The search ends when there is none
+    or when the mix needs no more sequences than any packing must have.
+    """
+    lengths = np.flatnonzero(left)
+    mix, times = _first_mix(left[lengths].astype(float), lengths, capacity)
+    inverse = np.linalg.inv(mix)
+    prices, exchanges, fewest = inverse.sum(axis=0), 0, left[lengths] @ lengths / capacity
+    while exchanges < MAX_EXCHANGES:
+        worth, last = _most_worth(prices, lengths, capacity)
+        fewest = max(fewest, left[lengths] @ prices / max(1, worth[capacity]))
+        if worth[capacity] <= 1 + _SMALL or np.ceil(fewest - _SMALL) >= times.sum() - _SMALL:
+            break
+        around = prices + worth[capacity - lengths]
+        before = exchanges
+        for first in np.argsort(-around)[: np.count_nonzero(around > 1 + _SMALL)]:
+            filling, room = np.zeros(len(lengths)), capacity - lengths[first]
+            filling[first] = 1
+            while last[room] >= 0:
+                filling[last[room]] += 1
+                room -= lengths[last[room]]
+            if prices @ filling <= 1 + _SMALL:
+                continue
+            change = inverse @ filling
+            falling = np.flatnonzero(change > _SMALL)
+            out = falling[(times[falling] / change[falling]).argmin()]
+            share = times[out] / change[out]
+            times = np.maximum(times - share * change, 0)
+            times[out], mix[:, out] = share, filling
+            row = inverse[out] / change[out]
+            prices = prices + (1 - prices @ filling) * row
+            inverse -= np.outer(change, row)
+            inverse[out] = row
+            exchanges += 1
+            if exchanges == before + _EXCHANGES_PER_PRICING:
                 break
-            filling.append(nxt)
-            rest -= nxt
-        found.append((rest, len(filling), tuple(filling)))
-    return [filling for _, _, filling in sorted(set(found))]
+        if exchanges == before:
+            break
+    whole = np.floor(times + _SMALL).astype(int)
+    return _within(left, [Filling(tuple(np.repeat(lengths, mix[:, at].astype(int))[::-1].tolist()), int(whole[at])) for at in np.flatnonzero(whole)])
+
+
+def _first_mix(left: np.ndarray, lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """A filling around each longest piece left, as a column of copies per length, used until one length runs out."""
+    mix, times = np.zeros((len(lengths), len(lengths))), np.zeros(len(lengths))
+    plenty = np.zeros(capacity + 1, dtype=np.int64)
+    plenty[lengths] = capacity + 1
+    for at in range(len(lengths)):
+        np.add.at(mix[:, at], np.searchsorted(lengths, next(fillings(plenty, capacity))), 1)
+        used = np.flatnonzero(mix[:, at])
+        out = used[(left[used] / mix[used, at]).argmin()]
+        times[at] = left[out] / mix[out, at]
+        left = np.maximum(left - times[at] * mix[:, at], 0)
+        plenty[lengths[out]] = 0
+    return mix, times
+
+
+def _most_worth(prices: np.ndarray, lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each room: the highest sum of prices that fits, and the position of a length that is part of it (or -1)."""
+    worth, last = np.zeros(capacity + 1), np.full(capacity + 1, -1)
+    for room in range(int(lengths[0]), capacity + 1):
+        fitting = np.searchsorted(lengths, room, side="right")
+        sums = worth[room - lengths[:fitting]] + prices[:fitting]
+        best = int(sums.argmax())
+        if sums[best] > 0:
+            worth[room], last[room] = sums[best], best
+    return worth, last
+
+
+def _within(left: np.ndarray, packing: list[Filling]) -> list[Filling]:
+    """The packing, with fillings used less often where rounding asks for more pieces than there are."""
+    left, found = left.copy(), []
+    for filling in packing:
+        times = min(filling.times, _times(left, filling.lengths))
+        if times:
+            np.subtract.at(left, list(filling.lengths), times)
+            found.append(Filling(filling.lengths, times))
+    return found
 
 
 def pack_documents(documents: DataFrame) -> DataFrame:

@@ -70,6 +70,18 @@ def test_search_beats_best_fit():
     assert Counter(x for filling in fillings for x in filling.lengths * filling.times) == counts
 
 
+def test_packing_needs_the_fewest_sequences():
+    """The fewest follow from the tokens, and for the 40 lengths from the prices of the linear program."""
+    mixed = {250 + n * 137 % 550: 1000 + n * 919 % 4000 for n in range(40)}
+    for counts, fewest in (({600: 18000, 548: 9000, 300: 9000}, 9000), (mixed, 34640), ({length: 100 for length in range(200, 701)}, 11009)):
+        packing, placed = pack_lengths(counts, 2048), Counter()
+        for filling in packing:
+            assert sum(filling.lengths) <= 2048
+            placed.update({length: filling.times * filling.lengths.count(length) for length in set(filling.lengths)})
+        assert placed == counts
+        assert sum(filling.times for filling in packing) == fewest
+
+
 def _counts(text):
     words, lines = re.findall(r"[^\x20\x09-\x0D]+", text), [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
     windows = [tuple(words[i : i + 8]) for i in range(len(words) - 7)]
