@@ -8,6 +8,7 @@ Simple counts of words, symbols and repetitions are measured alongside.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from itertools import chain
 
@@ -40,7 +41,7 @@ MEASURES = list(LEAST_WIDTH)
 def measure_documents(documents: DataFrame, folder: str | None = None) -> DataFrame:
     """Counts and vocabulary measures of every whole text.
 
-    Returns `doc_id`, `lang`, the counts `n_words`, `word_chars` (code points in
+    Returns `doc_id`, `lang`, `text_hash` (equal for equal texts), the counts `n_words`, `word_chars` (code points in
     words), `n_symbols`, `n_dup_lines` (lines with a word that repeat an earlier
     line) and `n_repeat_words` (words in 8-word windows that occur twice or
     more), and the measures: `chars_per_token` of the byte-level vocabulary,
@@ -52,7 +53,7 @@ def measure_documents(documents: DataFrame, folder: str | None = None) -> DataFr
     context = documents.sparkSession.sparkContext
     files = context.broadcast([vocabulary_file(name, folder) for name in (BYTE_VOCABULARY, PIECE_VOCABULARY)])
     lang = F.col("lang").cast("string") if "lang" in documents.columns else F.lit(None).cast("string").alias("lang")
-    schema = ", ".join(["doc_id long, lang string", *(f"{name} long" for name in COUNTS), *(f"{name} double" for name in MEASURES)])
+    schema = ", ".join(["doc_id long, lang string, text_hash binary", *(f"{name} long" for name in COUNTS), *(f"{name} double" for name in MEASURES)])
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fertility = _Fertility(*files.value)
@@ -62,10 +63,12 @@ def measure_documents(documents: DataFrame, folder: str | None = None) -> DataFr
                 sums = prefix_hashes(block.data)
                 hashes = span_hashes(sums, words.start, words.end)
                 counts = [words.counts, *_characters(block, words), _repeated_lines(block, sums), _repeated_words(hashes, words)]
+                data, bounds = memoryview(block.data), block.bounds.tolist()
                 ids = [batch.column(i).slice(block.first, len(block)) for i in (0, 1)]
+                ids.append(pa.array([hashlib.sha256(data[a:b]).digest() for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary()))
                 empty = words.counts == 0
                 measures = [pa.array(x, mask=empty) for x in fertility.measure(block, words, hashes, counts[1])]
-                yield pa.RecordBatch.from_arrays([*ids, *(pa.array(x.astype(np.int64)) for x in counts), *measures], ["doc_id", "lang", *COUNTS, *MEASURES])
+                yield pa.RecordBatch.from_arrays([*ids, *(pa.array(x.astype(np.int64)) for x in counts), *measures], ["doc_id", "lang", "text_hash", *COUNTS, *MEASURES])
 
     return documents.select(F.col("doc_id").cast("long"), lang, F.col("text").cast("string")).mapInArrow(measure, schema)
 
@@ -147,19 +150,23 @@ def judge_documents(documents: DataFrame, folder: str | None = None) -> DataFram
     Adds to `measure_documents`: `base_failed` (fewer than 20 words, or over 30%
     of the words in repeated windows) and `kept`. A document that passes is kept
     if each measure lies in its language's band around the median of all its
-    documents. The band widens for short texts as the square root of their
-    length, and its width comes from the quartiles. Documents without a language
-    share one band. Medians and bands are stored before they are joined: Spark
+    texts. The band widens for short texts as the square root of their length, and
+    its width comes from the quartiles. Equal texts count once in medians and
+    quartiles, so a text with many copies does not set the band for the others.
+    Documents without a language share one band. Medians and bands are stored before they are joined: Spark
     then knows their size and need not sort documents by language.
     """
     measured = stored(measure_documents(documents, folder), "token-fertility")
-    medians = measured.groupBy(F.col("lang").alias("band_lang")).agg(*(F.percentile_approx(name, 0.5, 1000).alias(f"{name}_median") for name in MEASURES))
+    texts = measured.select("lang", "text_hash", "word_chars", *MEASURES).dropDuplicates(["lang", "text_hash"]).drop("text_hash")
+    texts = stored(texts, "distinct-texts")
+    medians = texts.groupBy(F.col("lang").alias("band_lang")).agg(*(F.percentile_approx(name, 0.5, 1000).alias(f"{name}_median") for name in MEASURES))
     medians = stored(medians, "language-medians")
     same_lang = F.col("lang").eqNullSafe(F.col("band_lang"))
     steadiness = F.sqrt(F.least(F.col("word_chars") / F.col("chars_per_token") / STEADY_TOKENS, F.lit(1.0)))
-    centred = measured.join(medians, same_lang).withColumns({f"{name}_shift": (F.col(name) - F.col(f"{name}_median")) * steadiness for name in MEASURES}).drop("band_lang")
+    shifts = {f"{name}_shift": (F.col(name) - F.col(f"{name}_median")) * steadiness for name in MEASURES}
+    centred, centred_texts = (rows.join(medians, same_lang).withColumns(shifts).drop("band_lang") for rows in (measured, texts))
     quartiles = [F.percentile_approx(f"{name}_shift", [0.25, 0.75], 1000).alias(f"{name}_quartiles") for name in MEASURES]
-    bands = centred.groupBy(F.col("lang").alias("band_lang")).agg(*quartiles)
+    bands = centred_texts.groupBy(F.col("lang").alias("band_lang")).agg(*quartiles)
     bands = stored(bands, "language-bands")
     inside = F.lit(True)
     for name, least in LEAST_WIDTH.items():

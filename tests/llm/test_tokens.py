@@ -103,3 +103,12 @@ def test_text_that_does_not_fit_its_language_is_rejected(make_documents, prose):
     rows = [(i, prose(i, 200)) for i in range(60)] + [(60, " ".join("qxzj7kvw" for _ in range(9)) + " " + prose(3, 200, ("qx", "zj7", "k#v", "w%")))]
     assert sorted(row["doc_id"] for row in keep_fluent(make_documents(rows)).collect()) == list(range(60))
     assert keep_fluent(make_documents([])).count() == 0
+
+
+def test_copies_of_one_text_do_not_set_the_band(make_documents, prose):
+    """Made-up texts whose words differ in length; 300 rows repeat the first text."""
+    syllables = ("ka", "lo", "mi", "ter", "sun", "ba", "ri", "no", "the", "ing", "and", "station")
+    texts = [prose(i, 200, syllables[i % 9 : i % 9 + 4]) for i in range(60)]
+    copies = [(100 + i, texts[0]) for i in range(300)]
+    alone, among_copies = ({row["doc_id"] for row in keep_fluent(make_documents(rows)).collect()} for rows in (enumerate(texts), [*enumerate(texts), *copies]))
+    assert len(alone) > 50 and among_copies == alone | {i for i, _ in copies}
