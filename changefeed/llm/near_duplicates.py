@@ -36,8 +36,10 @@ def near_duplicates(documents: DataFrame, percent: int = 75, width: int = 5, ban
     and `kept` (true for that smallest document), one row per input row.
 
     With the default bands, a pair at exactly the limit is missed with a
-    probability of 4 in a million, and closer pairs far less often. No group is
-    capped: large groups of candidates are compared block by block.
+    probability of 4 in a million, and closer pairs far less often. Sets of few
+    shingles are missed more often, since their minimum and maximum depend on each
+    other: about 1 in 5000 pairs that share 3 of 4 shingles. No group is capped:
+    large groups of candidates are compared block by block.
 
     Null or empty texts have no shingles and stay. A row without a doc_id is
     linked with nothing, has a null component and stays. Rows that repeat a
