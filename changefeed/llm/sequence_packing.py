@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from changefeed.llm.numbering import numbered_within
 from changefeed.llm.tables import stored
-from changefeed.llm.vocabularies import BYTE_VOCABULARY, byte_encoder, vocabulary_file
+from changefeed.llm.vocabularies import byte_encoder, byte_vocabulary
 from changefeed.llm.words import blocks
 from changefeed.sources.tables import read_table
 
@@ -59,14 +59,14 @@ def token_pieces(documents: DataFrame, capacity: int = CAPACITY, end_id: int = 0
     unsigned 32-bit integers), one row per piece. A null text counts as empty and
     gives one piece with the end id alone.
     """
-    ranks = documents.sparkSession.sparkContext.broadcast(vocabulary_file(BYTE_VOCABULARY, folder))
+    vocabulary = documents.sparkSession.sparkContext.broadcast(byte_vocabulary(folder))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = byte_encoder(ranks.value)
+        encoder = byte_encoder(vocabulary.value)
         for batch in batches:
             doc, piece, start, length, crc = [], [], [], [], []
             for at, text in enumerate(batch.column(1)):
-                ids = np.array([*encoder.encode_ordinary(text.as_py() or ""), end_id], dtype="<u4")
+                ids = np.array([*encoder.encode(text.as_py() or ""), end_id], dtype="<u4")
                 cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)] if len(ids) > capacity else [0, len(ids)]
                 for n, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
                     doc.append(at), piece.append(n), start.append(a), length.append(b - a), crc.append(zlib.crc32(ids[a:b]))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changefeed.llm.tables import stored
-from changefeed.llm.vocabularies import BYTE_VOCABULARY, PIECE_VOCABULARY, byte_encoder, piece_processor, vocabulary_file
+from changefeed.llm.vocabularies import PIECE_VOCABULARY, byte_encoder, byte_vocabulary, piece_processor, vocabulary_file
 from changefeed.llm.words import Block, Words, blocks, find_words, mix, prefix_hashes, span_hashes, window_hashes
 from changefeed.sources.tables import read_table
 
@@ -51,7 +51,7 @@ def measure_documents(documents: DataFrame, folder: str | None = None) -> DataFr
     text counts as empty.
     """
     context = documents.sparkSession.sparkContext
-    files = context.broadcast([vocabulary_file(name, folder) for name in (BYTE_VOCABULARY, PIECE_VOCABULARY)])
+    files = context.broadcast((byte_vocabulary(folder), vocabulary_file(PIECE_VOCABULARY, folder)))
     lang = F.col("lang").cast("string") if "lang" in documents.columns else F.lit(None).cast("string").alias("lang")
     schema = ", ".join(["doc_id long, lang string, text_hash binary", *(f"{name} long" for name in COUNTS), *(f"{name} double" for name in MEASURES)])
 
@@ -114,15 +114,15 @@ def _repeated_words(hashes: np.ndarray, words: Words) -> np.ndarray:
 class _Fertility:
     """Vocabulary measures; each distinct word of a block is encoded once."""
 
-    def __init__(self, ranks: bytes, model: bytes):
-        self.encoder, self.pieces = byte_encoder(ranks), piece_processor(model)
+    def __init__(self, vocabulary: tuple[bytes, bytes], model: bytes):
+        self.encoder, self.pieces = byte_encoder(vocabulary), piece_processor(model)
         self.is_byte = np.array([self.pieces.is_byte(i) for i in range(self.pieces.get_piece_size())])
 
     def measure(self, block: Block, words: Words, hashes: np.ndarray, word_chars: np.ndarray) -> list[np.ndarray]:
         _, first, which = np.unique(hashes, return_index=True, return_inverse=True)
         data = block.data.tobytes()
         texts = [data[a:b].decode() for a, b in zip(words.start[first].tolist(), words.end[first].tolist(), strict=True)]
-        tokens, ends = _flat([self.encoder.encode_ordinary(" " + text) for text in texts])
+        tokens, ends = _flat([self.encoder.encode(" " + text) for text in texts])
         pieces, piece_ends = _flat(self.pieces.encode(texts, num_threads=1))
         lengths, piece_lengths = np.diff(ends), np.diff(piece_ends)
         fallback = np.diff(np.concatenate([[0], np.cumsum(self.is_byte[pieces])])[piece_ends])

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 import zlib
 from collections import Counter
@@ -13,7 +14,7 @@ from tokenizers import Tokenizer
 from changefeed.llm.piece_spans import SpanEncoder, encode_documents
 from changefeed.llm.sequence_packing import pack_documents, pack_lengths
 from changefeed.llm.token_fertility import COUNTS, judge_documents, keep_fluent
-from changefeed.llm.vocabularies import PIECE_VOCABULARY, vocabulary_file
+from changefeed.llm.vocabularies import PIECE_VOCABULARY, byte_encoder, byte_vocabulary, vocabulary_file
 
 
 def test_pieces_equal_the_library_and_spans_tile_the_text(odd_documents):
@@ -42,6 +43,22 @@ def test_mapped_characters_keep_their_source():
     assert "".join(hull.values()).replace(" ", "").startswith("Ｈｅｌｌｏ")
 
 
+def test_byte_ids_equal_the_library():
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoder, chance = byte_encoder(byte_vocabulary()), random.Random(4)
+    alphabet = [*"abz ABZ  019 .,!?'-_#  \n\t\r", "'s", "'ll ", "é", "ß", "漢字", "кот", "مرحبا", "🙂", "\u00a0", "\u3000", "\u2028", "\x00", "e\u0301", "<|", "|>", "<|endoftext|>", "endoftext"]
+    texts = ["".join(chance.choices(alphabet, k=chance.randint(0, 60))) for _ in range(3000)]
+    texts += [f"a{space * 1_000_000}b <|endoftext|>" for space in (" ", "\n", "\u00a0")]
+    for text in texts:
+        assert encoder.encode(text) == library.encode(text, add_special_tokens=False).ids, text[:80]
+
+
+def test_very_long_white_space_is_measured(make_documents):
+    documents = make_documents([(i, f"one two{space * 1_000_000}three") for i, space in enumerate((" ", "\u00a0", "\u3000"))])
+    assert [row["n_words"] for row in judge_documents(documents).orderBy("doc_id").collect()] == [3, 2, 2]
+    assert {row["doc_id"] for row in pack_documents(documents).collect()} == {0, 1, 2}
+
+
 def test_packing_places_every_token_once(make_documents, prose):
     texts = {i: prose(i, 30 * i) for i in range(60)} | {100: None, 101: "", 102: prose(5, 5000)}
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
