@@ -202,12 +202,14 @@ def extract_entity_id(url: Column, pattern: str = ENTITY_ID_PATTERN) -> Column:
     return F.regexp_extract(url, pattern, 0)
 
 
-def event_time(epoch_seconds: Column) -> Column:
-    """Event time from epoch seconds (independent of the session time zone).
+def valid_seconds(epoch_seconds: Column) -> Column:
+    """Epoch seconds within the years 1 to 9999, NULL for others (such as times given in microseconds)."""
+    return F.when(epoch_seconds.between(-62135596800, 253402300799), epoch_seconds)
 
-    Seconds outside the years 1 to 9999 give NULL.
-    """
-    return F.when(epoch_seconds.between(-62135596800, 253402300799), F.timestamp_seconds(epoch_seconds))
+
+def event_time(epoch_seconds: Column) -> Column:
+    """Event time from epoch seconds (independent of the session time zone), NULL outside the years 1 to 9999."""
+    return F.timestamp_seconds(valid_seconds(epoch_seconds))
 
 
 def bot_flag(bot: Column) -> Column:

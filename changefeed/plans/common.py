@@ -50,8 +50,8 @@ def topic_events(spark: SparkSession, tables_dir: str, keep: list[str] | None =
 
 
 def with_event_timestamp(events: DataFrame) -> DataFrame:
-    """Keep events that have an event time and add ``event_timestamp``."""
-    return events.where(F.col("timestamp").isNotNull()).withColumn("event_timestamp", event_time(F.col("timestamp")))
+    """Keep events that have a valid event time and add ``event_timestamp``."""
+    return events.withColumn("event_timestamp", event_time(F.col("timestamp"))).where(F.col("event_timestamp").isNotNull())
 
 
 def timed_events(spark: SparkSession, tables_dir: str, keep: list[str] | None = None) -> DataFrame:
@@ -111,10 +111,10 @@ parsed_events AS (
 ),
 events AS (
   SELECT * EXCLUDE (qid_raw), CASE WHEN title_url IS NULL THEN NULL ELSE qid_raw END AS qid,
-         make_timestamp("timestamp" * 1000000) AS event_ts
+         CASE WHEN "timestamp" BETWEEN -62135596800 AND 253402300799 THEN make_timestamp("timestamp" * 1000000) END AS event_ts
   FROM parsed_events
 ),
-timed AS (SELECT * FROM events WHERE "timestamp" IS NOT NULL)"""
+timed AS (SELECT * FROM events WHERE event_ts IS NOT NULL)"""
 
 
 # DuckDB text that parses topic_records with the same rules as the Spark jobs:

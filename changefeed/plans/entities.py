@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from changefeed.operators.enrich import distinct_entity_ids as count_ids
 from changefeed.operators.enrich import with_entity_id
-from changefeed.plans.common import PARSED_EVENTS_SQL, parse_records, topic_records, utc_session
+from changefeed.plans.common import PARSED_EVENTS_SQL, parse_records, topic_records, utc_session, with_event_timestamp
 from changefeed.sources.tables import read_table
 
 
@@ -97,9 +97,8 @@ def entity_label_coverage(spark: SparkSession, tables_dir: str, language: str =
 
 def entity_mentions_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily mention counts per entity (UTC day of event time)."""
-    events = _has_id(_records_with_ids(spark, tables_dir, [])).where(F.col("timestamp").isNotNull())
-    day = F.to_date(F.timestamp_seconds("timestamp"))
-    return events.groupBy(day.alias("day"), "qid").agg(F.count(F.lit(1)).alias("events"))
+    events = with_event_timestamp(_has_id(_records_with_ids(spark, tables_dir, [])))
+    return events.groupBy(F.to_date("event_timestamp").alias("day"), "qid").agg(F.count(F.lit(1)).alias("events"))
 
 
 _IDS_CTE = PARSED_EVENTS_SQL + """,
@@ -127,7 +126,7 @@ WHERE qid NOT IN (SELECT qid FROM entity_labels) GROUP BY qid"""
 
 ENTITY_MENTIONS_DAILY_SQL = "WITH " + _IDS_CTE + """
 SELECT CAST(event_ts AS DATE) AS day, qid, count(*)::BIGINT AS events
-FROM ided WHERE "timestamp" IS NOT NULL GROUP BY 1, 2"""
+FROM ided WHERE event_ts IS NOT NULL GROUP BY 1, 2"""
 
 ENTITY_LABEL_COVERAGE_SQL = """
 SELECT lang, count(*)::BIGINT AS entities,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from changefeed.functions.events import parsed_event
+from changefeed.functions.events import parsed_event, valid_seconds
 from changefeed.plans.common import PARSED_EVENTS_SQL, timed_events, topic_events, topic_records
 from changefeed.sources.tables import checkpoint_root
 
@@ -113,6 +113,7 @@ def stream_late_event_drops(spark: SparkSession, tables_dir: str, delay_seconds:
     last_end = F.floor(F.col("timestamp") / slide_seconds) * slide_seconds + size_seconds
     slots = (
         topic_events(spark, tables_dir, ["timestamp"])
+        .withColumn("timestamp", valid_seconds(F.col("timestamp")))
         .groupBy(F.date_trunc("hour", "broker_ts").alias("batch_start"), last_end.alias("last_end"))
         .agg(F.count(F.lit(1)).alias("n"), F.max("timestamp").alias("max_time"))
     )
@@ -173,7 +174,8 @@ SELECT date_trunc('hour', event_ts) AS hour, count(*)::BIGINT AS records, avg(la
 FROM l GROUP BY 1"""
 
 STREAM_LATE_EVENT_DROPS_SQL = _W + """,
-b AS (SELECT date_trunc('hour', broker_ts) AS batch_start, count(*)::BIGINT AS records, max("timestamp") AS mx
+b AS (SELECT date_trunc('hour', broker_ts) AS batch_start, count(*)::BIGINT AS records,
+             max("timestamp") FILTER (WHERE event_ts IS NOT NULL) AS mx
       FROM events GROUP BY 1),
 w AS (SELECT *, max(mx) OVER (ORDER BY batch_start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 600 AS wm
       FROM b),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from changefeed.plans.common import parse_records
+from changefeed.plans.common import parse_records, with_event_timestamp
 from changefeed.streaming import partition_settings, with_settings
 
 # Merges the sessions of each input partition before the shuffle, so a busy
@@ -86,8 +86,8 @@ def user_sessions_stream(records: DataFrame, gap_seconds: int = 1800, delay: str
     Spark joins session windows that touch, so events exactly ``gap_seconds``
     apart share a session.
     """
-    events = parse_records(records, []).where(F.col("user").isNotNull() & F.col("timestamp").isNotNull())
-    timed = events.withColumn("event_timestamp", F.timestamp_seconds("timestamp")).withWatermark("event_timestamp", delay)
+    events = with_event_timestamp(parse_records(records, []).where(F.col("user").isNotNull()))
+    timed = events.withWatermark("event_timestamp", delay)
     sessions = timed.groupBy("user", F.session_window("event_timestamp", f"{gap_seconds} seconds")).agg(
         F.min("event_timestamp").alias("session_start"),
         F.max("event_timestamp").alias("session_end"),
