@@ -144,7 +144,7 @@ def relay_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return offset_gaps(events.select("arrived_at", *(F.col(path).alias(name) for name, path in position.items())).dropna())
 
 
-_FRAMES_CTE = r"""
+KEPT_FRAMES_SQL = r"""
 l AS (
   SELECT capture_id, line_no, timezone('UTC', received_at) AS received_at,
          CASE WHEN ends_with(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END AS text
@@ -181,16 +181,16 @@ kept AS (SELECT f.* FROM messages f JOIN starts s USING (capture_id)
 _IS_OBJECT = "COALESCE(CASE WHEN json_valid({0}) THEN json_type({0}) = 'OBJECT' ELSE false END, false)"
 
 # DuckDB statements of what the capture jobs return.
-READ_SSE_FRAMES_SQL = "WITH " + _FRAMES_CTE + "\nSELECT * FROM frames"
-KEEP_MESSAGE_FRAMES_SQL = "WITH " + _FRAMES_CTE + "\nSELECT * FROM messages"
-BOUND_CAPTURE_SQL = "WITH " + _FRAMES_CTE + "\nSELECT * FROM bounded"
-RELAY_CAPTURE_TO_TOPIC_SQL = "WITH " + _FRAMES_CTE + """
+READ_SSE_FRAMES_SQL = "WITH " + KEPT_FRAMES_SQL + "\nSELECT * FROM frames"
+KEEP_MESSAGE_FRAMES_SQL = "WITH " + KEPT_FRAMES_SQL + "\nSELECT * FROM messages"
+BOUND_CAPTURE_SQL = "WITH " + KEPT_FRAMES_SQL + "\nSELECT * FROM bounded"
+RELAY_CAPTURE_TO_TOPIC_SQL = "WITH " + KEPT_FRAMES_SQL + """
 SELECT capture_id, frame_start_line, strftime(arrived_at, '%Y-%m-%dT%H:%M:%S.%f') AS "key", data AS "value" FROM kept"""
-STRIP_ESCAPED_NEWLINES_SQL = "WITH " + _FRAMES_CTE + f"""
+STRIP_ESCAPED_NEWLINES_SQL = "WITH " + KEPT_FRAMES_SQL + f"""
 SELECT capture_id, frame_start_line, replace(data, '\\n', '') AS payload,
        {_IS_OBJECT.format('data')} AS was_json, {_IS_OBJECT.format("replace(data, '\\n', '')")} AS is_json
 FROM messages"""
-SSE_CAPTURE_STATS_SQL = "WITH " + _FRAMES_CTE + f"""
+SSE_CAPTURE_STATS_SQL = "WITH " + KEPT_FRAMES_SQL + f"""
 SELECT s.capture_id, s.lines::BIGINT AS lines, s.start_at AS first_received, s.last_at AS last_received,
        (SELECT count(*) FROM frames x WHERE x.capture_id = s.capture_id)::BIGINT AS frames,
        (SELECT count(*) FROM messages x WHERE x.capture_id = s.capture_id)::BIGINT AS message_frames,
@@ -199,7 +199,7 @@ SELECT s.capture_id, s.lines::BIGINT AS lines, s.start_at AS first_received, s.l
          AS bad_payloads
 FROM starts s"""
 
-RELAY_COVERAGE_GAPS_SQL = "WITH " + _FRAMES_CTE.replace("sse_lines", "relay_lines") + f""",
+RELAY_COVERAGE_GAPS_SQL = "WITH " + KEPT_FRAMES_SQL.replace("sse_lines", "relay_lines") + f""",
 docs AS (SELECT arrived_at, CASE WHEN {_IS_OBJECT.format('data')} THEN data::JSON END AS j FROM kept),
 positions AS (
   SELECT json_extract_string(j, '$.meta.topic') AS feed_topic, arrived_at,
@@ -226,7 +226,7 @@ def _capture_top_wikis_sql() -> str:
 
     fields = {"timestamp": T.LongType(), "wiki": T.StringType(), "bot": T.BooleanType(), "type": T.StringType()}
     cols = ", ".join(f'{_duck_field(n, k)} AS "{n}"' for n, k in fields.items())
-    return "WITH " + _FRAMES_CTE + f""",
+    return "WITH " + KEPT_FRAMES_SQL + f""",
 docs AS (SELECT CASE WHEN {_IS_OBJECT.format('data')} THEN data::JSON END AS j FROM kept),
 ev AS (SELECT {cols} FROM docs),
 win AS (SELECT ("timestamp" // 120 - i) * 120 AS s, wiki FROM ev, (VALUES (0), (1), (2)) AS t(i)

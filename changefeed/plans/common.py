@@ -54,6 +54,11 @@ def with_event_timestamp(events: DataFrame) -> DataFrame:
     return events.withColumn("event_timestamp", event_time(F.col("timestamp"))).where(F.col("event_timestamp").isNotNull())
 
 
+def with_event_day(events: DataFrame) -> DataFrame:
+    """Add ``event_day``, the UTC date of event time (NULL without a valid one)."""
+    return events.withColumn("event_day", F.to_date(event_time(F.col("timestamp"))))
+
+
 def timed_events(spark: SparkSession, tables_dir: str, keep: list[str] | None = None) -> DataFrame:
     """Parsed events that have an event time, with ``event_timestamp`` added."""
     return with_event_timestamp(topic_events(spark, tables_dir, keep))

@@ -13,10 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from changefeed.functions.events import event_time
 from changefeed.operators.ranking import top_k_per_group
 from changefeed.operators.windows import GOLD_COLUMNS, GOLD_DDL, GOLD_KEYS, flatten_windows, window_counts, with_bot_flag, with_event_time
-from changefeed.plans.common import PARSED_EVENTS_SQL, SILVER_SCHEMA, topic_records, utc_session
+from changefeed.plans.common import PARSED_EVENTS_SQL, SILVER_SCHEMA, topic_records, utc_session, with_event_day
 from changefeed.plans.silver import build_silver, label_dimension
 from changefeed.sources.tables import overwrite_partitions, scan_table, shared_dir, write_gold
 
@@ -29,8 +28,7 @@ def write_daily_silver(silver: DataFrame, path: str) -> None:
     Only the days present in ``silver`` are replaced.  Rows are gathered by day
     before the write, and large days are split over several files.
     """
-    dated = silver.withColumn("event_day", F.to_date(event_time(F.col("timestamp"))))
-    overwrite_partitions(dated.hint("rebalance", "event_day"), path, ["event_day"])
+    overwrite_partitions(with_event_day(silver).hint("rebalance", "event_day"), path, ["event_day"])
 
 
 def read_daily_silver(spark: SparkSession, path: str, days: list[dt.date] | None = None) -> DataFrame:

@@ -190,7 +190,8 @@ def lookup_replay_transport(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ids.join(parse_bodies(answers), "qid", "left").select("qid", "label", "desc")
 
 
-_PARSED_RESPONSES = """
+# DuckDB text that reads recorded lookups: CTEs ``answers`` and ``resolved`` (each id by its latest answer).
+PARSED_RESPONSES_SQL = """
 parsed AS (
   SELECT request_id, timezone('UTC', requested_at) AS requested_at, body, unnest(json_keys(body, '$.entities')) AS qid
   FROM lookup_responses
@@ -213,14 +214,14 @@ resolved AS (
 )"""
 
 # DuckDB statements of what the jobs above return.
-LOOKUP_REPLAY_TRANSPORT_SQL = "WITH " + PARSED_EVENTS_SQL + "," + _PARSED_RESPONSES + """,
+LOOKUP_REPLAY_TRANSPORT_SQL = "WITH " + PARSED_EVENTS_SQL + "," + PARSED_RESPONSES_SQL + """,
 mentioned AS (SELECT DISTINCT qid FROM events WHERE qid <> '')
 SELECT qid, label, "desc" FROM mentioned LEFT JOIN resolved USING (qid)"""
 
-PARSE_ENTITY_RESPONSES_SQL = "WITH " + _PARSED_RESPONSES + """
+PARSE_ENTITY_RESPONSES_SQL = "WITH " + PARSED_RESPONSES_SQL + """
 SELECT request_id, requested_at, qid, label, "desc" FROM answers"""
 
-ENTITY_LABEL_HISTORY_SQL = "WITH " + _PARSED_RESPONSES.replace("lookup_responses", "lookup_log") + """,
+ENTITY_LABEL_HISTORY_SQL = "WITH " + PARSED_RESPONSES_SQL.replace("lookup_responses", "lookup_log") + """,
 marked AS (
   SELECT *, lag(label) OVER o IS DISTINCT FROM label OR lag("desc") OVER o IS DISTINCT FROM "desc" AS starts
   FROM answers WINDOW o AS (PARTITION BY qid ORDER BY requested_at, request_id)
@@ -232,10 +233,10 @@ SELECT qid, version::INT AS version, any_value(label) AS label, any_value("desc"
        lead(min(requested_at)) OVER (PARTITION BY qid ORDER BY version) AS valid_to, count(*)::BIGINT AS answers
 FROM numbered GROUP BY qid, version"""
 
-RESOLVE_ENTITIES_LATEST_SQL = "WITH " + _PARSED_RESPONSES + """
+RESOLVE_ENTITIES_LATEST_SQL = "WITH " + PARSED_RESPONSES_SQL + """
 SELECT qid, label, "desc", request_id FROM resolved"""
 
-LABEL_MISMATCHES_SQL = "WITH " + _PARSED_RESPONSES + """
+LABEL_MISMATCHES_SQL = "WITH " + PARSED_RESPONSES_SQL + """
 SELECT r.qid, r.label AS recorded_label, s.label AS snapshot_label, r.requested_at
 FROM resolved r LEFT JOIN (SELECT qid, label FROM entity_labels WHERE lang = 'en') s USING (qid)
 WHERE r.label IS NOT NULL AND (s.label IS NULL OR s.label <> r.label)"""
@@ -258,7 +259,7 @@ def _enrich_from_lookups_sql() -> str:
     from changefeed.plans.common import PARSED_EVENTS_SQL
 
     cols = ", ".join(f'e."{c}"' for c in SILVER_COLUMNS[:-2])
-    return "WITH " + PARSED_EVENTS_SQL + "," + _PARSED_RESPONSES + f"""
+    return "WITH " + PARSED_EVENTS_SQL + "," + PARSED_RESPONSES_SQL + f"""
 SELECT {cols}, d.label, d."desc" FROM events e LEFT JOIN resolved d ON d.qid = NULLIF(e.qid, '')"""
 
 

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
+from changefeed.settings import with_settings
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one input table stored as ``<tables_dir>/<name>.parquet``."""
@@ -29,14 +31,15 @@ def scan_table(spark: SparkSession, table: str, schema: StructType | str | None
     older files lack read as NULL.
     """
     if "/" not in table:
+        spark.catalog.refreshTable(table)
         return spark.read.table(table)
     reader = spark.read.format(fmt)
     return (reader.schema(schema) if schema else reader).load(table)
 
 
-def ensure_namespace(spark: SparkSession, name: str, select: bool = True) -> None:
-    """Create the tables' namespace if absent and (by default) make it current."""
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{name}`")
+def ensure_namespace(spark: SparkSession, name: str, select: bool = True, location: str | None = None) -> None:
+    """Create the tables' namespace if absent, at ``location`` if given, and (by default) make it current."""
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{name}`" + (f" LOCATION '{location}'" if location else ""))
     if select:
         spark.catalog.setCurrentDatabase(name)
 
@@ -112,14 +115,23 @@ def append_silver(spark: SparkSession, df: DataFrame, table: str, path: str) ->
     append_to_catalog_table(spark, df, table, path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Write ``df`` replacing only the partitions it contains (idempotent per key)."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+PARTITION_OVERWRITE = "spark.sql.sources.partitionOverwriteMode"
+
+
+def overwrite_partitions(df: DataFrame, target: str, partition_by: list[str], fmt: str = "parquet") -> None:
+    """Write ``df`` replacing only the partitions it contains (idempotent per key).
+
+    ``target`` is a folder, or the name of a catalog table, which is created in
+    format ``fmt`` if absent. A table gets its columns by name.
+    """
+    if "/" in target:
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).format(fmt).save(target)
+        return
+    spark = df.sparkSession
+    if not spark.catalog.tableExists(target):
+        df.limit(0).write.mode("ignore").partitionBy(*partition_by).format(fmt).saveAsTable(target)
+    columns = spark.table(target).columns
+    with_settings(spark, {PARTITION_OVERWRITE: "dynamic"}, lambda: df.select(*columns).write.mode("overwrite").insertInto(target))
 
 
 def write_gold(df: DataFrame, table: str, mode: str = "overwrite", fmt: str = "parquet") -> None:

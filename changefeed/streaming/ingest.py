@@ -1,8 +1,9 @@
 """Stream the change topic into the silver table, one idempotent write per micro-batch.
 
 Each micro-batch is parsed, profiled with a single aggregate (rows and
-distinct ids), enriched and written into its own ``stream_id/batch_id``
-partition with dynamic partition overwrite.  A micro-batch that Spark replays
+distinct ids), enriched and written into its own ``event_day/stream_id/batch_id``
+partitions with dynamic partition overwrite, so a filter on event days skips the
+other days' folders.  A micro-batch that Spark replays
 after a failure (same stream identity, same batch id) therefore replaces its
 own rows instead of appending them twice, and offsets in the checkpoint make
 a restarted stream resume where the last run stopped.
@@ -17,12 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from changefeed.operators.enrich import batch_profile, enrich_events, pad_metadata
-from changefeed.plans.common import silver_events
+from changefeed.plans.common import silver_events, with_event_day
 from changefeed.plans.silver import SILVER_COLUMNS, parsed_with_ids
 from changefeed.sources.tables import ensure_namespace, overwrite_partitions, path_exists
 from changefeed.streaming import partition_settings, with_settings
 
-BATCH_KEYS = ["stream_id", "batch_id"]
+BATCH_KEYS = ["event_day", "stream_id", "batch_id"]
 
 # Resolves the distinct ids of one micro-batch (a ``qid`` DataFrame) into a
 # ``qid, label, desc`` dimension.  A snapshot table ignores its input; a live
@@ -64,8 +65,8 @@ def enrich_batch(batch: DataFrame, resolver: Resolver, looked_up: bool = False)
     return enrich_events(batch, dim)
 
 
-def silver_batch_writer(silver_path: str, resolver: Resolver, stream_id: str,
-                        looked_up: bool = False) -> Callable[[DataFrame, int], None]:
+def silver_batch_writer(silver: str, resolver: Resolver, stream_id: str,
+                        looked_up: bool = False, fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
     """The ``foreachBatch`` function: enrich and write one batch under its id."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -74,10 +75,7 @@ def silver_batch_writer(silver_path: str, resolver: Resolver, stream_id: str,
             enriched = enrich_batch(batch, resolver, looked_up)
             if enriched is None:
                 return
-            keyed = enriched.select(*SILVER_COLUMNS).withColumn("stream_id", F.lit(stream_id)).withColumn(
-                "batch_id", F.lit(batch_id).cast("long")
-            )
-            overwrite_partitions(keyed, silver_path, BATCH_KEYS)
+            write_batches(enriched.withColumn("batch_id", F.lit(batch_id).cast("long")), silver, stream_id, fmt)
         finally:
             batch.unpersist()
 
@@ -87,8 +85,8 @@ def silver_batch_writer(silver_path: str, resolver: Resolver, stream_id: str,
 def ingest_stream(records: DataFrame, resolver: Resolver, silver_path: str, checkpoint: str,
                   stream_id: str = "changes", available_now: bool = True, looked_up: bool = False,
                   namespace: str | None = None, table: str | None = None,
-                  shuffle_partitions: int | None = None) -> StreamingQuery:
-    """Run the topic-to-silver stream; with ``available_now`` it drains the backlog and returns when done.
+                  shuffle_partitions: int | None = None, fmt: str = "parquet") -> StreamingQuery:
+    """Run the topic-to-silver stream into a folder or catalog table; with ``available_now`` it drains the backlog and returns when done.
 
     ``records`` is a streaming DataFrame of topic records (``key, value`` and
     broker metadata).  When ``namespace`` is given it is created if absent.
@@ -101,7 +99,7 @@ def ingest_stream(records: DataFrame, resolver: Resolver, silver_path: str, chec
         ensure_namespace(spark, namespace, select=False)
     parsed = parsed_with_ids(records)
     writer = (
-        parsed.writeStream.foreachBatch(silver_batch_writer(silver_path, resolver, stream_id, looked_up))
+        parsed.writeStream.foreachBatch(silver_batch_writer(silver_path, resolver, stream_id, looked_up, fmt))
         .option("checkpointLocation", checkpoint)
         .queryName(f"silver_{stream_id}")
     )
@@ -132,10 +130,10 @@ def read_silver(spark: SparkSession, silver_path: str) -> DataFrame:
     return silver_events(spark, silver_path).select(*SILVER_COLUMNS)
 
 
-def write_batches(silver: DataFrame, silver_path: str, stream_id: str) -> None:
+def write_batches(silver: DataFrame, target: str, stream_id: str, fmt: str = "parquet") -> None:
     """Write rows that already carry ``batch_id``; each batch id replaces only its own rows."""
-    keyed = silver.withColumn("stream_id", F.lit(stream_id)).select(*SILVER_COLUMNS, *BATCH_KEYS)
-    overwrite_partitions(keyed, silver_path, BATCH_KEYS)
+    keyed = with_event_day(silver.withColumn("stream_id", F.lit(stream_id))).select(*SILVER_COLUMNS, *BATCH_KEYS)
+    overwrite_partitions(keyed, target, BATCH_KEYS, fmt)
 
 
 def event_log_stream(spark: SparkSession, path: str) -> DataFrame:

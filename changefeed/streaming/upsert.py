@@ -1,7 +1,8 @@
 """Keep gold current by folding each new batch into the days it touches.
 
-Every batch's window counts are stored under its stream id and batch id, where a
-repeated delivery replaces the earlier copy. The days that the batch touches are
+Every batch's window counts are stored by day, stream id and batch id, where a
+repeated delivery replaces the earlier copy, and a merge opens only the files of the
+days that it touches. The days that the batch touches are
 then summed anew from all stored counts and replace the same days of gold. So
 batches may arrive in any order, again, or from a new stream whose ids start at
 0, and a crash at any point is mended by delivering the batch again. Usable as a
@@ -46,7 +47,7 @@ def merge_batch(spark: SparkSession, gold_path: str, events: DataFrame, batch_id
     counts = gold_from_events(events, size, slide).withColumns(
         {PARTITION: F.to_date("window_start_timestamp"), "stream_id": F.lit(stream_id), "batch_id": F.lit(batch_id).cast("long")}
     )
-    overwrite_partitions(counts, _batch_counts(gold_path), ["stream_id", "batch_id"])
+    overwrite_partitions(counts, _batch_counts(gold_path), [PARTITION, "stream_id", "batch_id"])
     stored = spark.read.schema(_COUNTS_DDL).parquet(_batch_counts(gold_path))
     own = (F.col("stream_id") == stream_id) & (F.col("batch_id") == batch_id)
     days = [row[PARTITION] for row in stored.where(own).select(PARTITION).distinct().collect()]

@@ -37,7 +37,7 @@ SINGLE_WATERMARK = "spark.sql.streaming.statefulOperator.allowMultiple"
 
 
 def run_watermarked_counts(records: DataFrame, sink_path: str, checkpoint: str, delay: str = "10 minutes",
-                           available_now: bool = True, shuffle_partitions: int | None = None) -> StreamingQuery:
+                           available_now: bool = True, shuffle_partitions: int | None = None, run: int | None = None) -> StreamingQuery:
     """Parse a stream of topic records and append closed windows to a Parquet sink.
 
     The file sink and the checkpoint together make output exactly-once: a
@@ -46,10 +46,13 @@ def run_watermarked_counts(records: DataFrame, sink_path: str, checkpoint: str,
     finished) and the session gets its previous settings back afterwards; a
     continuous run leaves the session in single-watermark mode.
     ``shuffle_partitions`` fixes the number of state partitions when the
-    checkpoint is first created.
+    checkpoint is first created. With ``run``, emitted windows carry that number
+    in a column ``run``, which tells apart what a restarted stream adds.
     """
     spark = records.sparkSession
     counts = watermarked_counts(parse_records(records, []), delay)
+    if run is not None:
+        counts = counts.withColumn("run", F.lit(run))
     writer = counts.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint)
     settings = {SINGLE_WATERMARK: "false", **partition_settings(shuffle_partitions)}
     if not available_now:
