@@ -17,7 +17,7 @@ distinct from "" (entity found, but without text in the language).
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -34,9 +34,10 @@ RESPONSE_DDL = "ids STRING, status INT, body STRING, elapsed_ms INT"
 
 # A transport takes the requested ids and a timeout in seconds and returns
 # (HTTP status, response text); it raises on timeouts and connection errors.
+# Columns of the request that ``fetch_responses`` is told to hand on follow.
 # It runs on the executors, so like any UDF it must be importable there or
 # defined as a closure (closures are shipped by value).
-Transport = Callable[[list[str], float], tuple[int, str]]
+Transport = Callable[..., tuple[int, str]]
 
 
 def batch_lookup_requests(ids: DataFrame, size: int = 50, buckets: int | None = None,
@@ -90,10 +91,10 @@ def _fetch_partition(transport: Transport, timeout: float) -> Callable[[Iterator
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             statuses, bodies, elapsed = [], [], []
-            for ids in batch["ids"]:
+            for ids, *given in batch.itertuples(index=False, name=None):
                 start = time.monotonic()
                 try:
-                    status, body = transport(ids.split("|"), timeout)
+                    status, body = transport(ids.split("|"), timeout, *given)
                 except Exception:
                     status, body = None, None
                 statuses.append(status)
@@ -109,22 +110,28 @@ def _fetch_partition(transport: Transport, timeout: float) -> Callable[[Iterator
 
 
 def fetch_responses(requests: DataFrame, transport: Transport, timeout: float = 10.0,
-                    concurrency: int | None = None) -> DataFrame:
+                    concurrency: int | None = None, given: Sequence[str] = ()) -> DataFrame:
     """Send one request per row of ``ids`` from the executors, without retries.
 
+    The transport also gets the values of the request's columns named in ``given``.
+
     ``concurrency`` is how many tasks call the service at once, by default as
     many as the cluster runs in parallel.  The result
     should be stored (or checkpointed) before reuse: a recomputed task would
     call the service again.
     """
     requests = requests.repartition(concurrency or requests.sparkSession.sparkContext.defaultParallelism)
-    return requests.select("ids").mapInPandas(_fetch_partition(transport, timeout), RESPONSE_DDL)
+    return requests.select("ids", *given).mapInPandas(_fetch_partition(transport, timeout), RESPONSE_DDL)
 
 
 def lookup_entities(ids: DataFrame, transport: Transport, batch_size: int = 50, timeout: float = 10.0,
-                    language: str = "en", concurrency: int | None = None, materialize: bool = True) -> DataFrame:
+                    language: str = "en", concurrency: int | None = None, materialize: bool = True,
+                    recordings: DataFrame | None = None) -> DataFrame:
     """Resolve distinct ids; one ``qid, label, desc`` row per id, NULLs when unresolved.
 
+    With ``recordings`` (``qid, label, desc``), each request carries the answer that
+    these give, for a transport such as ``recorded_transport``.
+
     With ``materialize`` the raw responses are checkpointed to the shared
     checkpoint directory as soon as they arrive, so a lost executor or a
     second action never calls the service again; the distinct ids are stored too.
@@ -134,7 +141,10 @@ def lookup_entities(ids: DataFrame, transport: Transport, batch_size: int = 50,
         checkpoint_root(ids.sparkSession)
         distinct = distinct.checkpoint(eager=True)
     requests = batch_lookup_requests(distinct, batch_size)
-    responses = fetch_responses(requests, transport, timeout, concurrency)
+    given = ["status", "body"] if recordings is not None else []
+    if recordings is not None:
+        requests = recorded_answers(requests, recordings, language)
+    responses = fetch_responses(requests, transport, timeout, concurrency, given)
     if materialize:
         responses = responses.checkpoint(eager=True)
     answers = parse_entity_responses(responses, language)
@@ -142,6 +152,30 @@ def lookup_entities(ids: DataFrame, transport: Transport, batch_size: int = 50,
     return distinct.join(resolved, "qid", "left")
 
 
+def recorded_answers(requests: DataFrame, recorded: DataFrame, language: str = "en") -> DataFrame:
+    """Lookup requests with the answer that the entity service would give, from recorded entities.
+
+    ``recorded`` has one ``qid, label, desc`` row per known entity.  Each request
+    gets status 200 and a JSON body with those of its ids that are known.
+    """
+    def texts(part: str):
+        return F.map_from_entries(F.array(F.struct(F.lit(language), F.struct(F.lit(language).alias("language"), F.col(part).alias("value")))))
+
+    entity = F.struct(F.col("qid").alias("id"), texts("label").alias("labels"), texts("desc").alias("descriptions"))
+    asked = requests.select("ids", F.explode(F.split("ids", r"\|")).alias("qid"))
+    known = recorded.where(F.col("label").isNotNull()).select("qid", "label", "desc")
+    answers = asked.join(known, "qid").groupBy("ids").agg(F.map_from_entries(F.collect_list(F.struct("qid", entity))).alias("entities"))
+    body = F.to_json(F.struct(F.coalesce("entities", F.create_map().cast(answers.schema["entities"].dataType)).alias("entities"), F.lit(1).alias("success")))
+    return requests.select("ids").join(answers, "ids", "left").select("ids", F.lit(200).alias("status"), body.alias("body"))
+
+
+def recorded_transport(ids: list[str], timeout: float, status: int | None, body: str | None) -> tuple[int, str]:
+    """Answer a request from its recording, in place of the service; one without a status timed out."""
+    if pd.isna(status):
+        raise TimeoutError(f"no answer within {timeout} s for {len(ids)} ids")
+    return int(status), body
+
+
 def http_transport(endpoint: str, user_agent: str, language: str = "en") -> Transport:
     """A transport for a MediaWiki-style ``wbgetentities`` endpoint.
 

@@ -5,17 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from changefeed.operators.enrich import distinct_entity_ids, enrich_events, with_entity_id
+from changefeed.operators.enrich import enrich_events, with_entity_id
 from changefeed.operators.lookup import (
     batch_lookup_requests,
     has_entities_object,
     http_transport,
     lookup_entities,
     parse_entity_responses as parse_bodies,
+    recorded_transport,
 )
 from changefeed.plans.common import PARSED_EVENTS_SQL, parse_records, topic_records, utc_session
 from changefeed.plans.silver import SILVER_COLUMNS, parsed_with_ids
-from changefeed.sources.tables import checkpoint_root, read_table
+from changefeed.sources.tables import read_table
 
 
 def lookup_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -159,35 +160,14 @@ def lookup_entities_remote(spark: SparkSession, tables_dir: str, endpoint: str |
     return resolved.select("qid", "label", "desc")
 
 
-def recorded_answers(requests: DataFrame, recorded: DataFrame, language: str = "en") -> DataFrame:
-    """Answer lookup requests as the entity service would, from recorded entities.
-
-    ``recorded`` has one ``qid, label, desc`` row per known entity.  Each request
-    gets status 200 and a JSON body with those of its ids that are known.
-    """
-    def texts(part: str):
-        return F.map_from_entries(F.array(F.struct(F.lit(language), F.struct(F.lit(language).alias("language"), F.col(part).alias("value")))))
-
-    entity = F.struct(F.col("qid").alias("id"), texts("label").alias("labels"), texts("desc").alias("descriptions"))
-    asked = requests.select("ids", F.explode(F.split("ids", r"\|")).alias("qid"))
-    known = recorded.where(F.col("label").isNotNull()).select("qid", "label", "desc")
-    answers = asked.join(known, "qid").groupBy("ids").agg(F.map_from_entries(F.collect_list(F.struct("qid", entity))).alias("entities"))
-    body = F.to_json(F.struct(F.coalesce("entities", F.create_map().cast(answers.schema["entities"].dataType)).alias("entities"), F.lit(1).alias("success")))
-    return requests.select("ids").join(answers, "ids", "left").select("ids", F.lit(200).alias("status"), body.alias("body"))
-
-
 def lookup_replay_transport(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Resolve the topic's distinct ids in requests of fifty, answered from recorded responses.
+    """Resolve the topic's distinct ids by the live job's lookup, with recorded responses in place of the service.
 
-    The answers are read as those of the live service; ids without a usable
-    recording have NULL texts.
+    Ids without a usable recording, or whose request fails, have NULL texts.
     """
     events = with_entity_id(parse_records(topic_records(spark, tables_dir), []))
-    ids = distinct_entity_ids(events)
-    checkpoint_root(spark)
-    ids = ids.checkpoint(eager=True)
-    answers = recorded_answers(batch_lookup_requests(ids), latest_resolution(lookup_responses(spark, tables_dir)))
-    return ids.join(parse_bodies(answers), "qid", "left").select("qid", "label", "desc")
+    recordings = latest_resolution(lookup_responses(spark, tables_dir))
+    return lookup_entities(events, recorded_transport, recordings=recordings).select("qid", "label", "desc")
 
 
 # DuckDB text that reads recorded lookups: CTEs ``answers`` and ``resolved`` (each id by its latest answer).
