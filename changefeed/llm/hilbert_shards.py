@@ -9,6 +9,7 @@ a reader can skip whole files on any of them.
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,6 +32,8 @@ def hilbert_shards(documents: DataFrame, shards: int = 24, dimensions: tuple[str
     A null text counts as empty; a null in a dimension gets the lowest level.
     Repeated rows each get a slot of their own.
     """
+    if len(dimensions) * bits > 31:
+        raise ValueError(f"{len(dimensions)} dimensions of {bits} bits do not fit a cell number of 31 bits")
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     size = (F.octet_length(text) + 8).cast("long")
     points = [F.col(f"`{name}`") if name in documents.columns else size for name in dimensions]
@@ -66,8 +69,12 @@ def _in_byte_order(documents: DataFrame, column: Column) -> Column:
 
 
 def _level(value: Column, cuts: list[float]) -> Column:
-    """How many of the cuts lie below the value."""
-    return sum((F.coalesce((value > cut).cast("int"), F.lit(0)) for cut in sorted(set(cuts))), F.lit(0))
+    """How many of the cuts lie below the value.
+
+    A value that many rows share takes up several cuts, so the next value lies that
+    many levels higher, and a column with few values still spreads over the grid.
+    """
+    return sum((F.when(value > cut, times).otherwise(0) for cut, times in sorted(Counter(cuts).items())), F.lit(0))
 
 
 def hilbert_index(levels: list[Column], bits: int) -> Column:

@@ -29,6 +29,20 @@ def test_shards_are_even_and_gapless(odd_documents, make_documents):
     assert hilbert_shards(documents.limit(0)).count() == 0
 
 
+def test_a_filter_on_any_dimension_skips_most_shards(spark):
+    """Made-up metadata: one language with most rows, even sources, and sizes of all kinds."""
+    documents = spark.range(12_000).selectExpr(
+        "id as doc_id", "repeat('x', cast(pmod(hash(id, 3), 5000) as int)) as text",
+        "case when pmod(hash(id), 10) < 7 then 'en' when pmod(hash(id), 10) = 7 then 'de' when pmod(hash(id), 10) = 8 then 'es' else 'fr' end as lang",
+        "concat('source-', pmod(hash(id, 2), 8)) as source",
+    )
+    rows = documents.join(hilbert_shards(documents).select("doc_id", "shard", "size"), "doc_id")
+    for condition in ("lang = 'es'", "lang = 'fr'", "source = 'source-3'", "size between 1000 and 1300"):
+        assert rows.where(condition).select("shard").distinct().count() <= 12, condition
+    with pytest.raises(ValueError):
+        hilbert_shards(documents, bits=11)
+
+
 def test_archives_give_back_every_payload(spark, scratch):
     """Pages made up to look like archive records, with gaps, line ends and copies."""
     tricky = "\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
