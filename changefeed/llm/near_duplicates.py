@@ -24,6 +24,8 @@ from changefeed.sources.tables import read_table
 
 #: Groups of candidates are compared in blocks of about this many shingles.
 BLOCK_SHINGLES = 2_000_000
+#: Sets of up to this many shingles also get exact keys.
+FEW_SHINGLES = 12
 _SLICE = 512
 
 
@@ -36,9 +38,10 @@ def near_duplicates(documents: DataFrame, percent: int = 75, width: int = 5, ban
     and `kept` (true for that smallest document), one row per input row.
 
     With the default bands, a pair at exactly the limit is missed with a
-    probability of 4 in a million, and closer pairs far less often. Sets of few
-    shingles are missed more often, since their minimum and maximum depend on each
-    other: about 1 in 5000 pairs that share 3 of 4 shingles. No group is capped:
+    probability of 4 in a million, and closer pairs far less often. Bands would miss
+    more of the sets of few shingles, whose minimum and maximum depend on each other,
+    so these also meet under exact keys: a set, and each set with one shingle left
+    out. No group is capped:
     large groups of candidates are compared block by block.
 
     Null or empty texts have no shingles and stay. A row without a doc_id is
@@ -81,7 +84,7 @@ def fingerprints(documents: DataFrame, width: int, bands: int, band_values: int)
                 for shingles in shingle_sets(block, width):
                     sizes.append(len(shingles))
                     sums.append((mix(shingles).sum(), mix(shingles ^ np.uint64(0x5BF03635)).sum()))
-                    keys.append(maker.keys(shingles))
+                    keys.append(np.concatenate([maker.keys(shingles), short_text_keys(shingles)]))
                 low, high = np.array(sums, dtype=np.uint64).T.view(np.int64)
                 ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
                 rows = [ids.slice(block.first, len(block)), pa.array(sizes, pa.int64()), pa.array(low), pa.array(high)]
@@ -105,6 +108,14 @@ def shingle_sets(block: Block, width: int) -> Iterator[np.ndarray]:
             yield np.unique(shingles[ends[doc - 1] if doc else 0 : ends[doc]])
 
 
+def short_text_keys(shingles: np.ndarray) -> np.ndarray:
+    """Keys that two sets of few shingles share if one has a single shingle more; empty for larger sets."""
+    if not 3 <= len(shingles) <= FEW_SHINGLES:
+        return np.zeros(0, dtype=np.uint64)
+    parts = mix(shingles ^ np.uint64(0x2545F491))
+    return mix(np.append(parts.sum() - parts, parts.sum()))
+
+
 class _BandKeys:
     """Band keys of shingle sets, from minima and maxima under seeded permutations."""
 

@@ -9,7 +9,7 @@ import numpy as np
 
 from changefeed.llm.components import connected_components
 from changefeed.llm.exact_duplicates import exact_duplicates, keep_last_of_equal_texts
-from changefeed.llm.near_duplicates import keep_one_of_each_group, linked_groups, near_duplicates
+from changefeed.llm.near_duplicates import keep_one_of_each_group, linked_groups, near_duplicates, short_text_keys
 
 
 def _shingles(text):
@@ -42,6 +42,16 @@ def test_near_duplicates_equal_brute_force(make_documents, prose):
     assert got == _components(texts)
 
 
+def test_no_link_between_short_texts_is_lost():
+    """Texts of 8 to 14 words and their copies without the last word always share a candidate key."""
+    chance = np.random.default_rng(8)
+    for size in range(4, 11):
+        for _ in range(500):
+            long = np.unique(chance.integers(0, 2**63, size, dtype=np.uint64))
+            assert set(short_text_keys(long).tolist()) & set(short_text_keys(np.delete(long, chance.integers(size))).tolist())
+    assert not len(short_text_keys(long[:2])) and not len(short_text_keys(np.arange(100, dtype=np.uint64)))
+
+
 def test_blocks_of_a_large_group_are_compared_with_each_other(make_documents, prose, monkeypatch):
     base = prose(1, 100).split()
     texts = {i: " ".join([*base[: 99 - i % 3], f"end{i}"]) for i in range(40)}
