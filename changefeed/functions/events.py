@@ -202,9 +202,14 @@ def extract_entity_id(url: Column, pattern: str = ENTITY_ID_PATTERN) -> Column:
     return F.regexp_extract(url, pattern, 0)
 
 
+def is_valid_time(epoch_seconds: Column) -> Column:
+    """Whether epoch seconds lie within the years 1 to 9999 (times given in microseconds do not)."""
+    return epoch_seconds.between(-62135596800, 253402300799)
+
+
 def valid_seconds(epoch_seconds: Column) -> Column:
-    """Epoch seconds within the years 1 to 9999, NULL for others (such as times given in microseconds)."""
-    return F.when(epoch_seconds.between(-62135596800, 253402300799), epoch_seconds)
+    """Epoch seconds within the years 1 to 9999, NULL for others."""
+    return F.when(is_valid_time(epoch_seconds), epoch_seconds)
 
 
 def event_time(epoch_seconds: Column) -> Column:

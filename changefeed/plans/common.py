@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from changefeed.functions.events import EVENT_COLUMNS, EVENT_SCHEMA, decode_records, event_time, parse_events
+from changefeed.functions.events import EVENT_COLUMNS, EVENT_SCHEMA, decode_records, event_time, is_valid_time, parse_events
+from changefeed.sources.compaction import is_compacted, read_compacted
 from changefeed.sources.tables import read_table, scan_table
 
 RECORD_COLUMNS = ["partition", "offset"]
@@ -51,7 +52,7 @@ def topic_events(spark: SparkSession, tables_dir: str, keep: list[str] | None =
 
 def with_event_timestamp(events: DataFrame) -> DataFrame:
     """Keep events that have a valid event time and add ``event_timestamp``."""
-    return events.withColumn("event_timestamp", event_time(F.col("timestamp"))).where(F.col("event_timestamp").isNotNull())
+    return events.where(is_valid_time(F.col("timestamp"))).withColumn("event_timestamp", event_time(F.col("timestamp")))
 
 
 def with_event_day(events: DataFrame) -> DataFrame:
@@ -67,6 +68,8 @@ def timed_events(spark: SparkSession, tables_dir: str, keep: list[str] | None =
 def silver_events(spark: SparkSession, silver_path: str) -> DataFrame:
     """Stored silver, a folder or a table name, as parsed events (same event columns as a topic parse)."""
     utc_session(spark)
+    if "/" in silver_path and is_compacted(spark, silver_path):
+        return read_compacted(spark, silver_path, SILVER_SCHEMA)
     return scan_table(spark, silver_path, SILVER_SCHEMA)
 
 

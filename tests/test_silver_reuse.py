@@ -32,7 +32,7 @@ def test_silver_scan_is_pruned(spark, silver_path):
     )
     schemas = [line for line in plan.splitlines() if "ReadSchema" in line]
     assert schemas and all("comment" not in line and "title_url" not in line for line in schemas)
-    assert "PushedFilters: [IsNotNull(timestamp)]" in plan
+    assert "PushedFilters: [IsNotNull(timestamp), GreaterThanOrEqual(timestamp,-62135596800)" in plan
 
 
 def test_topic_scan_reads_only_the_payload(spark, sf_mid):
