@@ -160,8 +160,8 @@ def _event_value(field: T.StructField) -> Column:
 
 
 def parse_events(df: DataFrame, payload_col: str = "json_payload", keep: list[str] | None = None,
-                 corrupt_col: str | None = None) -> DataFrame:
-    """Parse a JSON text column into the event columns, never dropping a row.
+                 corrupt_col: str | None = None, fields: list[str] | None = None) -> DataFrame:
+    """Parse a JSON text column into the event columns (or those in ``fields``), never dropping a row.
 
     ``keep`` lists input columns to carry in front of the event fields.  The
     parse runs in its own projection and the validity gate in the next, so
@@ -172,7 +172,8 @@ def parse_events(df: DataFrame, payload_col: str = "json_payload", keep: list[st
     """
     keep = keep or []
     text = F.col(payload_col)
-    parsed = F.from_json(text, _with_corrupt(EVENT_SCHEMA), STRICT_JSON | {"columnNameOfCorruptRecord": CORRUPT_COLUMN})
+    wanted = [(field, name) for field, name in zip(EVENT_SCHEMA.fields, EVENT_COLUMNS) if fields is None or name in fields]
+    parsed = F.from_json(text, _with_corrupt(T.StructType([field for field, _ in wanted])), STRICT_JSON | {"columnNameOfCorruptRecord": CORRUPT_COLUMN})
     stage = df.select(*keep, parsed.alias("_event"), text.alias("_text"))
     clean = F.col("_event").getField(CORRUPT_COLUMN).isNull()
     ok = (clean & _is_single_value(F.col("_text"))) | is_json_object(F.col("_text"))
@@ -185,7 +186,7 @@ def parse_events(df: DataFrame, payload_col: str = "json_payload", keep: list[st
         *keep,
         *[
             F.when(F.col("_ok"), _event_value(f)).alias(name)
-            for f, name in zip(EVENT_SCHEMA.fields, EVENT_COLUMNS)
+            for f, name in wanted
         ],
         *extra,
     )

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from changefeed.functions.events import bot_flag, event_time
 
 GOLD_KEYS = ["wiki", "is_bot", "type"]
+#: Event columns that the counts need.
+GOLD_FIELDS = ["timestamp", "wiki", "bot", "type"]
 GOLD_COLUMNS = [
     "window_start_timestamp",
     "window_end_timestamp",

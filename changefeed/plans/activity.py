@@ -24,17 +24,17 @@ def _day():
     return F.to_date("event_timestamp").alias("day")
 
 
-def _events(spark: SparkSession, tables_dir: str | None, events: DataFrame | None = None) -> DataFrame:
-    """Parsed events with an event time: given ones (e.g. from silver) or the topic's."""
+def _events(spark: SparkSession, tables_dir: str | None, events: DataFrame | None = None, fields: list[str] | None = None) -> DataFrame:
+    """Parsed events with an event time: given ones (e.g. from silver) or the topic's, of which only ``fields`` are parsed."""
     if events is not None:
         return with_event_timestamp(events)
-    return timed_events(spark, tables_dir, [])
+    return timed_events(spark, tables_dir, [], fields and ["timestamp", *fields])
 
 
 def top_pages_per_wiki(spark: SparkSession, tables_dir: str | None, k: int = 5, events: DataFrame | None = None) -> DataFrame:
     """The ``k`` most active titles of each wiki, ranked by events then title."""
     counts = (
-        _events(spark, tables_dir, events).where(F.col("title").isNotNull())
+        _events(spark, tables_dir, events, ["wiki", "title"]).where(F.col("title").isNotNull())
         .groupBy("wiki", "title").agg(F.count(F.lit(1)).alias("events"))
     )
     ranked = top_k_per_group(counts, ["wiki"], [F.col("events").desc(), F.col("title").asc()], k, spread_by="title")
@@ -44,7 +44,7 @@ def top_pages_per_wiki(spark: SparkSession, tables_dir: str | None, k: int = 5,
 def user_activity_summary(spark: SparkSession, tables_dir: str | None, events: DataFrame | None = None) -> DataFrame:
     """Per account: events, distinct wikis, first and last event, bot-flagged events."""
     return (
-        _events(spark, tables_dir, events).where(F.col("user").isNotNull())
+        _events(spark, tables_dir, events, ["user", "wiki", "bot"]).where(F.col("user").isNotNull())
         .groupBy("user").agg(
             F.count(F.lit(1)).alias("events"),
             F.count_distinct("wiki").alias("wikis"),
@@ -58,7 +58,7 @@ def user_activity_summary(spark: SparkSession, tables_dir: str | None, events: D
 def cross_wiki_users(spark: SparkSession, tables_dir: str | None, events: DataFrame | None = None) -> DataFrame:
     """Accounts active on two or more wikis, with the sorted wiki list."""
     per_user = (
-        _events(spark, tables_dir, events).where(F.col("user").isNotNull())
+        _events(spark, tables_dir, events, ["user", "wiki"]).where(F.col("user").isNotNull())
         .groupBy("user").agg(
             F.sort_array(F.collect_set("wiki")).alias("wiki_list"),
             F.count(F.lit(1)).alias("events"),
@@ -71,7 +71,7 @@ def cross_wiki_users(spark: SparkSession, tables_dir: str | None, events: DataFr
 
 def namespace_breakdown(spark: SparkSession, tables_dir: str | None, events: DataFrame | None = None) -> DataFrame:
     """Events, edits and page creations per wiki and namespace."""
-    return _events(spark, tables_dir, events).groupBy("wiki", "namespace").agg(
+    return _events(spark, tables_dir, events, ["wiki", "namespace", "type"]).groupBy("wiki", "namespace").agg(
         F.count(F.lit(1)).alias("events"),
         F.count(F.when(F.col("type") == "edit", 1)).alias("edits"),
         F.count(F.when(F.col("type") == "new", 1)).alias("new_pages"),
@@ -81,7 +81,7 @@ def namespace_breakdown(spark: SparkSession, tables_dir: str | None, events: Dat
 def log_action_counts(spark: SparkSession, tables_dir: str | None, events: DataFrame | None = None) -> DataFrame:
     """Log events per log type and action, and how many accounts made them."""
     return (
-        _events(spark, tables_dir, events).where(F.col("type") == "log")
+        _events(spark, tables_dir, events, ["type", "log_type", "log_action", "user"]).where(F.col("type") == "log")
         .groupBy("log_type", "log_action").agg(
             F.count(F.lit(1)).alias("events"), F.count_distinct("user").alias("users")
         )
@@ -91,7 +91,7 @@ def log_action_counts(spark: SparkSession, tables_dir: str | None, events: DataF
 def new_pages_per_day(spark: SparkSession, tables_dir: str | None, events: DataFrame | None = None) -> DataFrame:
     """Daily page creations per wiki and distinct titles created."""
     return (
-        _events(spark, tables_dir, events).where(F.col("type") == "new")
+        _events(spark, tables_dir, events, ["type", "wiki", "title"]).where(F.col("type") == "new")
         .groupBy(_day(), "wiki").agg(
             F.count(F.lit(1)).alias("events"), F.count_distinct("title").alias("titles")
         )
@@ -121,7 +121,7 @@ def user_sessions(spark: SparkSession, tables_dir: str | None, gap_seconds: int
     bucket edges, so even an account holding most events is spread over many
     tasks (see ``operators.sessions``).
     """
-    timed = _events(spark, tables_dir, events).where(F.col("user").isNotNull())
+    timed = _events(spark, tables_dir, events, ["user", "wiki"]).where(F.col("user").isNotNull())
     sessions = sessionize(timed, "user", "timestamp", gap_seconds)
     return sessions.select(
         "user",
@@ -143,7 +143,7 @@ def activity_spikes(spark: SparkSession, tables_dir: str | None, window_seconds:
     history gives a standard deviation of exactly zero.
     """
     counts = (
-        _events(spark, tables_dir, events)
+        _events(spark, tables_dir, events, ["wiki"])
         .groupBy("wiki", F.floor(F.col("timestamp") / window_seconds).alias("k"))
         .agg(F.count(F.lit(1)).alias("events"))
     )
@@ -172,7 +172,7 @@ def activity_spikes(spark: SparkSession, tables_dir: str | None, window_seconds:
 
 def anonymous_edit_share(spark: SparkSession, tables_dir: str | None, events: DataFrame | None = None) -> DataFrame:
     """Per wiki, the share of events by unregistered (IP-address) users."""
-    events = _events(spark, tables_dir, events)
+    events = _events(spark, tables_dir, events, ["wiki", "user"])
     counted = events.groupBy("wiki").agg(
         F.count("user").alias("events"),
         F.count(F.when(is_ip_address(F.col("user")), 1)).alias("anonymous"),
@@ -193,7 +193,7 @@ def new_accounts_per_day(spark: SparkSession, tables_dir: str | None, events: Da
 
 def activity_rollup_cube(spark: SparkSession, tables_dir: str | None, events: DataFrame | None = None) -> DataFrame:
     """Counts for every subset of (wiki, type, is_bot), with a grouping bit mask."""
-    events = _events(spark, tables_dir, events).withColumn("is_bot", F.coalesce(F.col("bot"), F.lit(False)))
+    events = _events(spark, tables_dir, events, ["wiki", "type", "bot"]).withColumn("is_bot", F.coalesce(F.col("bot"), F.lit(False)))
     return events.cube("wiki", "type", "is_bot").agg(
         F.grouping_id().cast("int").alias("grouping_level"), F.count(F.lit(1)).alias("events")
     ).select("grouping_level", "wiki", "type", "is_bot", "events")
@@ -201,7 +201,7 @@ def activity_rollup_cube(spark: SparkSession, tables_dir: str | None, events: Da
 
 def daily_activity_by_wiki(spark: SparkSession, tables_dir: str | None, events: DataFrame | None = None) -> DataFrame:
     """Daily events, distinct users and bot events per wiki and type."""
-    return _events(spark, tables_dir, events).groupBy(_day(), "wiki", "type").agg(
+    return _events(spark, tables_dir, events, ["wiki", "type", "user", "bot"]).groupBy(_day(), "wiki", "type").agg(
         F.count(F.lit(1)).alias("events"),
         F.count_distinct("user").alias("users"),
         F.count(F.when(F.col("bot"), 1)).alias("bot_events"),
@@ -210,7 +210,7 @@ def daily_activity_by_wiki(spark: SparkSession, tables_dir: str | None, events:
 
 def top_wikis_per_day(spark: SparkSession, tables_dir: str | None, k: int = 10, events: DataFrame | None = None) -> DataFrame:
     """The ``k`` busiest wikis of each day by true event count."""
-    counts = _events(spark, tables_dir, events).groupBy(_day(), "wiki").agg(F.count(F.lit(1)).alias("events"))
+    counts = _events(spark, tables_dir, events, ["wiki"]).groupBy(_day(), "wiki").agg(F.count(F.lit(1)).alias("events"))
     ranked = top_k_per_group(counts, ["day"], [F.col("events").desc(), F.col("wiki").asc_nulls_last()], k)
     return ranked.select("day", "rank", "wiki", "events")
 

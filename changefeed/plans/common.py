@@ -31,22 +31,23 @@ def topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "topic_records")
 
 
-def parse_records(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def parse_records(records: DataFrame, keep: list[str] | None = None, fields: list[str] | None = None) -> DataFrame:
     """Decode and parse topic records, carrying ``keep`` columns and ``message_key``.
 
-    One output row per input row; nothing is dropped.
+    One output row per input row; nothing is dropped. Only the event columns in
+    ``fields`` are read, by default all.
     """
     keep = list(keep if keep is not None else RECORD_COLUMNS)
     decoded = decode_records(records)
-    return parse_events(decoded, "json_payload", keep + ["message_key"])
+    return parse_events(decoded, "json_payload", keep + ["message_key"], fields=fields)
 
 
-def topic_events(spark: SparkSession, tables_dir: str, keep: list[str] | None = None) -> DataFrame:
-    """Every topic record parsed into event columns (repeats and replays included)."""
+def topic_events(spark: SparkSession, tables_dir: str, keep: list[str] | None = None, fields: list[str] | None = None) -> DataFrame:
+    """Every topic record parsed into event columns, or those in ``fields`` (repeats and replays included)."""
     keep = keep if keep is not None else ["partition", "offset", "timestamp"]
     records = topic_records(spark, tables_dir)
     parsed = parse_records(records.withColumnRenamed("timestamp", "broker_ts"),
-                           [("broker_ts" if c == "timestamp" else c) for c in keep])
+                           [("broker_ts" if c == "timestamp" else c) for c in keep], fields)
     return parsed
 
 
@@ -60,9 +61,9 @@ def with_event_day(events: DataFrame) -> DataFrame:
     return events.withColumn("event_day", F.to_date(event_time(F.col("timestamp"))))
 
 
-def timed_events(spark: SparkSession, tables_dir: str, keep: list[str] | None = None) -> DataFrame:
+def timed_events(spark: SparkSession, tables_dir: str, keep: list[str] | None = None, fields: list[str] | None = None) -> DataFrame:
     """Parsed events that have an event time, with ``event_timestamp`` added."""
-    return with_event_timestamp(topic_events(spark, tables_dir, keep))
+    return with_event_timestamp(topic_events(spark, tables_dir, keep, fields))
 
 
 def silver_events(spark: SparkSession, silver_path: str) -> DataFrame:

@@ -13,7 +13,7 @@ from changefeed.sources.tables import read_table
 
 def _records_with_ids(spark: SparkSession, tables_dir: str, keep: list[str]) -> DataFrame:
     records = topic_records(spark, tables_dir).withColumnRenamed("timestamp", "broker_ts")
-    return with_entity_id(parse_records(records, keep))
+    return with_entity_id(parse_records(records, keep, ["title_url", "timestamp"]))
 
 
 def _has_id(df: DataFrame) -> DataFrame:

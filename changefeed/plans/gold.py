@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changefeed.operators.windows import GOLD_COLUMNS, GOLD_DDL, gold_from_events
+from changefeed.operators.windows import GOLD_COLUMNS, GOLD_DDL, GOLD_FIELDS, gold_from_events
 from changefeed.plans.common import PARSED_EVENTS_SQL, parse_records, silver_events, topic_records
 from changefeed.plans.silver import build_silver, label_dimension
 from changefeed.sources.tables import scan_table, shared_dir, write_gold
@@ -68,7 +68,7 @@ def busiest(gold: DataFrame, k: int = 10) -> DataFrame:
 
 def topic_gold(spark: SparkSession, tables_dir: str, size: str = "5 minutes", slide: str = "2 minutes") -> DataFrame:
     """Gold computed straight from the topic (labels never change a count)."""
-    events = parse_records(topic_records(spark, tables_dir), [])
+    events = parse_records(topic_records(spark, tables_dir), [], GOLD_FIELDS)
     return gold_from_events(events, size, slide)
 
 

@@ -24,7 +24,7 @@ TOP_ITEMS_TRACKED = 10_000
 
 def distinct_users_per_wiki_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct accounts per day and wiki from HLL sketches."""
-    events = timed_events(spark, tables_dir)
+    events = timed_events(spark, tables_dir, fields=["timestamp", "user", "wiki"])
     sketches = events.groupBy(F.to_date("event_timestamp").alias("day"), "wiki").agg(
         F.hll_sketch_agg("user", HLL_LG_K).alias("sketch"), F.count("user").alias("with_user")
     )
@@ -42,7 +42,7 @@ def _kll_quantiles(df: DataFrame, group: str, value, qs: list[float], names: lis
 
 def ingest_lag_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, 95th and 99th percentile of ingest lag per wiki."""
-    events = timed_events(spark, tables_dir, ["timestamp"])
+    events = timed_events(spark, tables_dir, ["timestamp"], ["timestamp", "wiki"])
     return _kll_quantiles(events, "wiki", lag_seconds(), [0.5, 0.95, 0.99], ["p50", "p95", "p99"])
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from changefeed.operators.windows import GOLD_COLUMNS, flatten_windows, window_counts, with_bot_flag, with_event_time
+from changefeed.operators.windows import GOLD_COLUMNS, GOLD_FIELDS, flatten_windows, window_counts, with_bot_flag, with_event_time
 from changefeed.plans.common import parse_records
 from changefeed.streaming import partition_settings, with_settings
 
@@ -50,7 +50,7 @@ def run_watermarked_counts(records: DataFrame, sink_path: str, checkpoint: str,
     in a column ``run``, which tells apart what a restarted stream adds.
     """
     spark = records.sparkSession
-    counts = watermarked_counts(parse_records(records, []), delay)
+    counts = watermarked_counts(parse_records(records, [], GOLD_FIELDS), delay)
     if run is not None:
         counts = counts.withColumn("run", F.lit(run))
     writer = counts.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint)
