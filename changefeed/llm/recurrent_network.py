@@ -55,7 +55,7 @@ class AttentiveRecurrentNet:
         return pooled @ self.weights["out"] + self.weights["out_bias"][0]
 
     def gradients(self, inputs: np.ndarray, mask: np.ndarray, targets: np.ndarray, importance: np.ndarray) -> dict[str, np.ndarray]:
-        """Slopes of the weighted mean log loss for every weight."""
+        """Slopes of the weighted log loss for every weight, and for the `inputs`."""
         traces: dict = {}
         slope = (importance * (sigmoid(self.logits(inputs, mask, traces)) - targets)).astype(np.float32)
         states, focus, pooled = traces["states"], traces["focus"], traces["pooled"]
@@ -66,6 +66,7 @@ class AttentiveRecurrentNet:
         found["attention"] = np.einsum("nw,nws->s", to_score, states)
         to_states = focus[:, :, None] * to_pooled[:, None] + to_score[:, :, None] * self.weights["attention"]
         size = self.hidden
+        found["inputs"] = np.zeros_like(inputs)
         for i, side in enumerate(("forward", "backward")):
             state_weights = self.weights[f"{side}_state"]
             to_given = np.zeros((*inputs.shape[:2], 3 * size), dtype=np.float32)
@@ -83,20 +84,24 @@ class AttentiveRecurrentNet:
                 to_weights[:, 2 * size :] += (reset * state).T @ to_candidate
                 carried = carried * (1 - update) + to_reset_state * reset + to_gates @ state_weights[:, : 2 * size].T
             found |= {f"{side}_in": np.einsum("nwi,nwg->ig", inputs, to_given), f"{side}_state": to_weights, f"{side}_bias": to_given.sum(axis=(0, 1))}
+            found["inputs"] += to_given @ self.weights[f"{side}_in"].T
         return found
 
-    def fit(self, inputs: np.ndarray, mask: np.ndarray, targets: np.ndarray, epochs: int = 12, batch: int = 256, rate: float = 0.01) -> None:
-        """Train by Adam on shuffled batches; both classes weigh the same in total."""
-        random = np.random.default_rng(11)
-        importance = np.where(targets > 0, 0.5 / max(targets.mean(), 1e-6), 0.5 / max(1 - targets.mean(), 1e-6))
-        first, second = ({name: np.zeros_like(value) for name, value in self.weights.items()} for _ in range(2))
-        step = 0
-        for epoch in range(epochs):
-            order = random.permutation(len(inputs))
-            for at in range(0, len(order), batch):
-                rows, step = order[at : at + batch], step + 1
-                for name, slope in self.gradients(inputs[rows], mask[rows], targets[rows], importance[rows] / len(rows)).items():
-                    first[name] = 0.9 * first[name] + 0.1 * slope
-                    second[name] = 0.99 * second[name] + 0.01 * slope**2
-                    change = first[name] / (1 - 0.9**step) / (np.sqrt(second[name] / (1 - 0.99**step)) + 1e-6)
-                    self.weights[name] -= (rate * (1 - epoch / epochs) * change).astype(np.float32)
+
+class Adam:
+    """Changes weights in place by their slopes, each at a pace of its own.
+
+    Weights whose slopes stay far below `floor` hardly change.
+    """
+
+    def __init__(self, weights: dict[str, np.ndarray], floor: float = 1e-6):
+        self.weights, self.floor, self.steps = weights, floor, 0
+        self.first, self.second = ({name: np.zeros_like(value) for name, value in weights.items()} for _ in range(2))
+
+    def step(self, slopes: dict[str, np.ndarray], rate: float) -> None:
+        self.steps += 1
+        for name, value in self.weights.items():
+            self.first[name] = 0.9 * self.first[name] + 0.1 * slopes[name]
+            self.second[name] = 0.99 * self.second[name] + 0.01 * slopes[name] ** 2
+            change = self.first[name] / (1 - 0.9**self.steps) / (np.sqrt(self.second[name] / (1 - 0.99**self.steps)) + self.floor)
+            value -= (rate * change).astype(value.dtype)

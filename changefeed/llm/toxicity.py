@@ -1,8 +1,9 @@
 """Toxic documents, found by a recurrent network over overlapping windows.
 
-Each word enters the network with two inputs: how strongly the whole word, and
-how strongly its first characters, point to toxic documents. The network reads
-windows of words in both directions; the most toxic windows decide.
+Each word enters the network with learned vectors of the word and of its letters,
+and with two scores: how strongly the whole word, and how strongly its first
+characters, point to toxic documents. The network reads windows of words in both
+directions; the most toxic windows decide.
 """
 
 from __future__ import annotations
@@ -15,9 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changefeed.llm.recurrent_network import AttentiveRecurrentNet
+from changefeed.llm.recurrent_network import Adam, AttentiveRecurrentNet
 from changefeed.llm.tables import stored
 from changefeed.llm.training import fit_logistic, sigmoid, training_sample
+from changefeed.llm.word_vectors import WordVectors, spell
 from changefeed.llm.words import Block, Words, blocks, find_words, prefix_hashes, span_hashes
 from changefeed.sources.tables import read_table
 
@@ -28,7 +30,14 @@ WINDOW_STEP = 32
 PREDICT_FROM = 0.3
 #: Lengths in bytes of the word beginnings that serve as character inputs.
 BEGINNINGS = range(3, 9)
+#: Of this share of the words, training shows only letters, so that the network can judge unknown words.
+LETTERS_ONLY = 0.4
+#: Words and spellings of few training documents have slopes below this, so they are not learned by heart.
+VECTOR_FLOOR = 0.003
 _LEAST_DOCUMENTS = 3
+#: Words of training windows are cut to this many bytes, which bounds what the driver holds.
+_TRAINING_WORD_BYTES = 64
+_WINDOWS_AT_ONCE = 2048
 _TABLE_LOG2 = 20
 
 _LETTERS = np.arange(256, dtype=np.uint8)
@@ -80,22 +89,68 @@ class Evidence:
         return found
 
 
+class WindowReader:
+    """The network with the word vectors that feed it."""
+
+    def __init__(self):
+        self.vectors = WordVectors()
+        self.network = AttentiveRecurrentNet(inputs=2 + 2 * self.vectors.size)
+
+    def logits(self, block: Block, words: Words, hashes: np.ndarray, evidence: np.ndarray, place: np.ndarray, mask: np.ndarray) -> np.ndarray:
+        """One logit per window; a long text is read some windows at a time."""
+        found = np.zeros(len(place))
+        for at in range(0, len(place), _WINDOWS_AT_ONCE):
+            part = slice(at, at + _WINDOWS_AT_ONCE)
+            near = slice(place[part].min(), place[part].max() + 1)
+            inputs = np.hstack([evidence[near], self.vectors.read(spell(block.data, words.start[near], words.end[near], hashes[near]))])
+            found[part] = self.network.logits(inputs[place[part] - near.start] * mask[part, :, None], mask[part])
+        return found
+
+    def fit(self, texts: list[bytes], evidence: np.ndarray, toxic: np.ndarray, steps: int = 250, batch: int = 256, rate: float = 0.01) -> None:
+        """Train on the texts of single windows, with the evidence of all their words; both classes weigh the same in total."""
+        random = np.random.default_rng(11)
+        data = np.frombuffer(b" ".join(texts), dtype=np.uint8)
+        words = find_words(Block(0, data, np.array([0, len(data)])))
+        hashes = span_hashes(prefix_hashes(data), words.start, words.end)
+        counts = np.array([text.count(b" ") + 1 for text in texts], dtype=int)
+        place, mask, _ = _windows(counts)
+        importance = np.where(toxic > 0, 0.5 / max(toxic.sum(), 1), 0.5 / max((1 - toxic).sum(), 1)) * len(toxic)
+        known = 2 + self.vectors.size
+        network, vectors = Adam(self.network.weights), Adam(self.vectors.weights, VECTOR_FLOOR)
+        epochs = -(-steps * batch // max(len(texts), batch))
+        for epoch in range(epochs):
+            order = random.permutation(len(texts))
+            for at in range(0, len(order), batch):
+                rows = order[at : at + batch]
+                seen = mask[rows] > 0
+                chosen = place[rows][seen]
+                spelled = spell(data, words.start[chosen], words.end[chosen], hashes[chosen])
+                shown = np.ones((len(chosen), 2 + 2 * self.vectors.size), dtype=np.float32)
+                shown[random.random(len(chosen)) < LETTERS_ONLY, :known] = 0
+                inputs = np.zeros((*seen.shape, shown.shape[1]), dtype=np.float32)
+                inputs[seen] = np.hstack([evidence[chosen], self.vectors.read(spelled)]) * shown
+                slopes = self.network.gradients(inputs, mask[rows], toxic[rows], importance[rows] / len(rows))
+                to_vectors = (slopes["inputs"][seen] * shown)[:, 2:]
+                network.step(slopes, rate * (1 - epoch / epochs))
+                vectors.step(self.vectors.gradients(spelled, to_vectors), rate * (1 - epoch / epochs))
+
+
 @dataclass
 class ToxicityModel:
     evidence: Evidence
-    network: AttentiveRecurrentNet
+    reader: WindowReader
     calibration: np.ndarray
 
 
-def _windows(inputs: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All overlapping windows of each document: inputs, mask and owning document."""
-    per_doc = np.where(words.counts > 0, 1 + np.maximum(0, -(-(words.counts - WINDOW_WORDS) // WINDOW_STEP)), 0)
+def _windows(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All overlapping windows of documents with these word counts: word numbers, mask and owning document."""
+    per_doc = np.where(counts > 0, 1 + np.maximum(0, -(-(counts - WINDOW_WORDS) // WINDOW_STEP)), 0)
     doc = np.repeat(np.arange(len(per_doc)), per_doc)
     turn = np.arange(len(doc)) - np.repeat(np.cumsum(per_doc) - per_doc, per_doc)
-    first = np.cumsum(words.counts) - words.counts
+    first = (np.cumsum(counts) - counts)[doc, None]
     place = turn[:, None] * WINDOW_STEP + np.arange(WINDOW_WORDS)
-    mask = place < words.counts[doc, None]
-    return inputs[np.where(mask, place + first[doc, None], 0)] * mask[:, :, None], mask.astype(np.float32), doc
+    mask = place < counts[doc, None]
+    return first + np.where(mask, place, 0), mask.astype(np.float32), doc
 
 
 def _summary(logits: np.ndarray, doc: np.ndarray, documents: int) -> np.ndarray:
@@ -157,42 +212,46 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = S
             labels, order = batch.column(0).to_numpy(), batch.column(2)
             for block, words, features in _word_blocks(batch.column(1)):
                 own = labels[block.first :][: len(block)]
-                inputs, mask, doc = _windows(shared.value.inputs(features, own[words.doc]), words)
-                strength = inputs.sum(axis=(1, 2))
+                inputs = shared.value.inputs(features, own[words.doc])
+                place, mask, doc = _windows(words.counts)
+                strength = (inputs.sum(axis=1)[place] * mask).sum(axis=1)
                 ranked = np.lexsort((-strength, doc))
-                place = np.arange(len(doc)) - np.searchsorted(doc[ranked], doc[ranked])
-                chosen = ranked[place < np.where(own[doc[ranked]] == 1, 1, 2)]
-                rows = [x.tobytes() for x in np.concatenate([inputs[chosen], mask[chosen, :, None]], axis=2).astype(np.float32)]
-                yield pa.RecordBatch.from_arrays([pa.array(own[doc[chosen]]), order.take(pa.array(block.first + doc[chosen])), pa.array(rows, pa.binary())], ["label", "mixed", "window"])
-
-    rows = sample.select("label", "text", "mixed").mapInArrow(suspicious, "label int, mixed long, window binary").orderBy("mixed", "window").collect()
-    windows = np.frombuffer(b"".join(row["window"] for row in rows), dtype=np.float32).reshape(len(rows), WINDOW_WORDS, 3)
-    network = AttentiveRecurrentNet(inputs=2)
-    network.fit(windows[:, :, :2], windows[:, :, 2], np.array([row["label"] for row in rows], dtype=np.float32))
-    rows = _summaries(sample, evidence, network, ["label", "share", "mixed"]).orderBy("mixed").collect()
+                turn = np.arange(len(doc)) - np.searchsorted(doc[ranked], doc[ranked])
+                chosen = ranked[turn < np.where(own[doc[ranked]] == 1, 1, 2)]
+                spans = [at[shown > 0] for at, shown in zip(place[chosen], mask[chosen], strict=True)]
+                texts = [b" ".join(block.data[a : min(b, a + _TRAINING_WORD_BYTES)].tobytes() for a, b in zip(words.start[at], words.end[at], strict=True)) for at in spans]
+                columns = [pa.array(own[doc[chosen]]), order.take(pa.array(block.first + doc[chosen])), pa.array(texts, pa.binary()), pa.array([inputs[at].tobytes() for at in spans], pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["label", "mixed", "words", "evidence"])
+
+    rows = sample.select("label", "text", "mixed").mapInArrow(suspicious, "label int, mixed long, words binary, evidence binary").orderBy("mixed", "words").collect()
+    reader = WindowReader()
+    scores = np.frombuffer(b"".join(row["evidence"] for row in rows), dtype=np.float32).reshape(-1, 2)
+    reader.fit([bytes(row["words"]) for row in rows], scores, np.array([row["label"] for row in rows], dtype=np.float32))
+    rows = _summaries(sample, evidence, reader, ["label", "share", "mixed"]).orderBy("mixed").collect()
     measures = np.array([row["summary"] for row in rows]).reshape(len(rows), -1)
     toxic, weights = np.array([[row["label"]] for row in rows], dtype=float), np.array([row["share"] for row in rows])
-    return ToxicityModel(evidence, network, fit_logistic(measures, toxic, weights, steps=1500, decay=1e-4))
+    return ToxicityModel(evidence, reader, fit_logistic(measures, toxic, weights, steps=1500, decay=1e-4))
 
 
-def _summaries(rows: DataFrame, evidence: Evidence, network: AttentiveRecurrentNet, kept: list[str]) -> DataFrame:
+def _summaries(rows: DataFrame, evidence: Evidence, reader: WindowReader, kept: list[str]) -> DataFrame:
     """The `kept` columns with a `summary` of all windows of each whole text.
 
     With a `label` among the columns, a document's own share is taken out of the
     evidence.
     """
-    shared = rows.sparkSession.sparkContext.broadcast((evidence, network))
+    shared = rows.sparkSession.sparkContext.broadcast((evidence, reader))
     rows = rows.select(*kept, F.col("text").cast("string").alias("text"))
     schema = rows.drop("text").withColumn("summary", F.array(F.lit(0.0))).schema
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        evidence, network = shared.value
+        evidence, reader = shared.value
         for batch in batches:
             for block, words, features in _word_blocks(batch.column("text")):
                 part = batch.slice(block.first, len(block))
                 own = part.column("label").to_numpy()[words.doc] if "label" in kept else None
-                inputs, mask, doc = _windows(evidence.inputs(features, own), words)
-                summary = _summary(network.logits(inputs, mask) if len(doc) else np.zeros(0), doc, len(block))
+                place, mask, doc = _windows(words.counts)
+                logits = reader.logits(block, words, features[0], evidence.inputs(features, own), place, mask)
+                summary = _summary(logits, doc, len(block))
                 lists = pa.ListArray.from_arrays(pa.array(np.arange(len(block) + 1, dtype=np.int32) * 4), pa.array(summary.ravel()))
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], lists], schema.names)
 
@@ -210,7 +269,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel | None) -> DataFra
     weights = [float(x) for x in model.calibration[:, 0]]
     total = sum((F.col("summary")[i] * weight for i, weight in enumerate(weights[:-1])), F.lit(weights[-1]))
     chance = F.when(F.col("summary")[3] > 0, 1 / (1 + F.exp(-total))).otherwise(0.0)
-    scored = _summaries(documents, model.evidence, model.network, ["doc_id"]).select("doc_id", chance.alias("score"))
+    scored = _summaries(documents, model.evidence, model.reader, ["doc_id"]).select("doc_id", chance.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= PREDICT_FROM).cast("int"))
 
 

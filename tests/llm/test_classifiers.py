@@ -9,6 +9,7 @@ from changefeed.llm.compression_quality import score_quality, train_quality
 from changefeed.llm.language_codes import codewords, identify_languages, keep_identified, train_language_codes
 from changefeed.llm.recurrent_network import AttentiveRecurrentNet
 from changefeed.llm.toxicity import score_toxicity, train_toxicity
+from changefeed.llm.word_vectors import WordVectors, spell
 
 SYLLABLES = {"aa": ("ka", "lo", "mi"), "bb": ("ter", "sun", "gra"), "cc": ("éu", "oi", "que"), "dd": ("шо", "на", "ве")}
 
@@ -59,6 +60,28 @@ def test_toxicity_of_held_out_texts(make_documents, prose, odd_documents):
     assert np.mean([scores[i] == (i % 4 == 0) for i in range(0, 400, 5)]) > 0.95
     assert all(0 <= row["score"] <= 1 for row in score_toxicity(odd_documents, model).collect())
     assert train_toxicity(documents, labels.limit(0)) is None
+    assert score_toxicity(make_documents([]), model).count() == 0
+    # Misspelt so that neither the words nor their beginnings occur in any training document.
+    unseen = make_documents((i, text(i).replace("blarghead", "zlarghead" if i % 8 else "xxblargheads")) for i in range(400, 480))
+    scores = {row["doc_id"]: row["predicted"] for row in score_toxicity(unseen, model).collect()}
+    assert np.mean([scores[i] == (i % 4 == 0) for i in scores]) > 0.95
+
+
+def test_word_vectors_depend_on_the_word_alone():
+    data = np.frombuffer("ab abc éab".encode(), dtype=np.uint8)
+    hashes = np.array([1, 2, 3], dtype=np.uint64) << np.uint64(50)
+    words = spell(data, np.array([0, 3, 7]), np.array([2, 6, 11]), hashes)
+    alone = spell(data[3:6], np.array([0]), np.array([3]), hashes[1:2])
+    assert words.lengths.tolist() == [2, 3, 4] and words.letters[2:5].tolist() == alone.letters.tolist()
+    random, vectors = np.random.default_rng(0), WordVectors(2)
+    assert not vectors.read(words).any()
+    vectors.weights = {name: random.normal(size=value.shape) for name, value in vectors.weights.items()}
+    slopes = random.normal(size=(3, 4))
+    found = vectors.gradients(words, slopes)
+    for name, at in (("word", (words.word[1], 1)), ("letters", (words.letters[3], 0))):
+        before = (vectors.read(words) * slopes).sum()
+        vectors.weights[name][at] += 1
+        assert abs((vectors.read(words) * slopes).sum() - before - found[name][at]) < 1e-5
 
 
 def test_network_gradients_match_differences():
