@@ -8,6 +8,9 @@ more than once; pass ``slide=size`` for true totals.
 
 from __future__ import annotations
 
+from math import gcd
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,11 +52,17 @@ def window_counts(
 ) -> DataFrame:
     """Count events per window and key; rows with a NULL time count nowhere.
 
-    Spark expands each row into its windows and aggregates partially before
-    the shuffle, so the shuffle carries one row per window and key per task.
+    Overlapping windows are added up from counts of short spans that fit into all
+    of them (a minute, by default), so each event is counted once and only counts
+    are copied into several windows. A stream counts its events in every window
+    directly, which keeps it to one stateful step.
     """
     keys = GOLD_KEYS if keys is None else keys
-    return df.groupBy(F.window(time_col, size, slide), *keys).count()
+    if size == slide or df.isStreaming:
+        return df.groupBy(F.window(time_col, size, slide), *keys).count()
+    span = gcd(*(pd.Timedelta(length) // pd.Timedelta(microseconds=1) for length in (size, slide)))
+    spans = df.groupBy(F.window(time_col, f"{span} microseconds").alias("span"), *keys).count()
+    return spans.groupBy(F.window("span.start", size, slide), *keys).agg(F.sum("count").alias("count"))
 
 
 def flatten_windows(counts: DataFrame, keys: list[str] | None = None) -> DataFrame:

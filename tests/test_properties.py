@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import json
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from changefeed.operators.enrich import enrich_events, with_entity_id
-from changefeed.operators.windows import gold_from_events
+from changefeed.operators.windows import gold_from_events, window_counts
 from changefeed.functions.events import parse_events
 
 # Generated change events: small time range, few wikis, optional fields missing.
@@ -71,8 +73,6 @@ def test_enrichment_preserves_rows(spark, events):
                        max_size=120),
        k=st.integers(1, 6))
 def test_two_phase_top_k_equals_a_plain_sort(spark, counts, k):
-    from pyspark.sql import functions as F
-
     from changefeed.operators.ranking import top_k_per_group
 
     rows = {}
@@ -108,3 +108,12 @@ def test_bucketed_sessions_equal_one_ordered_pass(spark, events, bucket):
             session.append((t, w))
         expected.append((user, session[0][0], session[-1][0], len(session), len({x for _, x in session if x})))
     assert got == sorted(expected)
+
+
+@pytest.mark.parametrize(("size", "slide"), [("5 minutes", "2 minutes"), ("90 seconds", "40 seconds"), ("1 hour", "7 minutes"), ("10 minutes", "10 minutes")])
+def test_windows_from_spans_equal_direct_counts(spark, size, slide):
+    events = spark.range(-300, 700).selectExpr("timestamp_micros(if(id % 50 = 0, null, id * 7300001)) as event_timestamp", "if(id % 3 = 0, null, id % 2) as wiki")
+    direct = events.groupBy(F.window("event_timestamp", size, slide), "wiki").count()
+    found = window_counts(events, size, slide, keys=["wiki"])
+    assert found.dtypes == direct.dtypes
+    assert found.exceptAll(direct).isEmpty() and direct.exceptAll(found).isEmpty()
