@@ -116,22 +116,26 @@ def append_silver(spark: SparkSession, df: DataFrame, table: str, path: str) ->
 
 
 PARTITION_OVERWRITE = "spark.sql.sources.partitionOverwriteMode"
+#: A task keeps up to this many partitions' files open at once, and sorts only the rows of further partitions.
+OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 
 
 def overwrite_partitions(df: DataFrame, target: str, partition_by: list[str], fmt: str = "parquet") -> None:
     """Write ``df`` replacing only the partitions it contains (idempotent per key).
 
     ``target`` is a folder, or the name of a catalog table, which is created in
-    format ``fmt`` if absent. A table gets its columns by name.
+    format ``fmt`` if absent. A table gets its columns by name. Rows go to their
+    partitions' files as they come, so a task need not hold and sort all of its rows.
     """
+    spark = df.sparkSession
     if "/" in target:
-        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).format(fmt).save(target)
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).format(fmt)
+        with_settings(spark, OPEN_FILES, lambda: writer.save(target))
         return
-    spark = df.sparkSession
     if not spark.catalog.tableExists(target):
         df.limit(0).write.mode("ignore").partitionBy(*partition_by).format(fmt).saveAsTable(target)
     columns = spark.table(target).columns
-    with_settings(spark, {PARTITION_OVERWRITE: "dynamic"}, lambda: df.select(*columns).write.mode("overwrite").insertInto(target))
+    with_settings(spark, OPEN_FILES | {PARTITION_OVERWRITE: "dynamic"}, lambda: df.select(*columns).write.mode("overwrite").insertInto(target))
 
 
 def write_gold(df: DataFrame, table: str, mode: str = "overwrite", fmt: str = "parquet") -> None:

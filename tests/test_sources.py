@@ -5,7 +5,11 @@ from __future__ import annotations
 import json
 import uuid
 
-from changefeed.sources.tables import append_silver, ensure_namespace, publish_records, scan_table
+import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
+
+from changefeed.sources.tables import append_silver, ensure_namespace, overwrite_partitions, publish_records, scan_table
 from changefeed.sources.topic import TOPIC_RECORD_DDL, read_event_stream
 
 
@@ -41,3 +45,16 @@ def test_append_gains_columns_by_name(spark, scratch):
     rows = sorted(tuple(r) for r in scan_table(spark, table).select("id", "wiki", "label").collect())
     assert rows == [(1, "a", None), (2, "b", "x")]
     assert scan_table(spark, table).columns == ["id", "wiki", "label"]
+
+
+@pytest.mark.parametrize("named", [False, True])
+def test_partitions_are_written_without_sorting_a_task(spark, scratch, named):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    open_files = F.udf(lambda _: TaskContext.get().getLocalProperty(setting))
+    rows = spark.range(100).select("id", open_files("id").alias("open_files"), (F.col("id") % 40).alias("part"))
+    target = f"parts_{uuid.uuid4().hex[:8]}" if named else f"{scratch}/parts"
+    overwrite_partitions(rows, target, ["part"])
+    written = scan_table(spark, target).collect()
+    assert sorted((row["id"], row["part"]) for row in written) == [(i, i % 40) for i in range(100)]
+    assert all(int(row["open_files"] or 0) > 1 for row in written)
+    assert spark.conf.get(setting, "0") == "0"
