@@ -14,11 +14,12 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, BooleanType, StructField, StructType
+from pyspark.sql.types import BinaryType
 
-from changefeed.llm.tables import rows_with_text, stored, text_of
+from changefeed.llm.tables import stored
 from changefeed.llm.words import blocks
 from changefeed.sources.tables import read_table
 
@@ -42,11 +43,11 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
     that repeat both doc_id and text share their verdict. Other columns are
     ignored.
     """
-    hashes = stored(_hashed(documents.select("doc_id", "text")).select("row.doc_id", "hash"), "text-hashes")
-    tagged = _tagged(hashes.select(F.struct("doc_id").alias("row"), "hash"), repeated_slots(hashes))
+    hashes = stored(documents.select("doc_id", text_hash(documents["text"]).alias("hash")), "text-hashes")
+    tagged = hashes.withColumn("repeated", repeated_hash(hashes["hash"], repeated_slots(hashes)).isNotNull())
     digest = F.lower(F.hex("hash")).alias("text_sha256")
-    alone = tagged.where("not repeated").select("row.doc_id", F.col("row.doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), digest)
-    suspects = tagged.where("repeated").select("row.doc_id", "hash")
+    alone = tagged.where("not repeated").select("doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), digest)
+    suspects = tagged.where("repeated").select("doc_id", "hash")
     groups = suspects.groupBy("hash").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     return alone.union(suspects.join(groups, "hash").select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), digest))
 
@@ -57,14 +58,24 @@ def keep_last_of_equal_texts(documents: DataFrame) -> DataFrame:
     Texts are compared as in `exact_duplicates`. All columns are returned as they
     came. Exactly one row of every group stays, also where doc_ids are null or
     repeated.
+
+    The rows to keep are chosen from ids and hashes alone. Whole rows are then
+    matched by hash and doc_id together, so that the copies of a frequent text
+    spread over all tasks.
     """
-    hashed = _hashed(documents)
-    tagged = _tagged(hashed, repeated_slots(hashed.select("hash")))
-    alone = tagged.where("not repeated").select("row.*")
-    suspects = tagged.where("repeated")
-    last = suspects.groupBy("hash").agg(F.max("row.doc_id").alias("keep_id"))
-    winners = suspects.join(last, "hash").where(F.col("row.doc_id").eqNullSafe(F.col("keep_id")))
-    return alone.union(winners.dropDuplicates(["hash"]).select("row.*"))
+    hashes = stored(documents.select("doc_id", text_hash(documents["text"]).alias("hash")), "text-hashes")
+    slots = repeated_slots(hashes)
+    suspects = hashes.select("doc_id", repeated_hash(hashes["hash"], slots).alias("hash")).where("hash is not null")
+    last = suspects.groupBy("hash", "doc_id").agg(F.count("*").alias("rows")).groupBy("hash").agg(F.max(F.struct("doc_id", "rows")).alias("last"))
+    last = stored(last.select(F.col("hash").alias("last_hash"), F.col("last.doc_id").alias("last_id"), (F.col("last.rows") > 1).alias("tied")), "last-of-equal-texts")
+
+    row = F.struct(*(documents[name] for name in documents.columns)).alias("row")
+    tagged = documents.select(row, repeated_hash(documents["text"], slots, of_text=True).alias("hash"))
+    alone = tagged.where("hash is null")
+    winners = tagged.where("hash is not null").join(last, (F.col("hash") == F.col("last_hash")) & F.col("row.doc_id").eqNullSafe(F.col("last_id")))
+    if last.where("tied").head():  # some rows repeat both doc_id and text
+        winners = winners.where("not tied").union(winners.where("tied").dropDuplicates(["hash"]))
+    return alone.select("row.*").union(winners.select("row.*"))
 
 
 def repeated_slots(hashes: DataFrame) -> np.ndarray:
@@ -126,35 +137,38 @@ def _slots(hashes: pa.Array, slots: int) -> np.ndarray:
     return (words[:, :2] % np.uint64(slots)).astype(np.int64)
 
 
-def _hashed(documents: DataFrame) -> DataFrame:
-    """Each row as one struct `row`, with the SHA-256 `hash` of its lower-cased text."""
-    rows = rows_with_text(documents)
-    schema = StructType([rows.schema["row"], StructField("hash", BinaryType())])
+def _digests(texts: pa.Array) -> pa.Array:
+    found = []
+    for block in blocks(texts, fold_case=True):
+        data, bounds = memoryview(block.data), block.bounds.tolist()
+        found += [hashlib.sha256(data[a:b]).digest() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+    return pa.array(found, pa.binary())
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for block in blocks(text_of(batch), fold_case=True):
-                data, bounds = memoryview(block.data), block.bounds.tolist()
-                found += [hashlib.sha256(data[a:b]).digest() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["row", "hash"])
 
-    return rows.mapInArrow(digest, schema)
+def text_hash(text: Column) -> Column:
+    """The SHA-256 digest of each lower-cased text; a null text counts as empty."""
 
+    def digest(texts: pa.Array) -> pa.Array:
+        return _digests(texts)
 
-def _tagged(hashed: DataFrame, bits: np.ndarray) -> DataFrame:
-    """Second pass: say of each row whether its hash can occur more than once."""
-    shared = hashed.sparkSession.sparkContext.broadcast(bits)
-    schema = StructType([*hashed.schema.fields, StructField("repeated", BooleanType())])
+    return F.arrow_udf(digest, BinaryType())(text.cast("string"))
 
-    def tag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = shared.value
-        for batch in batches:
-            slots = _slots(batch.column(1), 8 * len(bits))
-            hit = (bits[slots // 8] >> (7 - slots % 8).astype(np.uint8)) & 1
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(hit.all(axis=1))], ["row", "hash", "repeated"])
 
-    return hashed.mapInArrow(tag, schema)
+def repeated_hash(values: Column, bits: np.ndarray, of_text: bool = False) -> Column:
+    """Second pass: each hash that can occur more than once, null for all others.
+
+    With `of_text` the values are texts, which are hashed first. Spark copies a
+    deterministic function into every filter on its result and would hash twice.
+    """
+    shared = SparkSession.active().sparkContext.broadcast(bits)
+
+    def repeated(values: pa.Array) -> pa.Array:
+        hashes, bits = _digests(values) if of_text else values, shared.value
+        slots = _slots(hashes, 8 * len(bits))
+        hit = (bits[slots // 8] >> (7 - slots % 8).astype(np.uint8)) & 1
+        return pc.if_else(pa.array(hit.all(axis=1)), hashes, None)
+
+    return F.arrow_udf(repeated, BinaryType()).asNondeterministic()(values.cast("string") if of_text else values)
 
 
 def exact_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

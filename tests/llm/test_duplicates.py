@@ -97,3 +97,12 @@ def test_one_row_of_equal_texts_stays_without_ids(odd_documents):
     assert kept.columns == odd_documents.columns
     assert sorted(row["doc_id"] for row in kept.collect()) == [2, 4, 5, 6, 7, 8, 90, 91]
     assert exact_duplicates(odd_documents.limit(0)).count() == 0
+
+
+def test_copies_of_a_frequent_text_are_matched_by_id_too(make_documents):
+    """Whole rows are spread by hash and doc_id, and no Python step takes in columns other than the text."""
+    documents = make_documents([(i, "HOT text") for i in range(50)] + [(50, "alone")])
+    kept = keep_last_of_equal_texts(documents)
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert "last_id" in plan and "MapInArrow" not in plan
+    assert sorted(row["doc_id"] for row in kept.collect()) == [49, 50]
