@@ -122,9 +122,10 @@ def is_json_object(text: Column) -> Column:
 def _text_or_null(value: Column, text: Column, name: str) -> Column:
     """A text field's value, NULL where the JSON holds an object, an array or a boolean.
 
-    Only values that read like one are looked up again with their JSON type.
+    Only values that read like one are looked up again with their JSON type;
+    a missing value is not, since most events lack several fields.
     """
-    suspect = value.rlike(r"^(\{|\[|true$|false$)")
+    suspect = F.coalesce(value.startswith("{") | value.startswith("[") | value.isin("true", "false"), F.lit(False))
     kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), f"$['{name}']", "variant"))
     return F.when(~suspect | (kind == "STRING"), value)
 

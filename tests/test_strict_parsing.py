@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from changefeed.functions.events import event_time, is_json_object, parse_events
+from changefeed.functions.events import _text_or_null, event_time, is_json_object, parse_events
 from changefeed.plans.activity import activity_spikes
 from changefeed.plans.parsing import validate_records
 
@@ -53,3 +53,10 @@ def test_spikes_treat_a_missing_wiki_as_a_wiki(spark):
     events = spark.createDataFrame(rows, "wiki string, timestamp long")
     last = [row for row in activity_spikes(spark, None, events=events).collect() if row["events"] == 9]
     assert {row["wiki"]: (row["baseline_mean"], row["baseline_std"], row["z"], row["spike"]) for row in last} == {"a": (2.0, 1.0, 7.0, True), None: (2.0, 1.0, 7.0, True)}
+
+
+def test_missing_text_is_not_looked_up_again(spark):
+    """A second look at the record would raise the error that stands in for it here."""
+    values = spark.createDataFrame([(None,), ("plain",), ("truely",), ("",)], "value string")
+    record = F.raise_error(F.concat(F.lit("parsed again: "), F.coalesce("value", F.lit("missing")))).cast("string")
+    assert [row[0] for row in values.select(_text_or_null(F.col("value"), record, "title")).collect()] == [None, "plain", "truely", ""]
