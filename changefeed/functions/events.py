@@ -8,6 +8,9 @@ mistyped field becomes NULL while its siblings survive.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -119,15 +122,30 @@ def is_json_object(text: Column) -> Column:
     return F.coalesce(F.json_object_keys(text).isNotNull() & members.isNotNull() & _is_single_value(text), F.lit(False))
 
 
+def _is_suspect(value: Column) -> Column:
+    """True when a text field's value reads like an object, an array or a boolean (never NULL)."""
+    return F.coalesce(value.startswith("{") | value.startswith("[") | value.isin("true", "false"), F.lit(False))
+
+
 def _text_or_null(value: Column, text: Column, name: str) -> Column:
     """A text field's value, NULL where the JSON holds an object, an array or a boolean.
 
     Only values that read like one are looked up again with their JSON type;
     a missing value is not, since most events lack several fields.
     """
-    suspect = F.coalesce(value.startswith("{") | value.startswith("[") | value.isin("true", "false"), F.lit(False))
     kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), f"$['{name}']", "variant"))
-    return F.when(~suspect | (kind == "STRING"), value)
+    return F.when(~_is_suspect(value) | (kind == "STRING"), value)
+
+
+def _mistyped_texts(event: Column, text: Column, names: list[str]) -> Column:
+    """Names of the text fields for which the JSON holds an object, an array or a boolean.
+
+    Records without a suspect value skip the search, which would parse them once more.
+    """
+    values = {name: event.getField(name) for name in names}
+    removed = [F.when(value.isNotNull() & _text_or_null(value, text, name).isNull(), F.lit(name)) for name, value in values.items()]
+    some = reduce(or_, map(_is_suspect, values.values()), F.lit(False))
+    return F.when(some, F.array_compact(F.array(*removed))).otherwise(F.array().cast("array<string>"))
 
 
 def _with_corrupt(schema: T.StructType) -> T.StructType:
@@ -156,8 +174,10 @@ def event_fields(struct_col: str = "event") -> list[Column]:
 
 
 def _event_value(field: T.StructField) -> Column:
-    value = F.col("_event").getField(field.name)
-    return _text_or_null(value, F.col("_text"), field.name) if isinstance(field.dataType, T.StringType) else value
+    keep = F.col("_ok")
+    if isinstance(field.dataType, T.StringType):
+        keep &= ~F.array_contains("_mistyped", field.name)
+    return F.when(keep, F.col("_event").getField(field.name))
 
 
 def parse_events(df: DataFrame, payload_col: str = "json_payload", keep: list[str] | None = None,
@@ -178,17 +198,17 @@ def parse_events(df: DataFrame, payload_col: str = "json_payload", keep: list[st
     stage = df.select(*keep, parsed.alias("_event"), text.alias("_text"))
     clean = F.col("_event").getField(CORRUPT_COLUMN).isNull()
     ok = (clean & _is_single_value(F.col("_text"))) | is_json_object(F.col("_text"))
-    gated = stage.select(*keep, "_event", "_text", ok.alias("_ok"))
+    # The fields' own expressions stay short, since Java does not compile the method of a long projection.
+    texts = [field.name for field, _ in wanted if isinstance(field.dataType, T.StringType)]
+    mistyped = _mistyped_texts(F.col("_event"), F.col("_text"), texts)
+    gated = stage.select(*keep, "_event", "_text", ok.alias("_ok"), mistyped.alias("_mistyped"))
     extra = []
     if corrupt_col:
         bad = ~F.coalesce("_ok", F.lit(False)) | F.col("_event").isNull() | F.col("_event").getField(CORRUPT_COLUMN).isNotNull()
         extra = [F.when(bad & F.col("_text").isNotNull(), F.col("_text")).alias(corrupt_col)]
     return gated.select(
         *keep,
-        *[
-            F.when(F.col("_ok"), _event_value(f)).alias(name)
-            for f, name in wanted
-        ],
+        *[_event_value(field).alias(name) for field, name in wanted],
         *extra,
     )
 

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from changefeed.operators.enrich import batch_profile, enrich_events, pad_metadata
 from changefeed.plans.common import silver_events, with_event_day
 from changefeed.plans.silver import SILVER_COLUMNS, parsed_with_ids
-from changefeed.sources.tables import ensure_namespace, overwrite_partitions, path_exists
+from changefeed.sources.tables import checkpoint_root, ensure_namespace, overwrite_partitions, path_exists
 from changefeed.streaming import partition_settings, with_settings
 
 BATCH_KEYS = ["event_day", "stream_id", "batch_id"]
@@ -34,24 +34,26 @@ Resolver = Callable[[DataFrame], DataFrame]
 def snapshot_resolver(entities: DataFrame) -> Resolver:
     """Resolve ids from a stored dimension (no external calls).
 
-    The dimension is first cut down to the batch's distinct ids with a
-    semi-join; a micro-batch's id list is small, so AQE broadcasts it and the
-    entity table is filtered in place instead of being shuffled every batch.
+    The dimension is worked out once and stored, since every micro-batch needs
+    it, and then cut down to the batch's distinct ids with a semi-join.
     """
+    checkpoint_root(entities.sparkSession)
+    stored = entities.checkpoint(eager=True)
 
     def resolve(ids: DataFrame) -> DataFrame:
-        return entities.join(ids.select("qid").distinct(), "qid", "left_semi")
+        return stored.join(ids.select("qid").distinct(), "qid", "left_semi")
 
     return resolve
 
 
 def enrich_batch(batch: DataFrame, resolver: Resolver, looked_up: bool = False) -> DataFrame | None:
-    """Enrich one parsed micro-batch; None when the batch is empty.
+    """Enrich one parsed (and persisted) micro-batch; None when the batch is empty.
 
     One aggregate gives the row count and the number of distinct ids; a batch
     without ids gets NULL metadata and makes no lookup.  When ``looked_up`` is
     set the resolved dimension is materialized once, so retried tasks of the
-    write never repeat the external calls.
+    write never repeat the external calls.  Only events with an id are joined
+    to it; the others, most of a usual batch, are neither shuffled nor sorted.
     """
     profile = batch_profile(batch).first()
     if profile["records"] == 0:
@@ -62,7 +64,8 @@ def enrich_batch(batch: DataFrame, resolver: Resolver, looked_up: bool = False)
     dim = resolver(ids)
     if looked_up:
         dim = dim.checkpoint(eager=True)
-    return enrich_events(batch, dim)
+    has_id = F.coalesce(F.col("qid") != "", F.lit(False))
+    return enrich_events(batch.where(has_id), dim).unionByName(pad_metadata(batch.where(~has_id)))
 
 
 def silver_batch_writer(silver: str, resolver: Resolver, stream_id: str,

@@ -73,6 +73,13 @@ def test_batch_without_ids_gets_null_labels(spark, scratch):
     assert [(r.label, r.desc) for r in out.collect()] == [(None, None)]
 
 
+def test_stored_dimension_is_worked_out_once(spark):
+    entities = spark.range(1).select(F.lit("Q1").alias("qid"), F.current_timestamp().cast("string").alias("label"), F.lit("").alias("desc"))
+    resolve = ingest.snapshot_resolver(entities)
+    ids = spark.createDataFrame([("Q1",)], "qid string")
+    assert resolve(ids).collect() == resolve(ids).collect()
+
+
 def test_upsert_skips_a_merged_batch(spark, scratch):
     from changefeed.operators.windows import gold_from_events
     from changefeed.plans.common import parse_records

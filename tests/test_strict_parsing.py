@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -60,3 +62,10 @@ def test_missing_text_is_not_looked_up_again(spark):
     values = spark.createDataFrame([(None,), ("plain",), ("truely",), ("",)], "value string")
     record = F.raise_error(F.concat(F.lit("parsed again: "), F.coalesce("value", F.lit("missing")))).cast("string")
     assert [row[0] for row in values.select(_text_or_null(F.col("value"), record, "title")).collect()] == [None, "plain", "truely", ""]
+
+
+def test_lifting_all_fields_stays_compiled(spark, capsys):
+    """Java interprets methods of more than 8000 bytes of code, which takes many times as long."""
+    parse_events(spark.createDataFrame([("{}",)], "json_payload string")).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
